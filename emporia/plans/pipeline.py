@@ -1,0 +1,248 @@
+"""Batch jobs of the lakehouse: replay, silver, gold, upserts and refresh.
+
+Every job reads its inputs as DataFrames, writes its table through a
+``Lakehouse`` and reports row counts observed during the write, so no input
+is computed twice for a count. Silver and gold are fully recomputed by the
+refresh; the upserts fold new data into existing silver tables instead.
+"""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from emporia import schemas
+from emporia.functions.messages import parse_clicks, parse_orders, parse_payload, utf8_text
+from emporia.operators import clicks as click_ops
+from emporia.operators import orders as order_ops
+from emporia.operators import quality
+from emporia.operators.summary import user_summary
+from emporia.plans import models
+from emporia.sources.tables import Lakehouse, checkpoint_root
+from emporia.sources.topics import Topic
+
+log = logging.getLogger("emporia")
+
+BRONZE_CLICKS = "bronze.clickstream_events"
+BRONZE_ORDERS = "bronze.order_events"
+SILVER_CLICKS = "silver.clickstream_events"
+SILVER_ORDERS = "silver.order_events"
+GOLD_SUMMARY = "gold.user_summary"
+STG_CLICKS = "staging.stg_clickstream"
+STG_ORDERS = "staging.stg_orders"
+
+# Hash buckets of the silver order table; an upsert rewrites only the
+# buckets its events touch.
+ORDER_BUCKETS = 64
+BUCKET = "_bucket"
+
+
+@dataclass
+class JobReport:
+    table: str
+    rows_in: int | None
+    rows_out: int
+    extra: dict = field(default_factory=dict)
+
+
+def _count_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    obs = Observation(f"in_{uuid.uuid4().hex[:8]}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def order_bucket(order_id: str = "order_id", buckets: int = ORDER_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(order_id)), F.lit(buckets)).cast("int")
+
+
+# --- bronze ----------------------------------------------------------------
+
+def parsed_topic(topic: Topic, spark, kind: str) -> DataFrame:
+    messages = topic.read(spark)
+    return parse_clicks(messages) if kind == "clicks" else parse_orders(messages)
+
+
+def replay(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
+    """Rebuild a bronze table from the whole retained log.
+
+    Messages without the required field (``user_id`` for clicks,
+    ``order_id`` for orders) are dropped. The log is opened before the table
+    is touched, so a missing source fails and leaves bronze intact.
+    """
+    spark = lake.spark
+    rows = parsed_topic(topic, spark, kind)
+    required = "user_id" if kind == "clicks" else "order_id"
+    table = BRONZE_CLICKS if kind == "clicks" else BRONZE_ORDERS
+    kept = rows.filter(F.col(required).isNotNull())
+    lake.create_if_absent(table)
+    n = lake.replace(table, kept)
+    log.info("replayed %s: %d rows", table, n)
+    return JobReport(table, None, n)
+
+
+def malformed_messages(messages: DataFrame, kind: str) -> DataFrame:
+    """Messages a replay drops: their parsed required field is NULL.
+
+    Raw columns are returned unchanged, bytes included, for a dead-letter
+    table. Together with ``replay`` this accounts for every message once.
+    """
+    payload = schemas.CLICK_PAYLOAD if kind == "clicks" else schemas.ORDER_PAYLOAD
+    required = "user_id" if kind == "clicks" else "order_id"
+    field_value = parse_payload(utf8_text("value"), payload).getField(required)
+    return messages.filter(field_value.isNull()).select("msg_offset", "partition_id", "publish_time", "key", "value")
+
+
+def quarantine(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
+    """Write the messages a replay would drop to a dead-letter table."""
+    table = f"quarantine.{kind}_messages"
+    bad = malformed_messages(topic.read(lake.spark), kind)
+    n = lake.replace(table, bad)
+    return JobReport(table, None, n)
+
+
+# --- silver ----------------------------------------------------------------
+
+def silver_clicks(lake: Lakehouse, bronze: DataFrame) -> JobReport:
+    """Replace silver clicks with the distinct clicks of ``bronze``."""
+    observed, obs = _count_observed(bronze)
+    lake.create_if_absent(SILVER_CLICKS)
+    n = lake.replace(SILVER_CLICKS, click_ops.distinct_clicks(observed))
+    rows_in = int(obs.get.get("rows", 0))
+    log.info("silver clicks: %d bronze rows -> %d", rows_in, n)
+    return JobReport(SILVER_CLICKS, rows_in, n)
+
+
+def silver_orders_frame(bronze: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
+    folded = order_ops.fold_orders(bronze, keep_state=True)
+    return folded.withColumn(BUCKET, order_bucket(buckets=buckets))
+
+
+def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int = ORDER_BUCKETS) -> JobReport:
+    """Replace silver orders with the fold of ``bronze``.
+
+    The table keeps the fold state (``_fold``) and is partitioned by a hash
+    bucket of the order id, so later upserts rewrite only touched buckets.
+    """
+    observed, obs = _count_observed(bronze)
+    frame = silver_orders_frame(observed, buckets)
+    lake.create_if_absent(SILVER_ORDERS, frame.schema, partition_by=(BUCKET,))
+    n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))
+    rows_in = int(obs.get.get("rows", 0))
+    log.info("silver orders: %d bronze rows -> %d orders", rows_in, n)
+    return JobReport(SILVER_ORDERS, rows_in, n)
+
+
+def read_silver_clicks(lake: Lakehouse) -> DataFrame:
+    return lake.read(SILVER_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
+
+
+def read_silver_orders(lake: Lakehouse) -> DataFrame:
+    return lake.read(SILVER_ORDERS).select(*schemas.columns(schemas.SILVER_ORDERS))
+
+
+# --- gold ------------------------------------------------------------------
+
+def gold(lake: Lakehouse, silver_clicks_df: DataFrame, silver_orders_df: DataFrame) -> JobReport:
+    """Replace the gold user summary computed from the two silver tables."""
+    lake.create_if_absent(GOLD_SUMMARY)
+    n = lake.replace(GOLD_SUMMARY, user_summary(silver_clicks_df, silver_orders_df))
+    log.info("gold user summary: %d rows", n)
+    return JobReport(GOLD_SUMMARY, None, n)
+
+
+def sql_models(lake: Lakehouse, bronze_clicks: DataFrame, bronze_orders: DataFrame) -> dict[str, JobReport]:
+    """Build the staging and gold tables from the SQL models, in order."""
+    spark = lake.spark
+    reports = {}
+    reports[STG_CLICKS] = JobReport(STG_CLICKS, None, lake.replace(STG_CLICKS, models.stg_clickstream(spark, bronze_clicks)))
+    reports[STG_ORDERS] = JobReport(STG_ORDERS, None, lake.replace(STG_ORDERS, models.stg_orders(spark, bronze_orders)))
+    summary = models.user_summary(spark, lake.read(STG_CLICKS), lake.read(STG_ORDERS))
+    reports[GOLD_SUMMARY] = JobReport(GOLD_SUMMARY, None, lake.replace(GOLD_SUMMARY, summary))
+    return reports
+
+
+# --- refresh ---------------------------------------------------------------
+
+def published_tables(lake: Lakehouse) -> dict[str, DataFrame]:
+    return {
+        SILVER_CLICKS: read_silver_clicks(lake),
+        SILVER_ORDERS: read_silver_orders(lake),
+        GOLD_SUMMARY: lake.read(GOLD_SUMMARY),
+    }
+
+
+def refresh(lake: Lakehouse, bronze_clicks: DataFrame, bronze_orders: DataFrame,
+            raise_on_failure: bool = False) -> DataFrame:
+    """The scheduled refresh: silver clicks, silver orders, gold, then checks.
+
+    Tables are fully replaced, also when empty. Checks run on the written
+    tables; a failing check does not undo any write. The report is returned
+    (computed once); with ``raise_on_failure`` a failure raises afterwards.
+    """
+    silver_clicks(lake, bronze_clicks)
+    silver_orders(lake, bronze_orders)
+    gold(lake, read_silver_clicks(lake), read_silver_orders(lake))
+    report = quality.quality_report(lake.spark, published_tables(lake))
+    lake.replace("quality.report", report)
+    stored = lake.read("quality.report")
+    if raise_on_failure:
+        failing = stored.filter(F.col("failures") > 0).count()
+        if failing:
+            raise quality.QualityCheckFailed(f"{failing} data-quality checks failed")
+    return stored
+
+
+# --- upserts ---------------------------------------------------------------
+
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert_clicks(lake: Lakehouse, new_rows: DataFrame) -> JobReport:
+    """Insert into silver clicks only the clicks it does not hold yet.
+
+    The new rows are deduplicated, anti-joined (NULL equal to NULL) with the
+    silver table and appended. Rerunning with the same rows adds nothing.
+    """
+    lake.create_if_absent(SILVER_CLICKS)
+    current = lake.read(SILVER_CLICKS)
+    fresh = click_ops.distinct_clicks(new_rows)
+    missing = fresh.join(current, _null_safe_keys(fresh, current, schemas.CLICK_KEY), "left_anti")
+    n = lake.append(SILVER_CLICKS, missing.select(*schemas.columns(schemas.SILVER_CLICKS)))
+    log.info("silver clicks upsert: %d new clicks", n)
+    return JobReport(SILVER_CLICKS, None, n)
+
+
+def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int = ORDER_BUCKETS) -> JobReport:
+    """Fold new order events into the silver order table in place.
+
+    Only the hash buckets holding touched orders are read and rewritten
+    (dynamic partition overwrite); other buckets keep their files. The fold
+    state is a semilattice, so applying the same events again changes
+    nothing. The merged rows are checkpointed to the shared checkpoint
+    folder before the overwrite, because the write replaces files the
+    merge reads.
+    """
+    spark = lake.spark
+    if not lake.exists(SILVER_ORDERS):
+        return silver_orders(lake, new_events, buckets)
+    current = lake.spark.read.parquet(lake.path(SILVER_ORDERS))
+    events = new_events.withColumn(BUCKET, order_bucket(buckets=buckets))
+    touched = events.select(BUCKET).distinct()
+    affected = current.join(touched, BUCKET, "left_semi")
+    old = order_ops.array_items_state(order_ops.stored_states(affected.drop(BUCKET)))
+    new = order_ops.array_items_state(order_ops.event_states(events))
+    merged = order_ops.finalize(order_ops.merge_states(old.unionByName(new)), keep_state=True)
+    merged = merged.withColumn(BUCKET, order_bucket(buckets=buckets))
+    checkpoint_root(spark)
+    merged = merged.checkpoint(eager=True)
+    n = lake.overwrite_partitions(SILVER_ORDERS, merged, (BUCKET,))
+    log.info("silver orders upsert: %d orders rewritten", n)
+    return JobReport(SILVER_ORDERS, None, n)
