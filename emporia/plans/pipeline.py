@@ -22,7 +22,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import quality
 from emporia.operators.summary import user_summary
 from emporia.plans import models
-from emporia.sources.tables import Lakehouse, checkpoint_root
+from emporia.sources.tables import Lakehouse, checkpoint_root, with_bookkeeping
 from emporia.sources.topics import Topic
 
 log = logging.getLogger("emporia")
@@ -76,9 +76,12 @@ def replay(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
     rows = parsed_topic(topic, spark, kind)
     required = "user_id" if kind == "clicks" else "order_id"
     table = BRONZE_CLICKS if kind == "clicks" else BRONZE_ORDERS
-    kept = rows.filter(F.col(required).isNotNull())
-    lake.create_if_absent(table)
-    n = lake.replace(table, kept)
+    load_id = f"replay-{uuid.uuid4().hex[:12]}"
+    kept = rows.filter(F.col(required).isNotNull()).withColumns(
+        {schemas.LOAD_ID: F.lit(load_id), schemas.BATCH_ID: F.lit(0).cast("bigint")}
+    )
+    lake.create_if_absent(table, partition_by=(schemas.LOAD_ID, schemas.BATCH_ID))
+    n = lake.replace(table, kept, partition_by=(schemas.LOAD_ID, schemas.BATCH_ID))
     log.info("replayed %s: %d rows", table, n)
     return JobReport(table, None, n)
 
@@ -135,6 +138,12 @@ def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int = ORDER_BUCKE
     return JobReport(SILVER_ORDERS, rows_in, n)
 
 
+def read_bronze(lake: Lakehouse, table: str) -> DataFrame:
+    """Bronze rows without the load and batch bookkeeping columns."""
+    payload = schemas.BRONZE_CLICKS if table == BRONZE_CLICKS else schemas.BRONZE_ORDERS
+    return lake.read(table).select(*schemas.columns(payload))
+
+
 def read_silver_clicks(lake: Lakehouse) -> DataFrame:
     return lake.read(SILVER_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
 

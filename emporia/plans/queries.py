@@ -21,6 +21,7 @@ from emporia.functions.ordering import event_order
 from emporia.plans import models, pipeline
 from emporia.sources.tables import Lakehouse, read_source_table
 from emporia.sources.topics import source_topic
+from emporia.streaming import ingest, state, tap
 
 CLICK_LOG = "click_messages"
 ORDER_LOG = "order_messages"
@@ -85,9 +86,9 @@ def top_revenue_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_summary_from_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Topic logs to gold: parse (malformed kept), write bronze, silver, gold."""
     lake = Lakehouse.for_run(spark, "user_summary_from_messages")
-    lake.replace(pipeline.BRONZE_CLICKS, parse_clicks(_click_messages(spark, source_dir)))
-    lake.replace(pipeline.BRONZE_ORDERS, parse_orders(_order_messages(spark, source_dir)))
-    pipeline.refresh(lake, lake.read(pipeline.BRONZE_CLICKS), lake.read(pipeline.BRONZE_ORDERS))
+    lake.replace("bronze.clicks_from_log", parse_clicks(_click_messages(spark, source_dir)))
+    lake.replace("bronze.orders_from_log", parse_orders(_order_messages(spark, source_dir)))
+    pipeline.refresh(lake, lake.read("bronze.clicks_from_log"), lake.read("bronze.orders_from_log"))
     return lake.read(pipeline.GOLD_SUMMARY)
 
 
@@ -160,13 +161,13 @@ def parse_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def replay_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "replay_clicks")
     pipeline.replay(lake, source_topic(source_dir, CLICK_LOG), "clicks")
-    return lake.read(pipeline.BRONZE_CLICKS)
+    return pipeline.read_bronze(lake, pipeline.BRONZE_CLICKS)
 
 
 def replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "replay_orders")
     pipeline.replay(lake, source_topic(source_dir, ORDER_LOG), "orders")
-    return lake.read(pipeline.BRONZE_ORDERS)
+    return pipeline.read_bronze(lake, pipeline.BRONZE_ORDERS)
 
 
 def malformed_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,3 +303,78 @@ def order_placed_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_ops.orphan_orders(_bronze_orders(spark, source_dir))
+
+
+# --- streaming -------------------------------------------------------------
+
+def _stream_lake(spark: SparkSession, job: str) -> Lakehouse:
+    return Lakehouse.for_run(spark, job)
+
+
+def stream_ingest_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the click log as a stream into bronze; return bronze's rows."""
+    lake = _stream_lake(spark, "stream_ingest_clicks")
+    ingest.ingest(lake, source_topic(source_dir, CLICK_LOG), "clicks", lake.scratch("ingest-clicks"))
+    return ingest.read_bronze(lake, "clicks")
+
+
+def stream_ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_ingest_orders")
+    ingest.ingest(lake, source_topic(source_dir, ORDER_LOG), "orders", lake.scratch("ingest-orders"))
+    return ingest.read_bronze(lake, "orders")
+
+
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "load_history")
+    ingest.ingest(lake, source_topic(source_dir, CLICK_LOG), "clicks", lake.scratch("ingest-clicks"))
+    return ingest.load_history(lake, "clicks")
+
+
+def micro_batch_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "micro_batch_row_counts")
+    ingest.ingest(lake, source_topic(source_dir, CLICK_LOG), "clicks", lake.scratch("ingest-clicks"))
+    return ingest.micro_batch_row_counts(lake)
+
+
+def raw_stream_tap(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "raw_stream_tap")
+    tap.tap(lake, source_topic(source_dir, CLICK_LOG), lake.scratch("tap"))
+    return tap.read_tap(lake)
+
+
+def stream_dedup_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_dedup_clicks")
+    state.dedup_clicks(lake, source_topic(source_dir, CLICK_LOG), lake.scratch("dedup-clicks"))
+    return state.read_live_clicks(lake)
+
+
+def stream_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_order_state")
+    state.order_state(lake, source_topic(source_dir, ORDER_LOG), lake.scratch("order-state"))
+    return pipeline.read_silver_orders(lake)
+
+
+def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_user_summary")
+    state.user_summary(
+        lake,
+        source_topic(source_dir, CLICK_LOG),
+        source_topic(source_dir, ORDER_LOG),
+        lake.scratch("summary-clicks"),
+        lake.scratch("summary-orders"),
+    )
+    return lake.read(pipeline.GOLD_SUMMARY)
+
+
+def stream_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_event_type_counts")
+    state.running_counts(lake, source_topic(source_dir, CLICK_LOG), "clicks", "event_type", "event_count",
+                         "gold.event_type_counts", lake.scratch("event-type-counts"))
+    return lake.read("gold.event_type_counts")
+
+
+def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _stream_lake(spark, "stream_status_counts")
+    state.running_counts(lake, source_topic(source_dir, ORDER_LOG), "orders", "status", "status_count",
+                         "gold.status_counts", lake.scratch("status-counts"))
+    return lake.read("gold.status_counts")

@@ -31,9 +31,17 @@ from pyspark.sql import types as T
 from emporia import schemas
 
 # Declared schema of each known table.
+def with_bookkeeping(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        schema.fields
+        + [T.StructField(schemas.LOAD_ID, T.StringType()), T.StructField(schemas.BATCH_ID, T.LongType())]
+    )
+
+
+# Bronze tables carry the load and batch that wrote each row, as partitions.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
-    "bronze.clickstream_events": schemas.BRONZE_CLICKS,
-    "bronze.order_events": schemas.BRONZE_ORDERS,
+    "bronze.clickstream_events": with_bookkeeping(schemas.BRONZE_CLICKS),
+    "bronze.order_events": with_bookkeeping(schemas.BRONZE_ORDERS),
     "silver.clickstream_events": schemas.SILVER_CLICKS,
     "silver.order_events": schemas.SILVER_ORDERS,
     "gold.user_summary": schemas.USER_SUMMARY,
@@ -161,3 +169,34 @@ class Lakehouse:
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small bookkeeping file, or None if it does not exist."""
+    jpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small bookkeeping file; fails if it already exists."""
+    jpath, fs = _hadoop_path(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
