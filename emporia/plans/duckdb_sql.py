@@ -198,11 +198,6 @@ FROM s JOIN n ON s.order_id = n.order_id
 WHERE s.user_id IS NULL"""
 
 
-def bronze_rows(kind: str) -> str:
-    """Bronze rows as stored, for jobs that return bronze unchanged."""
-    return f"SELECT * FROM {kind}"
-
-
 # Jobs whose result each statement states, by job name.
 STATEMENTS = {
     "silver_clickstream": distinct_clicks,
@@ -234,5 +229,190 @@ STATEMENTS = {
 }
 
 
+# --- topic messages ----------------------------------------------------------
+
+_OBJECT = "is_object"
+_ISO = r"'^\d{4}-\d{2}-\d{2}[Tt]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?([Zz]|[+-]\d{2}:\d{2})$'"
+
+
+def _event_time(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, {_ISO}) THEN TRY_CAST({col} AS TIMESTAMPTZ) END"
+
+
+def _decoded(log: str) -> str:
+    """Messages with ``s``: the value text if it is one JSON object, else '{}'."""
+    text = f"SELECT *, TRY(decode(value)) AS raw FROM {log}"
+    valid = f"SELECT *, CASE WHEN coalesce(json_valid(raw), false) THEN raw ELSE 'null' END AS j FROM ({text})"
+    return (f"SELECT *, json_type(j) = 'OBJECT' AS is_object, "
+            f"CASE WHEN json_type(j) = 'OBJECT' THEN j ELSE '{{}}' END AS s FROM ({valid})")
+
+
+def parse_clicks(log: str = "click_messages") -> str:
+    fields = ["user_id", "session_id", "event_type", "page", "timestamp"]
+    cols = ",\n    ".join(f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.{f}') END AS \"{f}\"" for f in fields)
+    ts = f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.timestamp') END"
+    return f"""
+SELECT
+    {cols},
+    {_event_time(ts)} AS event_time
+FROM ({_decoded(log)})"""
+
+
+def parse_orders(log: str = "order_messages") -> str:
+    def text(f):
+        return f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.{f}') END"
+
+    amount = (f"CASE WHEN {_OBJECT} AND json_type(s, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+              f"THEN CAST(json_extract(s, '$.amount') AS DOUBLE) END")
+    items = (f"CASE WHEN {_OBJECT} AND json_type(s, '$.items') = 'ARRAY' "
+             f"THEN CAST(json_extract(s, '$.items') AS VARCHAR[]) END")
+    return f"""
+SELECT {text('order_id')} AS order_id, {text('user_id')} AS user_id, {text('status')} AS status,
+    {amount} AS amount, {items} AS items, {text('timestamp')} AS "timestamp",
+    {_event_time(text('timestamp'))} AS event_time
+FROM ({_decoded(log)})"""
+
+
+def replay_clicks() -> str:
+    return f"SELECT * FROM ({parse_clicks()}) WHERE user_id IS NOT NULL"
+
+
+def replay_orders() -> str:
+    return f"SELECT * FROM ({parse_orders()}) WHERE order_id IS NOT NULL"
+
+
+def _malformed(log: str, required: str) -> str:
+    return f"""
+SELECT msg_offset, partition_id, publish_time, "key", "value" FROM ({_decoded(log)})
+WHERE NOT is_object OR json_extract_string(s, '$.{required}') IS NULL"""
+
+
+def malformed_click_messages() -> str:
+    return _malformed("click_messages", "user_id")
+
+
+def malformed_order_messages() -> str:
+    return _malformed("order_messages", "order_id")
+
+
+def raw_stream_tap() -> str:
+    # DuckDB has no lenient decoder; valid UTF-8 is decoded, the rest is
+    # compared through Python's replacement decoding in the tests.
+    return "SELECT TRY(decode(\"key\")) AS \"key\", TRY(decode(\"value\")) AS \"value\" FROM click_messages"
+
+
+def _fold(events: str) -> str:
+    return f"""
+WITH e AS (SELECT *, {STATUS_RANK} AS r FROM ({events})),
+w AS (
+    SELECT order_id, event_time,
+        first_value(user_id IGNORE NULLS) OVER win AS user_id,
+        last_value(status IGNORE NULLS) OVER win AS current_status,
+        first_value(amount IGNORE NULLS) OVER win AS amount,
+        first_value(items IGNORE NULLS) OVER win AS items
+    FROM e
+    WINDOW win AS (PARTITION BY order_id ORDER BY event_time ASC NULLS FIRST, r ASC
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT order_id, any_value(user_id) AS user_id, any_value(current_status) AS current_status,
+    any_value(amount) AS amount, any_value(items) AS items,
+    CASE WHEN bool_or(event_time IS NULL) THEN NULL ELSE min(event_time) END AS first_event_time,
+    max(event_time) AS last_event_time
+FROM w GROUP BY order_id"""
+
+
+def _distinct(clicks: str) -> str:
+    return f"""
+SELECT user_id, session_id, event_type, page, "timestamp", min(event_time) AS event_time
+FROM ({clicks}) GROUP BY user_id, session_id, event_type, page, "timestamp\""""
+
+
+def _summary(silver_clicks: str, silver_orders: str) -> str:
+    return f"""
+WITH c AS (SELECT user_id, count(*) AS total_clicks FROM ({silver_clicks}) GROUP BY user_id),
+o AS (SELECT user_id, count(*) AS total_orders,
+             CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
+      FROM ({silver_orders}) GROUP BY user_id)
+SELECT coalesce(c.user_id, o.user_id) AS user_id,
+    CAST(coalesce(c.total_clicks, 0) AS BIGINT) AS total_clicks,
+    CAST(coalesce(o.total_orders, 0) AS BIGINT) AS total_orders,
+    coalesce(o.total_revenue, 0.0) AS total_revenue,
+    CASE WHEN coalesce(c.total_clicks, 0) > 0 THEN coalesce(o.total_orders, 0) / c.total_clicks ELSE 0.0 END
+        AS conversion_rate
+FROM c FULL OUTER JOIN o ON c.user_id = o.user_id"""
+
+
+_BRONZE_ORDERS_AS_ARRAYS = """
+SELECT order_id, user_id, status, amount, from_json(items, '["VARCHAR"]') AS items, "timestamp", event_time
+FROM bronze_order_events"""
+
+
+def stream_dedup_clicks() -> str:
+    return _distinct(parse_clicks())
+
+
+def stream_order_state() -> str:
+    return _fold(parse_orders())
+
+
+def user_summary_from_messages() -> str:
+    return _summary(_distinct(parse_clicks()), _fold(parse_orders()))
+
+
+def full_history_user_summary() -> str:
+    clicks = f"SELECT * FROM bronze_clickstream UNION ALL {parse_clicks()}"
+    orders = f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {parse_orders()}"
+    return _summary(_distinct(clicks), _fold(orders))
+
+
+def upsert_order_state() -> str:
+    return _fold(f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {parse_orders()}")
+
+
+def upsert_silver_clicks() -> str:
+    """Silver of bronze plus the log's clicks it lacks; an existing click
+    keeps its row (equal to silver over both when copies agree on time)."""
+    old = _distinct("SELECT * FROM bronze_clickstream")
+    new = _distinct(parse_clicks())
+    keys = ["user_id", "session_id", "event_type", "page", "timestamp"]
+    on = " AND ".join(f'n."{k}" IS NOT DISTINCT FROM o."{k}"' for k in keys)
+    return f"""
+WITH o AS ({old}), n AS ({new})
+SELECT * FROM o
+UNION ALL
+SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {on})"""
+
+
+def stream_event_type_counts() -> str:
+    return f"SELECT event_type, CAST(count(*) AS BIGINT) AS event_count FROM ({parse_clicks()}) GROUP BY event_type"
+
+
+def stream_status_counts() -> str:
+    return f"SELECT status, CAST(count(*) AS BIGINT) AS status_count FROM ({parse_orders()}) GROUP BY status"
+
+
+MESSAGE_STATEMENTS = {
+    "parse_click_messages": parse_clicks,
+    "parse_order_messages": parse_orders,
+    "stream_ingest_clicks": parse_clicks,
+    "stream_ingest_orders": parse_orders,
+    "retried_batch_ingest": parse_orders,
+    "replay_clicks": replay_clicks,
+    "replay_orders": replay_orders,
+    "malformed_click_messages": malformed_click_messages,
+    "malformed_order_messages": malformed_order_messages,
+    "stream_dedup_clicks": stream_dedup_clicks,
+    "stream_order_state": stream_order_state,
+    "user_summary_from_messages": user_summary_from_messages,
+    "stream_user_summary": user_summary_from_messages,
+    "full_history_user_summary": full_history_user_summary,
+    "upsert_order_state": upsert_order_state,
+    "upsert_silver_clicks": upsert_silver_clicks,
+    "stream_event_type_counts": stream_event_type_counts,
+    "stream_status_counts": stream_status_counts,
+}
+STATEMENTS.update(MESSAGE_STATEMENTS)
+
+
 def statement(job: str) -> str:
     return STATEMENTS[job]()
