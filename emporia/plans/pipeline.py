@@ -22,7 +22,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import quality
 from emporia.operators.summary import user_summary
 from emporia.plans import models
-from emporia.sources.tables import Lakehouse, checkpoint_root, with_bookkeeping
+from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows, with_bookkeeping
 from emporia.sources.topics import Topic
 
 log = logging.getLogger("emporia")
@@ -113,7 +113,7 @@ def silver_clicks(lake: Lakehouse, bronze: DataFrame) -> JobReport:
     observed, obs = _count_observed(bronze)
     lake.create_if_absent(SILVER_CLICKS)
     n = lake.replace(SILVER_CLICKS, click_ops.distinct_clicks(observed))
-    rows_in = int(obs.get.get("rows", 0))
+    rows_in = observed_rows(obs)
     log.info("silver clicks: %d bronze rows -> %d", rows_in, n)
     return JobReport(SILVER_CLICKS, rows_in, n)
 
@@ -133,7 +133,7 @@ def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int = ORDER_BUCKE
     frame = silver_orders_frame(observed, buckets)
     lake.create_if_absent(SILVER_ORDERS, frame.schema, partition_by=(BUCKET,))
     n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))
-    rows_in = int(obs.get.get("rows", 0))
+    rows_in = observed_rows(obs)
     log.info("silver orders: %d bronze rows -> %d orders", rows_in, n)
     return JobReport(SILVER_ORDERS, rows_in, n)
 

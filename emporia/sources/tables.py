@@ -70,6 +70,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def observed_rows(obs: Observation) -> int:
+    """Rows counted by an observation; 0 when the plan ran on no data.
+
+    A plan that Catalyst reduces to an empty relation never evaluates its
+    observation, so there is no metric to read.
+    """
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return 0
+
+
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
@@ -142,14 +154,14 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self._register(name)
-        return int(obs.get.get("rows", 0))
+        return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
         self.schemas.setdefault(name, df.schema)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(name))
         self._register(name)
-        return int(obs.get.get("rows", 0))
+        return observed_rows(obs)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> int:
         """Replace only the partitions that ``df`` has rows for."""
@@ -163,7 +175,7 @@ class Lakehouse:
             .parquet(self.path(name))
         )
         self._register(name)
-        return int(obs.get.get("rows", 0))
+        return observed_rows(obs)
 
 
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
