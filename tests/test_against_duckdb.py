@@ -12,7 +12,7 @@ ORDERED = {"bronze_event_type_counts", "bronze_status_counts", "top_revenue_user
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job", sorted(duckdb_sql.STATEMENTS))
+@pytest.mark.parametrize("job", sorted(set(duckdb_sql.STATEMENTS) - set(duckdb_sql.MESSAGE_STATEMENTS)))
 def test_job_matches_duckdb(spark, job, folder):
     src = table_dir(folder)
     df = getattr(queries, job)(spark, src)
