@@ -191,3 +191,50 @@ def orphan_orders(events: DataFrame) -> DataFrame:
     return folded.filter(F.col("order_id").isNotNull() & F.col("user_pick").isNull()).select(
         "order_id", F.col("status_pick.v").alias("current_status"), "n_events", "has_placed"
     )
+
+
+# Status changes an order may make; any other change between two different
+# statuses breaks the lifecycle.
+ALLOWED_TRANSITIONS = [
+    ("placed", "paid"),
+    ("paid", "shipped"),
+    ("shipped", "delivered"),
+    ("placed", "cancelled"),
+    ("paid", "cancelled"),
+    ("shipped", "cancelled"),
+]
+
+
+def transition_anomalies(events: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Consecutive status changes of an order that break the lifecycle.
+
+    Events with a status are numbered per order in event order (skew-safe,
+    see ``operators.sequence``); each event is joined with its successor on
+    ``(order_id, seq)``, a key no single order can make hot. A repeated
+    status (a re-sent event) is not a change. Orders without an id are not
+    orders and are left out.
+    """
+    from emporia.functions.ordering import event_order
+    from emporia.operators.sequence import HOT_GROUP_ROWS, number_within_groups
+
+    with_status = events.filter(F.col("order_id").isNotNull() & F.col("status").isNotNull()).select(
+        "order_id", "status", "event_time"
+    )
+    numbered = number_within_groups(with_status, ["order_id"], event_order(), "seq", hot_rows or HOT_GROUP_ROWS)
+    prev = numbered.select(
+        "order_id", (F.col("seq") + 1).alias("seq"), F.col("status").alias("from_status"),
+        F.col("event_time").alias("from_time"),
+    )
+    pairs = prev.join(numbered, ["order_id", "seq"], "inner")
+    allowed = F.lit(False)
+    for a, b in ALLOWED_TRANSITIONS:
+        allowed = allowed | ((F.col("from_status") == F.lit(a)) & (F.col("status") == F.lit(b)))
+    bad = pairs.filter((F.col("from_status") != F.col("status")) & ~allowed)
+    return bad.select(
+        "order_id",
+        F.col("seq").cast("int").alias("seq"),
+        "from_status",
+        F.col("status").alias("to_status"),
+        "from_time",
+        F.col("event_time").alias("to_time"),
+    )

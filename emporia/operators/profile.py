@@ -121,3 +121,37 @@ def gold_reconcile(silver_clicks: DataFrame, silver_orders: DataFrame, gold: Dat
         rows.append(F.struct(F.lit(m).alias("measure"), s.alias("silver_value"), g.alias("gold_value"),
                              ((s == g) | close).alias("matches")))
     return sums.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def delivery_lag(messages: DataFrame, topic: str) -> DataFrame:
+    """How late events reach the topic: publish time minus event time.
+
+    One row for the topic with the message count, messages with a known event time, approximate lag quantiles in seconds (a
+    mergeable sketch, 1e-4 relative rank error) and the count later than an
+    hour. Messages published before their event time count with a negative
+    lag.
+    """
+    from emporia.functions.messages import event_time, parse_payload, utf8_text
+    from emporia import schemas
+
+    payload = schemas.CLICK_PAYLOAD if topic == "clicks" else schemas.ORDER_PAYLOAD
+    ts = parse_payload(utf8_text("value"), payload).getField("timestamp")
+    lag = F.unix_micros(F.col("publish_time")) - F.unix_micros(event_time(ts))
+    rows = messages.select((lag / F.lit(1_000_000.0)).alias("lag_sec"))
+    q = F.percentile_approx("lag_sec", [0.5, 0.9, 0.99], 10000)
+    return rows.agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count("lag_sec").alias("n_timed"),
+        q.alias("q"),
+        F.max("lag_sec").alias("max_lag_sec"),
+        F.count_if(F.col("lag_sec") > 3600).alias("n_late_hour"),
+    ).select(
+        F.lit(topic).alias("topic"),
+        "n_messages",
+        "n_timed",
+        F.col("q")[0].alias("p50_lag_sec"),
+        F.col("q")[1].alias("p90_lag_sec"),
+        F.col("q")[2].alias("p99_lag_sec"),
+        "max_lag_sec",
+        "n_late_hour",
+    )

@@ -32,10 +32,6 @@ HOT_GROUP_ROWS = 1 << 22
 _POSITION_BITS = 33
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def number_within_groups(
     df: DataFrame,
     keys: list[str],

@@ -391,6 +391,33 @@ def stream_status_counts() -> str:
     return f"SELECT status, CAST(count(*) AS BIGINT) AS status_count FROM ({parse_orders()}) GROUP BY status"
 
 
+def order_transition_anomalies() -> str:
+    allowed = " OR ".join(f"(from_status = '{a}' AND to_status = '{b}')" for a, b in [
+        ("placed", "paid"), ("paid", "shipped"), ("shipped", "delivered"),
+        ("placed", "cancelled"), ("paid", "cancelled"), ("shipped", "cancelled")])
+    return f"""
+WITH e AS (
+    SELECT order_id, status, event_time, {STATUS_RANK} AS r
+    FROM bronze_order_events WHERE order_id IS NOT NULL AND status IS NOT NULL
+),
+n AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+        ORDER BY event_time ASC NULLS FIRST, r, status ASC NULLS FIRST) AS seq
+    FROM e
+),
+p AS (
+    SELECT order_id, seq, lag(status) OVER w AS from_status, status AS to_status,
+        lag(event_time) OVER w AS from_time, event_time AS to_time
+    FROM n WINDOW w AS (PARTITION BY order_id ORDER BY seq)
+)
+SELECT order_id, CAST(seq AS INTEGER) AS seq, from_status, to_status, from_time, to_time
+FROM p
+WHERE seq > 1 AND from_status <> to_status AND NOT ({allowed})"""
+
+
+STATEMENTS["order_transition_anomalies"] = order_transition_anomalies
+
+
 MESSAGE_STATEMENTS = {
     "parse_click_messages": parse_clicks,
     "parse_order_messages": parse_orders,

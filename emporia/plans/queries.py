@@ -378,3 +378,17 @@ def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     state.running_counts(lake, source_topic(source_dir, ORDER_LOG), "orders", "status", "status_count",
                          "gold.status_counts", lake.scratch("status-counts"))
     return lake.read("gold.status_counts")
+
+
+# --- added inspections -----------------------------------------------------
+
+def late_event_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery lag of both topic logs: how late events and re-sends arrive."""
+    return profile.delivery_lag(_click_messages(spark, source_dir), "clicks").unionByName(
+        profile.delivery_lag(_order_messages(spark, source_dir), "orders")
+    )
+
+
+def order_transition_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes in bronze that break the order lifecycle."""
+    return order_ops.transition_anomalies(_bronze_orders(spark, source_dir))
