@@ -18,7 +18,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import profile, quality, summary
 from emporia.operators.sequence import number_within_groups
 from emporia.functions.ordering import event_order
-from emporia.plans import models, pipeline
+from emporia.plans import layers, models
 from emporia.sources.tables import Lakehouse, read_source_table
 from emporia.sources.topics import source_topic
 from emporia.streaming import ingest, state, tap
@@ -58,15 +58,15 @@ def gold_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver from bronze in one plan and replace the gold table."""
     lake = Lakehouse.for_run(spark, "gold_user_summary")
     silver_clicks, silver_orders = _silvers(spark, source_dir)
-    pipeline.gold(lake, silver_clicks, silver_orders)
-    return lake.read(pipeline.GOLD_SUMMARY)
+    layers.gold(lake, silver_clicks, silver_orders)
+    return lake.read(layers.GOLD_SUMMARY)
 
 
 def user_summary_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SQL models: staging clicks and orders, then the gold summary."""
     lake = Lakehouse.for_run(spark, "user_summary_model")
-    pipeline.sql_models(lake, _bronze_clicks(spark, source_dir), _bronze_orders(spark, source_dir))
-    return lake.read(pipeline.GOLD_SUMMARY)
+    layers.sql_models(lake, _bronze_clicks(spark, source_dir), _bronze_orders(spark, source_dir))
+    return lake.read(layers.GOLD_SUMMARY)
 
 
 def clicks_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def user_summary_from_messages(spark: SparkSession, source_dir: str) -> DataFram
     lake = Lakehouse.for_run(spark, "user_summary_from_messages")
     lake.replace("bronze.clicks_from_log", parse_clicks(_click_messages(spark, source_dir)))
     lake.replace("bronze.orders_from_log", parse_orders(_order_messages(spark, source_dir)))
-    pipeline.refresh(lake, lake.read("bronze.clicks_from_log"), lake.read("bronze.orders_from_log"))
-    return lake.read(pipeline.GOLD_SUMMARY)
+    layers.refresh(lake, lake.read("bronze.clicks_from_log"), lake.read("bronze.orders_from_log"))
+    return lake.read(layers.GOLD_SUMMARY)
 
 
 def full_history_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,47 +105,47 @@ def full_history_user_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "silver_clickstream")
-    pipeline.silver_clicks(lake, _bronze_clicks(spark, source_dir))
-    return pipeline.read_silver_clicks(lake)
+    layers.silver_clicks(lake, _bronze_clicks(spark, source_dir))
+    return layers.read_silver_clicks(lake)
 
 
 def stg_clickstream_model(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "stg_clickstream_model")
-    lake.replace(pipeline.STG_CLICKS, models.stg_clickstream(spark, _bronze_clicks(spark, source_dir)))
-    return lake.read(pipeline.STG_CLICKS)
+    lake.replace(layers.STG_CLICKS, models.stg_clickstream(spark, _bronze_clicks(spark, source_dir)))
+    return lake.read(layers.STG_CLICKS)
 
 
 def silver_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "silver_order_state")
-    pipeline.silver_orders(lake, _bronze_orders(spark, source_dir))
-    return pipeline.read_silver_orders(lake)
+    layers.silver_orders(lake, _bronze_orders(spark, source_dir))
+    return layers.read_silver_orders(lake)
 
 
 def stg_orders_model(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "stg_orders_model")
-    lake.replace(pipeline.STG_ORDERS, models.stg_orders(spark, _bronze_orders(spark, source_dir)))
-    return lake.read(pipeline.STG_ORDERS)
+    lake.replace(layers.STG_ORDERS, models.stg_orders(spark, _bronze_orders(spark, source_dir)))
+    return lake.read(layers.STG_ORDERS)
 
 
 def upsert_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver from bronze, then the parsed order log merged in place."""
     lake = Lakehouse.for_run(spark, "upsert_order_state")
-    pipeline.silver_orders(lake, _bronze_orders(spark, source_dir))
-    pipeline.upsert_orders(lake, parse_orders(_order_messages(spark, source_dir)))
-    return pipeline.read_silver_orders(lake)
+    layers.silver_orders(lake, _bronze_orders(spark, source_dir))
+    layers.upsert_orders(lake, parse_orders(_order_messages(spark, source_dir)))
+    return layers.read_silver_orders(lake)
 
 
 def upsert_silver_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver from bronze, then new distinct clicks of the log appended."""
     lake = Lakehouse.for_run(spark, "upsert_silver_clicks")
-    pipeline.silver_clicks(lake, _bronze_clicks(spark, source_dir))
-    pipeline.upsert_clicks(lake, parse_clicks(_click_messages(spark, source_dir)))
-    return pipeline.read_silver_clicks(lake)
+    layers.silver_clicks(lake, _bronze_clicks(spark, source_dir))
+    layers.upsert_clicks(lake, parse_clicks(_click_messages(spark, source_dir)))
+    return layers.read_silver_clicks(lake)
 
 
 def refresh_lakehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "refresh_lakehouse")
-    return pipeline.refresh(lake, _bronze_clicks(spark, source_dir), _bronze_orders(spark, source_dir))
+    return layers.refresh(lake, _bronze_clicks(spark, source_dir), _bronze_orders(spark, source_dir))
 
 
 # --- bronze ----------------------------------------------------------------
@@ -160,25 +160,25 @@ def parse_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "replay_clicks")
-    pipeline.replay(lake, source_topic(source_dir, CLICK_LOG), "clicks")
-    return pipeline.read_bronze(lake, pipeline.BRONZE_CLICKS)
+    layers.replay(lake, source_topic(source_dir, CLICK_LOG), "clicks")
+    return layers.read_bronze(lake, layers.BRONZE_CLICKS)
 
 
 def replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "replay_orders")
-    pipeline.replay(lake, source_topic(source_dir, ORDER_LOG), "orders")
-    return pipeline.read_bronze(lake, pipeline.BRONZE_ORDERS)
+    layers.replay(lake, source_topic(source_dir, ORDER_LOG), "orders")
+    return layers.read_bronze(lake, layers.BRONZE_ORDERS)
 
 
 def malformed_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "malformed_click_messages")
-    pipeline.quarantine(lake, source_topic(source_dir, CLICK_LOG), "clicks")
+    layers.quarantine(lake, source_topic(source_dir, CLICK_LOG), "clicks")
     return lake.read("quarantine.clicks_messages")
 
 
 def malformed_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, "malformed_order_messages")
-    pipeline.quarantine(lake, source_topic(source_dir, ORDER_LOG), "orders")
+    layers.quarantine(lake, source_topic(source_dir, ORDER_LOG), "orders")
     return lake.read("quarantine.orders_messages")
 
 
@@ -205,9 +205,9 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_clicks, silver_orders = _silvers(spark, source_dir)
     gold = summary.user_summary(silver_clicks, silver_orders)
     tables = {
-        pipeline.SILVER_CLICKS: silver_clicks,
-        pipeline.SILVER_ORDERS: silver_orders,
-        pipeline.GOLD_SUMMARY: gold,
+        layers.SILVER_CLICKS: silver_clicks,
+        layers.SILVER_ORDERS: silver_orders,
+        layers.GOLD_SUMMARY: gold,
     }
     return quality.quality_report(spark, tables)
 
@@ -255,11 +255,11 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.row_counts(
         spark,
         {
-            pipeline.BRONZE_CLICKS: clicks,
-            pipeline.BRONZE_ORDERS: orders,
-            pipeline.SILVER_CLICKS: silver_clicks,
-            pipeline.SILVER_ORDERS: silver_orders,
-            pipeline.GOLD_SUMMARY: summary.user_summary(silver_clicks, silver_orders),
+            layers.BRONZE_CLICKS: clicks,
+            layers.BRONZE_ORDERS: orders,
+            layers.SILVER_CLICKS: silver_clicks,
+            layers.SILVER_ORDERS: silver_orders,
+            layers.GOLD_SUMMARY: summary.user_summary(silver_clicks, silver_orders),
         },
     )
 
@@ -351,7 +351,7 @@ def stream_dedup_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _stream_lake(spark, "stream_order_state")
     state.order_state(lake, source_topic(source_dir, ORDER_LOG), lake.scratch("order-state"))
-    return pipeline.read_silver_orders(lake)
+    return layers.read_silver_orders(lake)
 
 
 def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,7 +363,7 @@ def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         lake.scratch("summary-clicks"),
         lake.scratch("summary-orders"),
     )
-    return lake.read(pipeline.GOLD_SUMMARY)
+    return lake.read(layers.GOLD_SUMMARY)
 
 
 def stream_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:

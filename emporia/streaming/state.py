@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.operators.summary import user_summary as summarize
-from emporia.plans import pipeline
+from emporia.plans import layers
 from emporia.sources.tables import Lakehouse
 from emporia.sources.topics import Topic
 from emporia.streaming.ingest import BOOKKEEPING, BatchWriter, load_id_for, start
@@ -52,7 +52,7 @@ def dedup_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time
     load_id = load_id_for(lake, checkpoint)
     lake.create_if_absent(
         STREAM_CLICKS,
-        pipeline.with_bookkeeping(schemas.SILVER_CLICKS),
+        layers.with_bookkeeping(schemas.SILVER_CLICKS),
         partition_by=BOOKKEEPING,
     )
     writer = BatchWriter(lake, STREAM_CLICKS, load_id, lambda df: df)
@@ -75,7 +75,7 @@ def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
     """Keep the silver order table current from the order topic."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pipeline.upsert_orders(lake, parse_orders(batch))
+        layers.upsert_orders(lake, parse_orders(batch))
         if on_batch:
             on_batch()
 
@@ -104,9 +104,9 @@ def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_
 def refresh_gold(lake: Lakehouse) -> None:
     """Recompute gold from the live silver tables, one writer at a time."""
     with _gold_lock:
-        if not (lake.exists(STREAM_CLICKS) and lake.exists(pipeline.SILVER_ORDERS)):
+        if not (lake.exists(STREAM_CLICKS) and lake.exists(layers.SILVER_ORDERS)):
             return
-        pipeline.gold(lake, read_live_clicks(lake), pipeline.read_silver_orders(lake))
+        layers.gold(lake, read_live_clicks(lake), layers.read_silver_orders(lake))
 
 
 def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_checkpoint: str,
@@ -123,6 +123,6 @@ def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_
         order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook),
     ]
     if processing_time is None:
-        lake.create_if_absent(pipeline.SILVER_ORDERS)
+        lake.create_if_absent(layers.SILVER_ORDERS)
         refresh_gold(lake)
     return queries

@@ -6,7 +6,7 @@ from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.operators import clicks as click_ops
 from emporia.operators import orders as order_ops
 from emporia.operators import quality, summary
-from emporia.plans import models, pipeline
+from emporia.plans import layers, models
 from tests.fixtures import CLICK_LINES, ORDER_LINES, at, messages, utc
 
 
@@ -85,8 +85,8 @@ def test_quality_report_live_and_replay(spark):
         if replay:
             c, o = c.filter("user_id IS NOT NULL"), o.filter("order_id IS NOT NULL")
         sc, so = click_ops.distinct_clicks(c), order_ops.fold_orders(o)
-        tables = {pipeline.SILVER_CLICKS: sc, pipeline.SILVER_ORDERS: so,
-                  pipeline.GOLD_SUMMARY: summary.user_summary(sc, so)}
+        tables = {layers.SILVER_CLICKS: sc, layers.SILVER_ORDERS: so,
+                  layers.GOLD_SUMMARY: summary.user_summary(sc, so)}
         return {(r.table_name, r.column_name, r.check_name): r.failures
                 for r in quality.quality_report(spark, tables).collect()}
 
@@ -100,8 +100,8 @@ def test_recorded_incident_three_checks_fail(spark):
     orders = [line for line in ORDER_LINES if '"o1"' in line or '"o2"' in line or '"o3"' in line]
     sc = click_ops.distinct_clicks(parse_clicks(messages(spark, CLICK_LINES)))
     so = order_ops.fold_orders(parse_orders(messages(spark, orders)))
-    tables = {pipeline.SILVER_CLICKS: sc, pipeline.SILVER_ORDERS: so,
-              pipeline.GOLD_SUMMARY: summary.user_summary(sc, so)}
+    tables = {layers.SILVER_CLICKS: sc, layers.SILVER_ORDERS: so,
+              layers.GOLD_SUMMARY: summary.user_summary(sc, so)}
     failing = {(r.table_name, r.column_name, r.check_name): r.failures
                for r in quality.quality_report(spark, tables).collect() if r.failures}
     assert failing == {

@@ -9,7 +9,7 @@ import pytest
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.operators import orders as order_ops
 from emporia.operators import quality
-from emporia.plans import pipeline
+from emporia.plans import layers
 from emporia.sources.tables import Lakehouse
 from emporia.sources.topics import Topic
 from tests.fixtures import CLICK_LINES, ORDER_LINES, messages
@@ -26,25 +26,25 @@ def lake(spark, scratch_dir):
 
 def test_refresh_twice_gives_identical_tables(spark, lake):
     clicks, orders = parse_clicks(messages(spark, CLICK_LINES)), parse_orders(messages(spark, ORDER_LINES))
-    first = rows(pipeline.refresh(lake, clicks, orders))
-    tables = {k: rows(v) for k, v in pipeline.published_tables(lake).items()}
-    second = rows(pipeline.refresh(lake, clicks, orders))
+    first = rows(layers.refresh(lake, clicks, orders))
+    tables = {k: rows(v) for k, v in layers.published_tables(lake).items()}
+    second = rows(layers.refresh(lake, clicks, orders))
     assert first == second
-    assert tables == {k: rows(v) for k, v in pipeline.published_tables(lake).items()}
+    assert tables == {k: rows(v) for k, v in layers.published_tables(lake).items()}
 
 
 def test_refresh_from_empty_bronze_empties_tables(spark, lake):
     clicks, orders = parse_clicks(messages(spark, CLICK_LINES)), parse_orders(messages(spark, ORDER_LINES))
-    pipeline.refresh(lake, clicks, orders)
-    pipeline.refresh(lake, clicks.limit(0), orders.limit(0))
-    assert all(df.count() == 0 for df in pipeline.published_tables(lake).values())
+    layers.refresh(lake, clicks, orders)
+    layers.refresh(lake, clicks.limit(0), orders.limit(0))
+    assert all(df.count() == 0 for df in layers.published_tables(lake).values())
 
 
 def test_failing_check_keeps_tables_and_can_raise(spark, lake):
     clicks, orders = parse_clicks(messages(spark, CLICK_LINES)), parse_orders(messages(spark, ORDER_LINES))
     with pytest.raises(quality.QualityCheckFailed):
-        pipeline.refresh(lake, clicks, orders, raise_on_failure=True)
-    assert lake.read(pipeline.GOLD_SUMMARY).count() == 6
+        layers.refresh(lake, clicks, orders, raise_on_failure=True)
+    assert lake.read(layers.GOLD_SUMMARY).count() == 6
     report = lake.read("quality.report").filter("failures > 0").count()
     assert report > 0
 
@@ -52,37 +52,37 @@ def test_failing_check_keeps_tables_and_can_raise(spark, lake):
 def test_replay_from_missing_source_leaves_bronze(spark, lake, scratch_dir):
     folder = os.path.join(scratch_dir, "log")
     messages(spark, CLICK_LINES).write.parquet(folder)
-    pipeline.replay(lake, Topic(path=folder), "clicks")
-    before = rows(pipeline.read_bronze(lake, pipeline.BRONZE_CLICKS))
+    layers.replay(lake, Topic(path=folder), "clicks")
+    before = rows(layers.read_bronze(lake, layers.BRONZE_CLICKS))
     with pytest.raises(Exception):
-        pipeline.replay(lake, Topic(path=os.path.join(scratch_dir, "missing")), "clicks")
-    assert rows(pipeline.read_bronze(lake, pipeline.BRONZE_CLICKS)) == before
+        layers.replay(lake, Topic(path=os.path.join(scratch_dir, "missing")), "clicks")
+    assert rows(layers.read_bronze(lake, layers.BRONZE_CLICKS)) == before
     assert len(before) == 5
 
 
 def test_late_placed_event_fills_order(spark, lake):
     without_o4_placed = parse_orders(messages(spark, ORDER_LINES))
-    pipeline.silver_orders(lake, without_o4_placed, buckets=4)
+    layers.silver_orders(lake, without_o4_placed, buckets=4)
     # The late placed event of o4 arrives after its shipped update.
     late = parse_orders(messages(spark, [
         '{"order_id":"o4","user_id":"u7","status":"placed","amount":12.5,"items":["z"],'
         '"timestamp":"2026-07-01T09:00:00+00:00"}'
     ]))
-    pipeline.upsert_orders(lake, late, buckets=4)
-    o4 = pipeline.read_silver_orders(lake).filter("order_id = 'o4'").collect()[0]
+    layers.upsert_orders(lake, late, buckets=4)
+    o4 = layers.read_silver_orders(lake).filter("order_id = 'o4'").collect()[0]
     assert (o4.user_id, o4.amount, o4.items, o4.current_status) == ("u7", 12.5, ["z"], "shipped")
     everything = without_o4_placed.unionByName(late)
-    assert rows(pipeline.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
-    pipeline.upsert_orders(lake, late, buckets=4)
-    assert rows(pipeline.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
+    layers.upsert_orders(lake, late, buckets=4)
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
 
 
 def test_upsert_clicks_is_idempotent(spark, lake):
     old = parse_clicks(messages(spark, CLICK_LINES[:3]))
     new = parse_clicks(messages(spark, CLICK_LINES))
-    pipeline.silver_clicks(lake, old)
-    pipeline.upsert_clicks(lake, new)
-    once = rows(pipeline.read_silver_clicks(lake))
-    pipeline.upsert_clicks(lake, new)
-    assert rows(pipeline.read_silver_clicks(lake)) == once
+    layers.silver_clicks(lake, old)
+    layers.upsert_clicks(lake, new)
+    once = rows(layers.read_silver_clicks(lake))
+    layers.upsert_clicks(lake, new)
+    assert rows(layers.read_silver_clicks(lake)) == once
     assert len(once) == 5

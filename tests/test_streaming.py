@@ -9,7 +9,7 @@ import pytest
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.operators import clicks as click_ops
 from emporia.operators import orders as order_ops
-from emporia.plans import pipeline
+from emporia.plans import layers
 from emporia.sources.tables import Lakehouse
 from emporia.sources.topics import Topic
 from emporia.streaming import ingest, state, tap
@@ -75,8 +75,8 @@ def test_stream_dedup_and_order_state_equal_batch(spark, lake, scratch_dir):
     order_topic = Topic(path=write_log(orders, os.path.join(scratch_dir, "o"), 3), max_files_per_trigger=1)
     state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"), os.path.join(scratch_dir, "k2"))
     assert rows(state.read_live_clicks(lake)) == rows(click_ops.distinct_clicks(parse_clicks(clicks)))
-    assert rows(pipeline.read_silver_orders(lake)) == rows(order_ops.fold_orders(parse_orders(orders)))
-    assert lake.read(pipeline.GOLD_SUMMARY).count() == 6
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(parse_orders(orders)))
+    assert lake.read(layers.GOLD_SUMMARY).count() == 6
 
 
 def test_running_counts(spark, lake, scratch_dir):
