@@ -22,7 +22,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import quality
 from emporia.operators.summary import user_summary
 from emporia.plans import models
-from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows, with_bookkeeping
+from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows
 from emporia.sources.topics import Topic
 
 log = logging.getLogger("emporia")
@@ -242,7 +242,8 @@ def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int = ORDER_B
     spark = lake.spark
     if not lake.exists(SILVER_ORDERS):
         return silver_orders(lake, new_events, buckets)
-    current = lake.spark.read.parquet(lake.path(SILVER_ORDERS))
+    stored_schema = silver_orders_frame(new_events, buckets).schema
+    current = lake.spark.read.schema(stored_schema).parquet(lake.path(SILVER_ORDERS))
     events = new_events.withColumn(BUCKET, order_bucket(buckets=buckets))
     touched = events.select(BUCKET).distinct()
     affected = current.join(touched, BUCKET, "left_semi")

@@ -24,9 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders
-from emporia.operators.summary import user_summary as summarize
 from emporia.plans import layers
-from emporia.sources.tables import Lakehouse
+from emporia.sources.tables import Lakehouse, with_bookkeeping
 from emporia.sources.topics import Topic
 from emporia.streaming.ingest import BOOKKEEPING, BatchWriter, load_id_for, start
 
@@ -52,7 +51,7 @@ def dedup_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time
     load_id = load_id_for(lake, checkpoint)
     lake.create_if_absent(
         STREAM_CLICKS,
-        layers.with_bookkeeping(schemas.SILVER_CLICKS),
+        with_bookkeeping(schemas.SILVER_CLICKS),
         partition_by=BOOKKEEPING,
     )
     writer = BatchWriter(lake, STREAM_CLICKS, load_id, lambda df: df)

@@ -86,3 +86,10 @@ def test_upsert_clicks_is_idempotent(spark, lake):
     layers.upsert_clicks(lake, new)
     assert rows(layers.read_silver_clicks(lake)) == once
     assert len(once) == 5
+
+
+def test_upsert_after_empty_first_batch(spark, lake):
+    events = parse_orders(messages(spark, ORDER_LINES))
+    layers.upsert_orders(lake, events.limit(0), buckets=4)
+    layers.upsert_orders(lake, events, buckets=4)
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(events))
