@@ -10,8 +10,11 @@
   the state, so a restart resumes from it and a retry changes nothing.
 * ``running_counts``: a streaming count per value, written in complete mode
   (the result has one row per distinct value, a small table).
-* ``user_summary``: both streams above, with the gold summary recomputed
-  from the two silver tables after their micro-batches.
+* ``user_summary``: clicks per user are kept by a streaming dedup followed
+  by a streaming count per user (both in the state store, update mode), so
+  each trigger rewrites only the small per-user table; orders are folded
+  into the silver order table as above; gold joins the per-user clicks
+  with the orders per user of silver after each micro-batch.
 """
 
 from __future__ import annotations
@@ -20,16 +23,23 @@ import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.plans import layers
-from emporia.sources.tables import Lakehouse, with_bookkeeping
+from emporia.operators.summary import conversion_rate, orders_per_user
+from emporia.sources.tables import Lakehouse, checkpoint_root, with_bookkeeping
 from emporia.sources.topics import Topic
 from emporia.streaming.ingest import BOOKKEEPING, BatchWriter, load_id_for, start
 
 STREAM_CLICKS = "silver.clickstream_events_live"
+USER_CLICKS = "gold.user_clicks"
+
+USER_CLICKS_SCHEMA = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("total_clicks", T.LongType())]
+)
 
 _gold_lock = threading.Lock()
 
@@ -100,17 +110,63 @@ def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_
     return _drain(writer.start(), processing_time)
 
 
+def click_counts_stream(messages: DataFrame) -> DataFrame:
+    """Running distinct clicks per user: dedup, then count, both stateful."""
+    return distinct_click_stream(messages).groupBy("user_id").agg(F.count(F.lit(1)).alias("total_clicks"))
+
+
+def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
+                on_batch=None) -> StreamingQuery:
+    """Keep ``gold.user_clicks`` (distinct clicks per user) current.
+
+    Each micro-batch carries the new totals of the users it touched; they
+    replace those users' rows (NULL user included), so a retried batch
+    writes the same table again.
+    """
+    spark = lake.spark
+    lake.create_if_absent(USER_CLICKS, USER_CLICKS_SCHEMA)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        current = lake.read(USER_CLICKS)
+        kept = current.join(batch, current["user_id"].eqNullSafe(batch["user_id"]), "left_anti")
+        checkpoint_root(spark)
+        merged = kept.unionByName(batch.select("user_id", F.col("total_clicks").cast("bigint"))).checkpoint(eager=True)
+        lake.replace(USER_CLICKS, merged)
+        if on_batch:
+            on_batch()
+
+    counts = click_counts_stream(topic.read_stream(spark))
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return _drain(writer.start(), processing_time)
+
+
+def summary_from_parts(user_clicks_df: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """Gold rows from per-user click totals and the silver order table."""
+    orders = orders_per_user(silver_orders)
+    joined = user_clicks_df.join(orders, on="user_id", how="full_outer")
+    clicks_n = F.coalesce(F.col("total_clicks"), F.lit(0).cast("bigint"))
+    orders_n = F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "user_id",
+        clicks_n.alias("total_clicks"),
+        orders_n.alias("total_orders"),
+        F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+        conversion_rate(orders_n, clicks_n).alias("conversion_rate"),
+    )
+
+
 def refresh_gold(lake: Lakehouse) -> None:
-    """Recompute gold from the live silver tables, one writer at a time."""
+    """Recompute gold from the live per-user clicks and silver orders."""
     with _gold_lock:
-        if not (lake.exists(STREAM_CLICKS) and lake.exists(layers.SILVER_ORDERS)):
+        if not (lake.exists(USER_CLICKS) and lake.exists(layers.SILVER_ORDERS)):
             return
-        layers.gold(lake, read_live_clicks(lake), layers.read_silver_orders(lake))
+        lake.replace(layers.GOLD_SUMMARY, summary_from_parts(lake.read(USER_CLICKS), layers.read_silver_orders(lake)))
 
 
 def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_checkpoint: str,
                  order_checkpoint: str, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Maintain silver clicks, silver orders and gold from both topics.
+    """Maintain per-user clicks, silver orders and gold from both topics.
 
     With the default trigger both streams drain what is available, then
     gold is computed once; with ``processing_time`` gold follows every
@@ -118,7 +174,7 @@ def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_
     """
     hook = (lambda: refresh_gold(lake)) if processing_time else None
     queries = [
-        dedup_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook),
+        user_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook),
         order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook),
     ]
     if processing_time is None:

@@ -9,6 +9,7 @@ import pytest
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.operators import clicks as click_ops
 from emporia.operators import orders as order_ops
+from emporia.operators import summary
 from emporia.plans import layers
 from emporia.sources.tables import Lakehouse
 from emporia.sources.topics import Topic
@@ -73,10 +74,16 @@ def test_stream_dedup_and_order_state_equal_batch(spark, lake, scratch_dir):
     orders = messages(spark, ORDER_LINES)
     click_topic = Topic(path=write_log(clicks, os.path.join(scratch_dir, "c"), 3), max_files_per_trigger=1)
     order_topic = Topic(path=write_log(orders, os.path.join(scratch_dir, "o"), 3), max_files_per_trigger=1)
-    state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"), os.path.join(scratch_dir, "k2"))
+    state.dedup_clicks(lake, click_topic, os.path.join(scratch_dir, "k0"))
     assert rows(state.read_live_clicks(lake)) == rows(click_ops.distinct_clicks(parse_clicks(clicks)))
+    state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"), os.path.join(scratch_dir, "k2"))
     assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(parse_orders(orders)))
-    assert lake.read(layers.GOLD_SUMMARY).count() == 6
+    silver_clicks = click_ops.distinct_clicks(parse_clicks(clicks))
+    expected = summary.user_summary(silver_clicks, order_ops.fold_orders(parse_orders(orders)))
+    assert rows(lake.read(layers.GOLD_SUMMARY)) == rows(expected)
+    # A restart with nothing new leaves gold as it is.
+    state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"), os.path.join(scratch_dir, "k2"))
+    assert rows(lake.read(layers.GOLD_SUMMARY)) == rows(expected)
 
 
 def test_running_counts(spark, lake, scratch_dir):
