@@ -238,3 +238,33 @@ def transition_anomalies(events: DataFrame, hot_rows: int | None = None) -> Data
         "from_time",
         F.col("event_time").alias("to_time"),
     )
+
+
+def fold_orders_windowed(events: DataFrame) -> DataFrame:
+    """The order fold as whole-frame window functions over each order.
+
+    Same rows as ``fold_orders`` except where tied events disagree. Every
+    event of an order is shuffled and buffered in one task and there is no
+    map-side reduction, so ``fold_orders`` is the one the jobs use; this
+    form exists to compare the two plans.
+    """
+    from pyspark.sql import Window
+
+    from emporia.functions.ordering import event_order
+
+    whole = Window.partitionBy("order_id").orderBy(*event_order()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    first_row = Window.partitionBy("order_id").orderBy(*event_order())
+    folded = events.select(
+        "order_id",
+        F.first("user_id", ignorenulls=True).over(whole).alias("user_id"),
+        F.last("status", ignorenulls=True).over(whole).alias("current_status"),
+        F.first("amount", ignorenulls=True).over(whole).alias("amount"),
+        F.first("items", ignorenulls=True).over(whole).alias("items"),
+        F.when(~F.bool_or(F.col("event_time").isNull()).over(whole), F.min("event_time").over(whole))
+        .alias("first_event_time"),
+        F.max("event_time").over(whole).alias("last_event_time"),
+        F.row_number().over(first_row).alias("_rn"),
+    )
+    return with_items_array(folded.filter(F.col("_rn") == 1).drop("_rn"))
