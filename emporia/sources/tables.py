@@ -118,13 +118,22 @@ class Lakehouse:
     def exists(self, name: str) -> bool:
         return self._fs_exists(self.path(name))
 
-    def _register(self, name: str) -> None:
+    def _register(self, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Register the table in the session catalog (idempotent) and refresh it."""
         if not self.catalog:
             return
         namespace = name.split(".")[0]
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema(name).fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{self.path(name)}'")
+        fields = [f for f in self.schema(name).fields if f.name not in partition_by]
+        fields += [f for f in self.schema(name).fields if f.name in partition_by]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{parts} LOCATION '{self.path(name)}'"
+        )
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(name)
 
     def create_if_absent(self, name: str, schema: T.StructType | None = None,
                          partition_by: tuple[str, ...] = ()) -> None:
@@ -137,7 +146,7 @@ class Lakehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(name))
-        self._register(name)
+        self._register(name, partition_by)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
@@ -153,7 +162,7 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._register(name)
+        self._register(name, partition_by)
         return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
@@ -174,7 +183,7 @@ class Lakehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-        self._register(name)
+        self._register(name, partition_by)
         return observed_rows(obs)
 
 

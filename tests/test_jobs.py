@@ -93,3 +93,14 @@ def test_upsert_after_empty_first_batch(spark, lake):
     layers.upsert_orders(lake, events.limit(0), buckets=4)
     layers.upsert_orders(lake, events, buckets=4)
     assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(events))
+
+
+def test_catalog_registration_serves_sql(spark, scratch_dir):
+    lake = Lakehouse(spark, os.path.join(scratch_dir, "cataloged"), catalog=True)
+    clicks, orders = parse_clicks(messages(spark, CLICK_LINES)), parse_orders(messages(spark, ORDER_LINES))
+    layers.refresh(lake, clicks, orders)
+    assert spark.sql("SELECT count(*) AS n FROM gold.user_summary").first().n == 6
+    assert spark.sql("SELECT count(*) AS n FROM silver.order_events").first().n == 6
+    layers.refresh(lake, clicks.limit(0), orders.limit(0))
+    assert spark.sql("SELECT count(*) AS n FROM gold.user_summary").first().n == 0
+    assert "gold" in [d.name for d in spark.catalog.listDatabases()]
