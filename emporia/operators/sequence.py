@@ -5,20 +5,22 @@ group to one task. That is fine for ordinary groups, but a group holding a
 large share of the table (a flood of events with a NULL key, a load-test
 account) would be sorted by a single task.
 
-``number_within_groups`` therefore splits groups by size:
-
-* groups with at most ``hot_rows`` rows use the plain window;
-* larger ("hot") groups are range-partitioned on (key, order, all other
-  columns), so one hot group spans many tasks. Each row's position inside
-  its task comes from ``monotonically_increasing_id`` (task index in the
-  upper bits, position in the lower bits). A small table of per-task
-  counts per hot group, at most (tasks + hot groups) rows, gives each task
-  its offset, and is broadcast back.
-
-The set of hot groups is bounded by ``rows / hot_rows``, which is what makes
-broadcasting it safe. Sorting on every column makes the order total up to
-identical rows, so recomputing a task after a lost executor yields the same
-numbers.
+``number_within_groups`` therefore first counts rows per group (a scan of
+the key columns only, reduced map-side) and keeps the groups above
+``hot_rows``; that set is bounded by ``rows / hot_rows``, which is what
+makes broadcasting it safe.
+
+* With no hot group (the usual case) the result is the plain window.
+* Otherwise ordinary groups still use the window, and the hot groups are
+  range-partitioned on (key, order, all other columns), so one hot group
+  spans many tasks. Each row's position inside its task comes from
+  ``monotonically_increasing_id`` (task index in the upper bits, position
+  in the lower bits). These rows are checkpointed to the shared checkpoint
+  folder once, so positions cannot change between the two reads that
+  follow; a small table of per-task counts per hot group (at most tasks +
+  hot groups rows) gives each task its offset and is broadcast back.
+
+Sorting on every column makes the order total up to identical rows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.sources.tables import checkpoint_root
+
 HOT_GROUP_ROWS = 1 << 22
 _POSITION_BITS = 33
 
@@ -42,27 +46,35 @@ def number_within_groups(
     """``df`` plus ``name``: 1..n within each group of ``keys`` by ``order``.
 
     NULL keys form one group. Rows tied on ``order`` get consecutive numbers
-    in an order fixed by their remaining columns.
+    in an order fixed by their remaining columns. Finding the hot groups
+    runs one job when this is called.
     """
     others = [c for c in df.columns if c not in keys]
     total = list(order) + [F.col(c).asc_nulls_first() for c in others]
+    window = Window.partitionBy(*keys).orderBy(*total)
+
+    def plain(part: DataFrame) -> DataFrame:
+        return part.select(*df.columns, F.row_number().over(window).cast("int").alias(name))
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
     hot = sizes.filter(F.col("_n") > hot_rows).select(*[F.col(k).alias(f"_h_{k}") for k in keys])
-    hot = hot.withColumn("_hot", F.lit(True))
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys])
-    tagged = df.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{k}" for k in keys])
+    hot = hot.checkpoint(eager=True)
+    if hot.isEmpty():
+        return plain(df)
 
-    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    cold = cold.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*total)))
+    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys])
+    cold = df.join(F.broadcast(hot), match, "left_anti")
+    big = df.join(F.broadcast(hot), match, "left_semi")
 
-    big = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
     ordered_keys = [F.col(k).asc_nulls_first() for k in keys]
     ranged = big.repartitionByRange(*ordered_keys, *total).sortWithinPartitions(*ordered_keys, *total)
     ranged = ranged.withColumn("_id", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_task", F.shiftright(F.col("_id"), _POSITION_BITS)).withColumn(
-        "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    )
+    ranged = ranged.withColumns({
+        "_task": F.shiftright(F.col("_id"), _POSITION_BITS),
+        "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+    }).checkpoint(eager=True)
+
     per_task = ranged.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).select(
@@ -71,10 +83,7 @@ def number_within_groups(
     on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]) & (
         F.col("_task") == F.col("_o_task")
     )
-    hot_numbered = ranged.join(F.broadcast(offsets), on, "inner").withColumn(
-        name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
-    )
-    hot_numbered = hot_numbered.select(*df.columns, name)
-    return cold.select(*df.columns, F.col(name).cast("int").alias(name)).unionByName(
-        hot_numbered.select(*df.columns, F.col(name).cast("int").alias(name))
+    numbered = ranged.join(F.broadcast(offsets), on, "inner").select(
+        *df.columns, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(name)
     )
+    return plain(cold).unionByName(numbered)

@@ -20,7 +20,7 @@ from emporia.operators.sequence import number_within_groups
 from emporia.functions.ordering import event_order
 from emporia.plans import layers, models
 from emporia.sources.tables import Lakehouse, read_source_table
-from emporia.sources.topics import source_topic
+from emporia.sources.topics import Topic, publish, source_topic
 from emporia.streaming import ingest, state, tap
 
 CLICK_LOG = "click_messages"
@@ -185,18 +185,18 @@ def malformed_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze clicks re-encoded as keyed JSON and written to a file sink."""
     lake = Lakehouse.for_run(spark, "publish_click_messages")
-    messages = encode_messages(_bronze_clicks(spark, source_dir), "user_id", schemas.CLICK_FIELDS)
-    lake.replace("outbox.click_messages", messages)
-    return lake.read("outbox.click_messages")
+    outbox = Topic(path=lake.path("outbox.click_messages"), name="clickstream-events")
+    publish(encode_messages(_bronze_clicks(spark, source_dir), "user_id", schemas.CLICK_FIELDS), outbox)
+    return outbox.read(spark).select("key", "value")
 
 
 def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze order events re-encoded as sparse keyed JSON, items as arrays."""
     lake = Lakehouse.for_run(spark, "publish_order_messages")
+    outbox = Topic(path=lake.path("outbox.order_messages"), name="order-events")
     events = with_items_array(_bronze_orders(spark, source_dir))
-    messages = encode_messages(events, "order_id", schemas.ORDER_FIELDS)
-    lake.replace("outbox.order_messages", messages)
-    return lake.read("outbox.order_messages")
+    publish(encode_messages(events, "order_id", schemas.ORDER_FIELDS), outbox)
+    return outbox.read(spark).select("key", "value")
 
 
 # --- quality and profiles --------------------------------------------------

@@ -75,6 +75,33 @@ class Topic:
         return reader.parquet(path)
 
 
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Send ``key`` / ``value`` messages to a topic.
+
+    Kafka topics receive them through the Kafka sink; an offline log gets
+    them appended as Parquet files, in the column layout ``read`` expects
+    (offsets and partitions are assigned by the broker, so they stay NULL).
+    """
+    if topic.kafka_servers:
+        (
+            messages.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", topic.kafka_servers)
+            .option("topic", topic.name)
+            .save()
+        )
+        return
+    rows = messages.select(
+        F.lit(None).cast("bigint").alias("msg_offset"),
+        F.lit(None).cast("int").alias("partition_id"),
+        F.lit(topic.name).cast("string").alias("topic"),
+        "key",
+        "value",
+        F.current_timestamp().alias("publish_time"),
+    )
+    rows.write.mode("append").parquet(topic.path)
+
+
 def source_topic(source_dir: str, table: str, **options) -> Topic:
     """The offline log stored as ``<source_dir>/<table>.parquet``."""
     return Topic(path=os.path.join(source_dir, f"{table}.parquet"), **options)
