@@ -22,7 +22,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import quality
 from emporia.operators.summary import user_summary
 from emporia.plans import models
-from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows
+from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows, read_small_text, write_small_text
 from emporia.sources.topics import Topic
 
 log = logging.getLogger("emporia")
@@ -35,10 +35,12 @@ GOLD_SUMMARY = "gold.user_summary"
 STG_CLICKS = "staging.stg_clickstream"
 STG_ORDERS = "staging.stg_orders"
 
-# Hash buckets of the silver order table; an upsert rewrites only the
-# buckets its events touch.
-ORDER_BUCKETS = 64
+# The silver order table is partitioned by a hash bucket of the order id;
+# an upsert rewrites only the buckets its events touch. The bucket is the
+# partition Spark's hash exchange on order_id assigns when it has as many
+# partitions as there are buckets, so each bucket is written by one task.
 BUCKET = "_bucket"
+BUCKET_COUNT_FILE = "_bucket_count"
 
 
 @dataclass
@@ -54,8 +56,23 @@ def _count_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def order_bucket(order_id: str = "order_id", buckets: int = ORDER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(order_id)), F.lit(buckets)).cast("int")
+def order_bucket(buckets: int, order_id: str = "order_id"):
+    return F.pmod(F.hash(F.col(order_id)), F.lit(buckets)).cast("int")
+
+
+def default_buckets(spark) -> int:
+    """One bucket per shuffle partition of the session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def table_buckets(lake: Lakehouse, buckets: int | None = None) -> int:
+    """The silver order table's bucket count: stored with the table."""
+    marker = lake.path(SILVER_ORDERS) + "/" + BUCKET_COUNT_FILE
+    found = read_small_text(lake.spark, marker)
+    if found:
+        return int(found)
+    return buckets or default_buckets(lake.spark)
 
 
 # --- bronze ----------------------------------------------------------------
@@ -118,21 +135,23 @@ def silver_clicks(lake: Lakehouse, bronze: DataFrame) -> JobReport:
     return JobReport(SILVER_CLICKS, rows_in, n)
 
 
-def silver_orders_frame(bronze: DataFrame, buckets: int = ORDER_BUCKETS) -> DataFrame:
+def silver_orders_frame(bronze: DataFrame, buckets: int) -> DataFrame:
     folded = order_ops.fold_orders(bronze, keep_state=True)
-    return folded.withColumn(BUCKET, order_bucket(buckets=buckets))
+    return folded.withColumn(BUCKET, order_bucket(buckets))
 
 
-def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int = ORDER_BUCKETS) -> JobReport:
+def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int | None = None) -> JobReport:
     """Replace silver orders with the fold of ``bronze``.
 
     The table keeps the fold state (``_fold``) and is partitioned by a hash
     bucket of the order id, so later upserts rewrite only touched buckets.
     """
+    buckets = buckets or default_buckets(lake.spark)
     observed, obs = _count_observed(bronze)
     frame = silver_orders_frame(observed, buckets)
     lake.create_if_absent(SILVER_ORDERS, frame.schema, partition_by=(BUCKET,))
     n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))
+    write_small_text(lake.spark, lake.path(SILVER_ORDERS) + "/" + BUCKET_COUNT_FILE, str(buckets), replace=True)
     rows_in = observed_rows(obs)
     log.info("silver orders: %d bronze rows -> %d orders", rows_in, n)
     return JobReport(SILVER_ORDERS, rows_in, n)
@@ -229,7 +248,7 @@ def upsert_clicks(lake: Lakehouse, new_rows: DataFrame) -> JobReport:
     return JobReport(SILVER_CLICKS, None, n)
 
 
-def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int = ORDER_BUCKETS) -> JobReport:
+def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int | None = None) -> JobReport:
     """Fold new order events into the silver order table in place.
 
     Only the hash buckets holding touched orders are read and rewritten
@@ -242,15 +261,16 @@ def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int = ORDER_B
     spark = lake.spark
     if not lake.exists(SILVER_ORDERS):
         return silver_orders(lake, new_events, buckets)
+    buckets = table_buckets(lake, buckets)
     stored_schema = silver_orders_frame(new_events, buckets).schema
     current = lake.spark.read.schema(stored_schema).parquet(lake.path(SILVER_ORDERS))
-    events = new_events.withColumn(BUCKET, order_bucket(buckets=buckets))
+    events = new_events.withColumn(BUCKET, order_bucket(buckets))
     touched = events.select(BUCKET).distinct()
     affected = current.join(touched, BUCKET, "left_semi")
     old = order_ops.array_items_state(order_ops.stored_states(affected.drop(BUCKET)))
     new = order_ops.array_items_state(order_ops.event_states(events))
     merged = order_ops.finalize(order_ops.merge_states(old.unionByName(new)), keep_state=True)
-    merged = merged.withColumn(BUCKET, order_bucket(buckets=buckets))
+    merged = merged.withColumn(BUCKET, order_bucket(buckets))
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     n = lake.overwrite_partitions(SILVER_ORDERS, merged, (BUCKET,))

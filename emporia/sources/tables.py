@@ -213,10 +213,10 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small bookkeeping file; fails if it already exists."""
+def write_small_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small bookkeeping file; unless ``replace``, fail if it exists."""
     jpath, fs = _hadoop_path(spark, path)
-    out = fs.create(jpath, False)
+    out = fs.create(jpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
