@@ -97,7 +97,6 @@ def replay(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
     kept = rows.filter(F.col(required).isNotNull()).withColumns(
         {schemas.LOAD_ID: F.lit(load_id), schemas.BATCH_ID: F.lit(0).cast("bigint")}
     )
-    lake.create_if_absent(table, partition_by=(schemas.LOAD_ID, schemas.BATCH_ID))
     n = lake.replace(table, kept, partition_by=(schemas.LOAD_ID, schemas.BATCH_ID))
     log.info("replayed %s: %d rows", table, n)
     return JobReport(table, None, n)
@@ -128,7 +127,6 @@ def quarantine(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
 def silver_clicks(lake: Lakehouse, bronze: DataFrame) -> JobReport:
     """Replace silver clicks with the distinct clicks of ``bronze``."""
     observed, obs = _count_observed(bronze)
-    lake.create_if_absent(SILVER_CLICKS)
     n = lake.replace(SILVER_CLICKS, click_ops.distinct_clicks(observed))
     rows_in = observed_rows(obs)
     log.info("silver clicks: %d bronze rows -> %d", rows_in, n)
@@ -149,7 +147,6 @@ def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int | None = None
     buckets = buckets or default_buckets(lake.spark)
     observed, obs = _count_observed(bronze)
     frame = silver_orders_frame(observed, buckets)
-    lake.create_if_absent(SILVER_ORDERS, frame.schema, partition_by=(BUCKET,))
     n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))
     write_small_text(lake.spark, lake.path(SILVER_ORDERS) + "/" + BUCKET_COUNT_FILE, str(buckets), replace=True)
     rows_in = observed_rows(obs)
@@ -175,7 +172,6 @@ def read_silver_orders(lake: Lakehouse) -> DataFrame:
 
 def gold(lake: Lakehouse, silver_clicks_df: DataFrame, silver_orders_df: DataFrame) -> JobReport:
     """Replace the gold user summary computed from the two silver tables."""
-    lake.create_if_absent(GOLD_SUMMARY)
     n = lake.replace(GOLD_SUMMARY, user_summary(silver_clicks_df, silver_orders_df))
     log.info("gold user summary: %d rows", n)
     return JobReport(GOLD_SUMMARY, None, n)

@@ -118,14 +118,18 @@ class Lakehouse:
     def exists(self, name: str) -> bool:
         return self._fs_exists(self.path(name))
 
-    def _register(self, name: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Register the table in the session catalog (idempotent) and refresh it."""
+    def _register(self, name: str, partition_by: tuple[str, ...] = (), written: T.StructType | None = None) -> None:
+        """Register the table in the session catalog (idempotent) and refresh it.
+
+        ``written`` is the schema of the files, bookkeeping columns included.
+        """
         if not self.catalog:
             return
         namespace = name.split(".")[0]
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        fields = [f for f in self.schema(name).fields if f.name not in partition_by]
-        fields += [f for f in self.schema(name).fields if f.name in partition_by]
+        schema = written or self.schema(name)
+        fields = [f for f in schema.fields if f.name not in partition_by]
+        fields += [f for f in schema.fields if f.name in partition_by]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
@@ -146,7 +150,7 @@ class Lakehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(name))
-        self._register(name, partition_by)
+        self._register(name, partition_by, self.schema(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
@@ -154,7 +158,8 @@ class Lakehouse:
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Overwrite the table with ``df``, even when empty; return its rows.
 
-        The count is observed during the write, so ``df`` is computed once.
+        A missing table is created by the write itself. The count is
+        observed during the write, so ``df`` is computed once.
         """
         self.schemas.setdefault(name, df.schema)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -162,14 +167,14 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        self._register(name, partition_by)
+        self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
     def append(self, name: str, df: DataFrame) -> int:
         self.schemas.setdefault(name, df.schema)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(name))
-        self._register(name)
+        self._register(name, (), df.schema)
         return observed_rows(obs)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> int:
@@ -183,7 +188,7 @@ class Lakehouse:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-        self._register(name, partition_by)
+        self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
 
