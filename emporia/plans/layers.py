@@ -229,16 +229,32 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
-def upsert_clicks(lake: Lakehouse, new_rows: DataFrame) -> JobReport:
+# Largest batch of new distinct clicks that an upsert broadcasts.
+BROADCAST_CLICK_ROWS = 2_000_000
+
+
+def upsert_clicks(lake: Lakehouse, new_rows: DataFrame, broadcast_rows: int = BROADCAST_CLICK_ROWS) -> JobReport:
     """Insert into silver clicks only the clicks it does not hold yet.
 
-    The new rows are deduplicated, anti-joined (NULL equal to NULL) with the
-    silver table and appended. Rerunning with the same rows adds nothing.
+    The new rows are deduplicated and checkpointed, then counted. A batch of
+    at most ``broadcast_rows`` clicks is broadcast: silver is scanned once
+    against it (no shuffle of silver) to find the clicks already stored,
+    and the rest are appended. A larger batch is anti-joined with silver by
+    a shuffle join. NULL equals NULL in both. Rerunning with the same rows
+    adds nothing.
     """
+    spark = lake.spark
     lake.create_if_absent(SILVER_CLICKS)
-    current = lake.read(SILVER_CLICKS)
-    fresh = click_ops.distinct_clicks(new_rows)
-    missing = fresh.join(current, _null_safe_keys(fresh, current, schemas.CLICK_KEY), "left_anti")
+    current = lake.read(SILVER_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
+    checkpoint_root(spark)
+    fresh = click_ops.distinct_clicks(new_rows).checkpoint(eager=True)
+    if fresh.count() <= broadcast_rows:
+        small = F.broadcast(fresh)
+        present = current.join(small, _null_safe_keys(current, fresh, schemas.CLICK_KEY), "left_semi")
+        present = present.select(*schemas.CLICK_KEY)
+        missing = fresh.join(F.broadcast(present), _null_safe_keys(fresh, present, schemas.CLICK_KEY), "left_anti")
+    else:
+        missing = fresh.join(current, _null_safe_keys(fresh, current, schemas.CLICK_KEY), "left_anti")
     n = lake.append(SILVER_CLICKS, missing.select(*schemas.columns(schemas.SILVER_CLICKS)))
     log.info("silver clicks upsert: %d new clicks", n)
     return JobReport(SILVER_CLICKS, None, n)

@@ -104,3 +104,15 @@ def test_catalog_registration_serves_sql(spark, scratch_dir):
     layers.refresh(lake, clicks.limit(0), orders.limit(0))
     assert spark.sql("SELECT count(*) AS n FROM gold.user_summary").first().n == 0
     assert "gold" in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_upsert_clicks_large_batch_path_agrees(spark, scratch_dir):
+    old = parse_clicks(messages(spark, CLICK_LINES[:3]))
+    new = parse_clicks(messages(spark, CLICK_LINES))
+    results = []
+    for limit in (10, 0):
+        lake = Lakehouse(spark, os.path.join(scratch_dir, f"lake-{limit}"))
+        layers.silver_clicks(lake, old)
+        layers.upsert_clicks(lake, new, broadcast_rows=limit)
+        results.append(rows(layers.read_silver_clicks(lake)))
+    assert results[0] == results[1] and len(results[0]) == 5
