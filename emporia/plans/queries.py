@@ -70,16 +70,19 @@ def user_summary_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clicks_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct clicks per user over every event type; NULL users are one group."""
     silver_clicks, _ = _silvers(spark, source_dir)
     return summary.clicks_per_user(silver_clicks)
 
 
 def orders_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of every status and their summed amount per user."""
     _, silver_orders = _silvers(spark, source_dir)
     return summary.orders_per_user(silver_orders)
 
 
 def top_revenue_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest-revenue rows of the gold summary, ranked 1 to 20."""
     return summary.top_users(gold_user_summary(spark, source_dir), 20)
 
 
@@ -104,24 +107,28 @@ def full_history_user_summary(spark: SparkSession, source_dir: str) -> DataFrame
 # --- silver ----------------------------------------------------------------
 
 def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace silver clicks with the distinct clicks of bronze; return the table."""
     lake = Lakehouse.for_run(spark, "silver_clickstream")
     layers.silver_clicks(lake, _bronze_clicks(spark, source_dir))
     return layers.read_silver_clicks(lake)
 
 
 def stg_clickstream_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SQL model of silver clicks, stored in the staging layer."""
     lake = Lakehouse.for_run(spark, "stg_clickstream_model")
     lake.replace(layers.STG_CLICKS, models.stg_clickstream(spark, _bronze_clicks(spark, source_dir)))
     return lake.read(layers.STG_CLICKS)
 
 
 def silver_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace silver orders with the fold of bronze order events; return the table."""
     lake = Lakehouse.for_run(spark, "silver_order_state")
     layers.silver_orders(lake, _bronze_orders(spark, source_dir))
     return layers.read_silver_orders(lake)
 
 
 def stg_orders_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SQL model of the order fold, stored in the staging layer."""
     lake = Lakehouse.for_run(spark, "stg_orders_model")
     lake.replace(layers.STG_ORDERS, models.stg_orders(spark, _bronze_orders(spark, source_dir)))
     return lake.read(layers.STG_ORDERS)
@@ -144,6 +151,7 @@ def upsert_silver_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_lakehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled refresh over bronze; returns the quality report."""
     lake = Lakehouse.for_run(spark, "refresh_lakehouse")
     return layers.refresh(lake, _bronze_clicks(spark, source_dir), _bronze_orders(spark, source_dir))
 
@@ -151,32 +159,38 @@ def refresh_lakehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- bronze ----------------------------------------------------------------
 
 def parse_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every click message as a bronze row; malformed ones as rows of NULLs."""
     return parse_clicks(_click_messages(spark, source_dir))
 
 
 def parse_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order message as a bronze row; malformed ones as rows of NULLs."""
     return parse_orders(_order_messages(spark, source_dir))
 
 
 def replay_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze clicks from the whole click log, without user-less messages."""
     lake = Lakehouse.for_run(spark, "replay_clicks")
     layers.replay(lake, source_topic(source_dir, CLICK_LOG), "clicks")
     return layers.read_bronze(lake, layers.BRONZE_CLICKS)
 
 
 def replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze order events from the whole order log, without id-less messages."""
     lake = Lakehouse.for_run(spark, "replay_orders")
     layers.replay(lake, source_topic(source_dir, ORDER_LOG), "orders")
     return layers.read_bronze(lake, layers.BRONZE_ORDERS)
 
 
 def malformed_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw click messages a replay drops, written to a quarantine table."""
     lake = Lakehouse.for_run(spark, "malformed_click_messages")
     layers.quarantine(lake, source_topic(source_dir, CLICK_LOG), "clicks")
     return lake.read("quarantine.clicks_messages")
 
 
 def malformed_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order messages a replay drops, written to a quarantine table."""
     lake = Lakehouse.for_run(spark, "malformed_order_messages")
     layers.quarantine(lake, source_topic(source_dir, ORDER_LOG), "orders")
     return lake.read("quarantine.orders_messages")
@@ -202,6 +216,7 @@ def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- quality and profiles --------------------------------------------------
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight declared checks on silver and gold built from bronze."""
     silver_clicks, silver_orders = _silvers(spark, source_dir)
     gold = summary.user_summary(silver_clicks, silver_orders)
     tables = {
@@ -213,29 +228,35 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and NULLs per column of both bronze tables, plus all-NULL rows."""
     return profile.null_profile(BRONZE_CLICK_TABLE, _bronze_clicks(spark, source_dir)).unionByName(
         profile.null_profile(BRONZE_ORDER_TABLE, _bronze_orders(spark, source_dir))
     )
 
 
 def bronze_order_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids stored in more than one bronze row, with their row counts."""
     return quality.repeated_values(_bronze_orders(spark, source_dir), "order_id", "n_rows")
 
 
 def unknown_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current statuses outside the five known ones, with their order counts."""
     _, silver_orders = _silvers(spark, source_dir)
     return quality.unaccepted_values(silver_orders, "current_status", schemas.ORDER_STATUSES, "n_orders")
 
 
 def bronze_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze click rows per event type, largest first."""
     return profile.frequencies(_bronze_clicks(spark, source_dir), "event_type", "event_count")
 
 
 def bronze_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze order events per status, largest first."""
     return profile.frequencies(_bronze_orders(spark, source_dir), "status", "status_count")
 
 
 def reconcile_profile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each bronze frequency table adds up to the table's rows."""
     clicks = _bronze_clicks(spark, source_dir)
     orders = _bronze_orders(spark, source_dir)
     return profile.reconcile_breakdown(
@@ -248,6 +269,7 @@ def reconcile_profile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows at each layer, to see what dedup and folding removed."""
     clicks = _bronze_clicks(spark, source_dir)
     orders = _bronze_orders(spark, source_dir)
     silver_clicks = click_ops.distinct_clicks(clicks)
@@ -265,10 +287,12 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any 20 bronze order rows, unchanged."""
     return profile.preview(with_items_text(_bronze_orders(spark, source_dir)), 20)
 
 
 def gold_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold totals of clicks, orders and revenue against silver."""
     silver_clicks, silver_orders = _silvers(spark, source_dir)
     gold = summary.user_summary(silver_clicks, silver_orders)
     return profile.gold_reconcile(silver_clicks, silver_orders, gold)
@@ -277,31 +301,38 @@ def gold_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- click and order inspection --------------------------------------------
 
 def click_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks stored more than once in bronze, with their copy counts."""
     return click_ops.duplicate_groups(_bronze_clicks(spark, source_dir))
 
 
 def click_copy_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bronze click numbered among its identical copies."""
     return click_ops.copy_rank(_bronze_clicks(spark, source_dir))
 
 
 def order_event_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bronze order event numbered in its order's event order."""
     events = with_items_text(_bronze_orders(spark, source_dir))
     return number_within_groups(events, ["order_id"], event_order(), "seq")
 
 
 def order_timespan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last event time and event count per order."""
     return order_ops.order_timespan(_bronze_orders(spark, source_dir))
 
 
 def order_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's latest stated status."""
     return order_ops.current_status(_bronze_orders(spark, source_dir))
 
 
 def order_placed_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's user, amount and items from their earliest carriers."""
     return order_ops.placed_attributes(_bronze_orders(spark, source_dir))
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose placed details never arrived."""
     return order_ops.orphan_orders(_bronze_orders(spark, source_dir))
 
 
@@ -319,42 +350,49 @@ def stream_ingest_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the order log as a stream into bronze; return bronze's rows."""
     lake = _stream_lake(spark, "stream_ingest_orders")
     ingest.ingest(lake, source_topic(source_dir, ORDER_LOG), "orders", lake.scratch("ingest-orders"))
     return ingest.read_bronze(lake, "orders")
 
 
 def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the click log into bronze, then list its loads and micro-batches."""
     lake = _stream_lake(spark, "load_history")
     ingest.ingest(lake, source_topic(source_dir, CLICK_LOG), "clicks", lake.scratch("ingest-clicks"))
     return ingest.load_history(lake, "clicks")
 
 
 def micro_batch_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the click log into bronze, then report rows per micro-batch."""
     lake = _stream_lake(spark, "micro_batch_row_counts")
     ingest.ingest(lake, source_topic(source_dir, CLICK_LOG), "clicks", lake.scratch("ingest-clicks"))
     return ingest.micro_batch_row_counts(lake)
 
 
 def raw_stream_tap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tap the click log as a stream and return every message as text."""
     lake = _stream_lake(spark, "raw_stream_tap")
     tap.tap(lake, source_topic(source_dir, CLICK_LOG), lake.scratch("tap"))
     return tap.read_tap(lake)
 
 
 def stream_dedup_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep live silver clicks from the click log stream; return them."""
     lake = _stream_lake(spark, "stream_dedup_clicks")
     state.dedup_clicks(lake, source_topic(source_dir, CLICK_LOG), lake.scratch("dedup-clicks"))
     return state.read_live_clicks(lake)
 
 
 def stream_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep silver orders current from the order log stream; return them."""
     lake = _stream_lake(spark, "stream_order_state")
     state.order_state(lake, source_topic(source_dir, ORDER_LOG), lake.scratch("order-state"))
     return layers.read_silver_orders(lake)
 
 
 def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the user summary from both log streams; return gold."""
     lake = _stream_lake(spark, "stream_user_summary")
     state.user_summary(
         lake,
@@ -367,6 +405,7 @@ def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running click counts per event type from the click log stream."""
     lake = _stream_lake(spark, "stream_event_type_counts")
     state.running_counts(lake, source_topic(source_dir, CLICK_LOG), "clicks", "event_type", "event_count",
                          "gold.event_type_counts", lake.scratch("event-type-counts"))
@@ -374,6 +413,7 @@ def stream_event_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running order-event counts per status from the order log stream."""
     lake = _stream_lake(spark, "stream_status_counts")
     state.running_counts(lake, source_topic(source_dir, ORDER_LOG), "orders", "status", "status_count",
                          "gold.status_counts", lake.scratch("status-counts"))

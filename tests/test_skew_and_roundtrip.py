@@ -74,3 +74,13 @@ def test_malformed_and_replay_partition_every_message(spark):
                                    ("orders", queries.replay_orders, queries.malformed_order_messages, "order_messages")]:
         total = spark.read.parquet(f"{src}/{log}.parquet").count()
         assert replay(spark, src).count() + bad(spark, src).count() == total, kind
+
+
+def test_preview_rows_come_from_bronze(spark):
+    from collections import Counter
+
+    src = table_dir("odd")
+    shown = Counter(map(tuple, queries.bronze_preview(spark, src).collect()))
+    stored = Counter(map(tuple, queries._bronze_orders(spark, src).collect()))
+    assert sum(shown.values()) == 20
+    assert all(stored[row] >= n for row, n in shown.items())
