@@ -60,10 +60,26 @@ def order_bucket(buckets: int, order_id: str = "order_id"):
     return F.pmod(F.hash(F.col(order_id)), F.lit(buckets)).cast("int")
 
 
-def default_buckets(spark) -> int:
-    """One bucket per shuffle partition of the session."""
+# Bronze bytes per silver order bucket when the input is small.
+BUCKET_INPUT_BYTES = 256 << 20
+
+
+def default_buckets(spark, bronze: DataFrame | None = None) -> int:
+    """One bucket per shuffle partition, fewer when the input is small.
+
+    The input size is the optimizer's estimate (file sizes, no job). When it
+    asks for at least one bucket per shuffle partition, the bucket equals the
+    hash-exchange partition and every bucket is written by a single task.
+    """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if bronze is None:
+        return partitions
+    try:
+        size = int(str(bronze._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return partitions
+    return max(1, min(partitions, -(-size // BUCKET_INPUT_BYTES)))
 
 
 def table_buckets(lake: Lakehouse, buckets: int | None = None) -> int:
@@ -144,7 +160,7 @@ def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int | None = None
     The table keeps the fold state (``_fold``) and is partitioned by a hash
     bucket of the order id, so later upserts rewrite only touched buckets.
     """
-    buckets = buckets or default_buckets(lake.spark)
+    buckets = buckets or default_buckets(lake.spark, bronze)
     observed, obs = _count_observed(bronze)
     frame = silver_orders_frame(observed, buckets)
     n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))

@@ -83,8 +83,12 @@ def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
                 on_batch=None) -> StreamingQuery:
     """Keep the silver order table current from the order topic."""
 
+    # The table outlives its first micro-batch, so its buckets follow the
+    # session's shuffle partitions rather than the first batch's size.
+    buckets = layers.default_buckets(lake.spark)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        layers.upsert_orders(lake, parse_orders(batch))
+        layers.upsert_orders(lake, parse_orders(batch), buckets=buckets)
         if on_batch:
             on_batch()
 
