@@ -9,6 +9,7 @@ refresh; the upserts fold new data into existing silver tables instead.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -36,9 +37,9 @@ STG_CLICKS = "staging.stg_clickstream"
 STG_ORDERS = "staging.stg_orders"
 
 # The silver order table is partitioned by a hash bucket of the order id;
-# an upsert rewrites only the buckets its events touch. The bucket is the
-# partition Spark's hash exchange on order_id assigns when it has as many
-# partitions as there are buckets, so each bucket is written by one task.
+# an upsert rewrites only the buckets its events touch. The bucket follows
+# the partition Spark's hash exchange on order_id assigns (see
+# ``default_buckets``), so each task writes a single bucket.
 BUCKET = "_bucket"
 BUCKET_COUNT_FILE = "_bucket_count"
 
@@ -60,26 +61,34 @@ def order_bucket(buckets: int, order_id: str = "order_id"):
     return F.pmod(F.hash(F.col(order_id)), F.lit(buckets)).cast("int")
 
 
-# Bronze bytes per silver order bucket when the input is small.
+# Bronze bytes per silver order bucket when the input is small, and the
+# most buckets (partition directories) a silver order table gets.
 BUCKET_INPUT_BYTES = 256 << 20
+MAX_BUCKETS = 4096
 
 
 def default_buckets(spark, bronze: DataFrame | None = None) -> int:
-    """One bucket per shuffle partition, fewer when the input is small.
+    """A bucket count that divides the shuffle partition count.
 
-    The input size is the optimizer's estimate (file sizes, no job). When it
-    asks for at least one bucket per shuffle partition, the bucket equals the
-    hash-exchange partition and every bucket is written by a single task.
+    With B dividing the exchange's P partitions, partition p holds only
+    orders of bucket p mod B, so every task writes one file. B is the
+    largest power of two dividing P, at most ``MAX_BUCKETS`` (P itself when
+    that leaves fewer than 8), and no larger than the input needs (the
+    optimizer's size estimate; no job runs).
     """
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = math.gcd(partitions, MAX_BUCKETS)
+    if buckets < min(8, partitions):
+        buckets = min(partitions, MAX_BUCKETS)
     if bronze is None:
-        return partitions
+        return buckets
     try:
         size = int(str(bronze._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        return partitions
-    return max(1, min(partitions, -(-size // BUCKET_INPUT_BYTES)))
+        return buckets
+    needed = max(1, -(-size // BUCKET_INPUT_BYTES))
+    return min(buckets, 1 << (needed.bit_length() - 1))
 
 
 def table_buckets(lake: Lakehouse, buckets: int | None = None) -> int:

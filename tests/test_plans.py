@@ -31,3 +31,13 @@ def test_order_fold_has_one_shuffle(spark):
 def test_parse_pushes_no_python(spark):
     text = plan_text(queries.parse_order_messages(spark, table_dir("sf0.001")))
     assert "Python" not in text
+
+
+def test_scale_settings_grow_with_input():
+    from emporia.session import scale_settings
+
+    small = scale_settings(1 << 30, total_cores=8)
+    large = scale_settings(100 << 40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600 and 409600 % 4096 == 0
+    assert "RocksDB" in large["spark.sql.streaming.stateStore.providerClass"]
