@@ -102,3 +102,26 @@ def test_raw_tap_decodes_every_message(spark, lake, scratch_dir):
     values = sorted((r.value for r in tap.read_tap(lake).collect()), key=str)
     expected = sorted((x.decode("utf-8", "replace") if isinstance(x, bytes) else x for x in lines), key=str)
     assert values == expected
+
+
+def test_dirty_log_split_and_restarted_equals_batch(spark, lake, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import table_dir
+
+    log = spark.read.parquet(os.path.join(table_dir("odd"), "click_messages.parquet"))
+    offsets = sorted(r.msg_offset for r in log.select("msg_offset").collect())
+    cuts = [offsets[0], offsets[len(offsets) // 10], offsets[len(offsets) // 2], offsets[-1] + 1]
+    folder = os.path.join(scratch_dir, "log")
+    parts = [log.filter((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi)) for lo, hi in zip(cuts, cuts[1:])]
+    # First start sees two uneven files, the restart a third one.
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(folder)
+    topic = Topic(path=folder, max_files_per_trigger=1)
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    ingest.ingest(lake, topic, "clicks", ckpt)
+    parts[2].repartition(3).write.mode("append").parquet(folder)
+    ingest.ingest(lake, topic, "clicks", ckpt)
+    assert rows(ingest.read_bronze(lake, "clicks")) == rows(parse_clicks(log))
+    history = ingest.load_history(lake, "clicks").collect()
+    assert len({r.load_id for r in history}) == 1 and sum(r.n_rows for r in history) == log.count()
