@@ -16,6 +16,9 @@ from emporia import schemas
 # fractional seconds, e.g. 2026-04-30T02:20:22.864574+02:00.
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
+# Characters JSON allows around a value: space, tab, line feed, return.
+JSON_WHITESPACE = " \t\n\r"
+
 
 def utf8_text(col: Column | str) -> Column:
     """Binary message bytes as text; NULL when they are not valid UTF-8."""
@@ -46,7 +49,11 @@ def parse_payload(text: Column, payload: T.StructType) -> Column:
     object can yield that too ({}), so objecthood is tested separately.
     """
     parsed = F.from_json(text, payload, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    return F.when(F.json_object_keys(text).isNotNull(), parsed)
+    # The JSON parser stops after the first value, so text after the object
+    # ({"a":1} junk) is rejected by looking at the trimmed ends.
+    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
+    whole = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.when(F.json_object_keys(text).isNotNull() & whole, parsed)
 
 
 def parse_clicks(messages: DataFrame, value_col: str = "value") -> DataFrame:

@@ -131,3 +131,10 @@ def test_order_amount_types(spark):
     assert rows["a"].amount == 12.0
     assert rows["b"].amount is None and rows["c"].amount is None
     assert rows["d"].items == []
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up payloads with junk around a valid object.
+    lines = ['{"user_id":"a"} junk', ' \n{"user_id":"b"}\t ', '{"user_id":"c"}{"user_id":"d"}']
+    got = [r.user_id for r in parse_clicks(messages(spark, lines)).collect()]
+    assert got[0] is None and got[1] == "b"
