@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia import schemas
+from emporia.sources.tables import spread_over_cores
+
+
+# Columns whose hash spreads a coarse log over the cores before parsing.
+_SPREAD_BY = ("partition_id", "msg_offset", "value")
 
 
 @dataclass(frozen=True)
@@ -54,12 +59,13 @@ class Topic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages as one bounded batch.
 
-        Opening a missing log fails here, before any table is touched.
+        Opening a missing log fails here, before any table is touched. A log
+        of few row groups is spread over the cores for parsing.
         """
         if self.kafka_servers:
             reader = self._kafka(spark.read).option("endingOffsets", "latest")
-            return self._from_kafka(reader.load())
-        return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path)
+            return spread_over_cores(self._from_kafka(reader.load()), *_SPREAD_BY)
+        return spread_over_cores(spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path), *_SPREAD_BY)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Messages as an unbounded stream; new log files are new messages."""
