@@ -43,3 +43,22 @@ def tap(lake: Lakehouse, topic: Topic, checkpoint: str, print_rows: int = 20,
 
 def read_tap(lake: Lakehouse) -> DataFrame:
     return lake.read(TAP_TABLE).select("key", "value")
+
+
+def console_tap(lake: Lakehouse, topic: Topic, checkpoint: str, print_rows: int = 20,
+                processing_time: str | None = None) -> StreamingQuery:
+    """The same tap on Spark's console sink alone, for an interactive look.
+
+    Nothing is kept; each micro-batch is printed untruncated.
+    """
+    writer = (
+        decoded(topic.read_stream(lake.spark)).writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(print_rows))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    query = writer.start()
+    if processing_time is None:
+        query.awaitTermination()
+    return query

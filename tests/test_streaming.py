@@ -125,3 +125,20 @@ def test_dirty_log_split_and_restarted_equals_batch(spark, lake, scratch_dir):
     assert rows(ingest.read_bronze(lake, "clicks")) == rows(parse_clicks(log))
     history = ingest.load_history(lake, "clicks").collect()
     assert len({r.load_id for r in history}) == 1 and sum(r.n_rows for r in history) == log.count()
+
+
+def test_console_tap_runs_and_prints(spark, lake, scratch_dir):
+    topic = Topic(path=write_log(messages(spark, CLICK_LINES), os.path.join(scratch_dir, "c"), 2),
+                  max_files_per_trigger=1)
+    query = tap.console_tap(lake, topic, os.path.join(scratch_dir, "k"), print_rows=3)
+    assert query.lastProgress is not None
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(CLICK_LINES)
+
+
+def test_spread_keeps_every_message(spark):
+    from emporia.sources.tables import spread_over_cores
+
+    log = messages(spark, CLICK_LINES * 5).coalesce(1)
+    spread = spread_over_cores(log, "msg_offset", "value")
+    assert spread.rdd.getNumPartitions() >= 1
+    assert rows(spread) == rows(log)
