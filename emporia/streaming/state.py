@@ -13,8 +13,9 @@
 * ``user_summary``: clicks per user are kept by a streaming dedup followed
   by a streaming count per user (both in the state store, update mode), so
   each trigger rewrites only the small per-user table; orders are folded
-  into the silver order table as above; gold joins the per-user clicks
-  with the orders per user of silver after each micro-batch.
+  into the silver order table as above, and per-user order totals are
+  rebuilt only for the buckets a micro-batch touched; gold joins the two
+  narrow per-user tables after each micro-batch.
 """
 
 from __future__ import annotations
@@ -29,17 +30,26 @@ from pyspark.sql.streaming import StreamingQuery
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders
 from emporia.plans import layers
-from emporia.operators.summary import conversion_rate, orders_per_user
+from emporia.operators.summary import MONEY_ACCUMULATOR, conversion_rate
 from emporia.sources.tables import Lakehouse, checkpoint_root, with_bookkeeping
 from emporia.sources.topics import Topic
 from emporia.streaming.ingest import BOOKKEEPING, BatchWriter, load_id_for, start
 
 STREAM_CLICKS = "silver.clickstream_events_live"
 USER_CLICKS = "gold.user_clicks"
+USER_ORDER_PARTS = "gold.user_orders_by_bucket"
 
 USER_CLICKS_SCHEMA = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("total_clicks", T.LongType())]
 )
+USER_ORDER_PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 10)),
+        T.StructField(layers.BUCKET, T.IntegerType()),
+    ]
+)
 
 _gold_lock = threading.Lock()
 
@@ -79,16 +89,35 @@ def read_live_clicks(lake: Lakehouse) -> DataFrame:
     return lake.read(STREAM_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
 
 
+def order_parts(silver_orders: DataFrame) -> DataFrame:
+    """Orders and exact revenue per silver order bucket and user."""
+    return silver_orders.groupBy(layers.BUCKET, "user_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum(F.col("amount").try_cast(MONEY_ACCUMULATOR)).alias("revenue"),
+    )
+
+
 def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
-                on_batch=None) -> StreamingQuery:
-    """Keep the silver order table current from the order topic."""
+                on_batch=None, per_user_parts: bool = False) -> StreamingQuery:
+    """Keep the silver order table current from the order topic.
 
+    With ``per_user_parts`` the per-bucket order totals per user are also
+    rebuilt for the buckets each micro-batch touched; they are a function of
+    those buckets of silver, so a retried batch rebuilds the same rows.
+    """
     # The table outlives its first micro-batch, so its buckets follow the
     # session's shuffle partitions rather than the first batch's size.
     buckets = layers.default_buckets(lake.spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        layers.upsert_orders(lake, parse_orders(batch), buckets=buckets)
+        events = parse_orders(batch)
+        layers.upsert_orders(lake, events, buckets=buckets)
+        if per_user_parts:
+            stored = layers.table_buckets(lake, buckets)
+            touched = events.select(layers.order_bucket(stored).alias(layers.BUCKET)).distinct()
+            silver = lake.spark.read.parquet(lake.path(layers.SILVER_ORDERS)).join(
+                F.broadcast(touched), layers.BUCKET, "left_semi")
+            lake.overwrite_partitions(USER_ORDER_PARTS, order_parts(silver), (layers.BUCKET,))
         if on_batch:
             on_batch()
 
@@ -145,9 +174,12 @@ def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
     return _drain(writer.start(), processing_time)
 
 
-def summary_from_parts(user_clicks_df: DataFrame, silver_orders: DataFrame) -> DataFrame:
-    """Gold rows from per-user click totals and the silver order table."""
-    orders = orders_per_user(silver_orders)
+def summary_from_parts(user_clicks_df: DataFrame, parts: DataFrame) -> DataFrame:
+    """Gold rows from per-user click totals and per-bucket order totals."""
+    orders = parts.groupBy("user_id").agg(
+        F.sum("total_orders").cast("bigint").alias("total_orders"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+    )
     joined = user_clicks_df.join(orders, on="user_id", how="full_outer")
     clicks_n = F.coalesce(F.col("total_clicks"), F.lit(0).cast("bigint"))
     orders_n = F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint"))
@@ -161,11 +193,15 @@ def summary_from_parts(user_clicks_df: DataFrame, silver_orders: DataFrame) -> D
 
 
 def refresh_gold(lake: Lakehouse) -> None:
-    """Recompute gold from the live per-user clicks and silver orders."""
+    """Recompute gold from the live per-user click and order totals."""
     with _gold_lock:
-        if not (lake.exists(USER_CLICKS) and lake.exists(layers.SILVER_ORDERS)):
+        if not lake.exists(USER_CLICKS):
             return
-        lake.replace(layers.GOLD_SUMMARY, summary_from_parts(lake.read(USER_CLICKS), layers.read_silver_orders(lake)))
+        if lake.exists(USER_ORDER_PARTS):
+            parts = lake.spark.read.schema(USER_ORDER_PARTS_SCHEMA).parquet(lake.path(USER_ORDER_PARTS))
+        else:
+            parts = lake.spark.createDataFrame([], USER_ORDER_PARTS_SCHEMA)
+        lake.replace(layers.GOLD_SUMMARY, summary_from_parts(lake.read(USER_CLICKS), parts))
 
 
 def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_checkpoint: str,
@@ -179,9 +215,8 @@ def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_
     hook = (lambda: refresh_gold(lake)) if processing_time else None
     queries = [
         user_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook),
-        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook),
+        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook, per_user_parts=True),
     ]
     if processing_time is None:
-        lake.create_if_absent(layers.SILVER_ORDERS)
         refresh_gold(lake)
     return queries
