@@ -2,8 +2,9 @@
 
 The tests run these statements with DuckDB over the same Parquet tables,
 registered as views under their table names, and compare the rows with the
-Spark jobs. Shared building blocks live in ``duckdb/*.sql``; the constants
-below combine them.
+Spark jobs. Shared building blocks live in ``duckdb/*.sql``; private helpers
+compose them into the top-level constants at the end of this module, each
+named for what it computes.
 """
 
 from __future__ import annotations
@@ -23,35 +24,35 @@ STATUS_RANK = """CASE status WHEN 'placed' THEN 0 WHEN 'paid' THEN 1 WHEN 'shipp
     WHEN 'delivered' THEN 3 WHEN 'cancelled' THEN 4 ELSE -1 END"""
 
 
-def distinct_clicks() -> str:
+def _distinct_clicks() -> str:
     return _part("distinct_clicks")
 
 
-def order_state() -> str:
+def _order_state() -> str:
     return _part("order_state")
 
 
-def user_summary() -> str:
+def _user_summary() -> str:
     return _part("user_summary")
 
 
-def clicks_per_user() -> str:
+def _clicks_per_user() -> str:
     return f"""
-WITH s AS ({distinct_clicks()})
+WITH s AS ({_distinct_clicks()})
 SELECT user_id, CAST(count(*) AS BIGINT) AS total_clicks FROM s GROUP BY user_id"""
 
 
-def orders_per_user() -> str:
+def _orders_per_user() -> str:
     return f"""
-WITH s AS ({order_state()})
+WITH s AS ({_order_state()})
 SELECT user_id, CAST(count(*) AS BIGINT) AS total_orders,
     CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
 FROM s GROUP BY user_id"""
 
 
-def top_revenue_users() -> str:
+def _top_revenue_users() -> str:
     return f"""
-WITH g AS ({user_summary()})
+WITH g AS ({_user_summary()})
 SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, user_id ASC NULLS FIRST,
                                total_clicks, total_orders) AS INTEGER) AS rank, *
 FROM g
@@ -59,9 +60,9 @@ ORDER BY total_revenue DESC, user_id ASC NULLS FIRST, total_clicks, total_orders
 LIMIT 20"""
 
 
-def quality_report() -> str:
+def _quality_report() -> str:
     return f"""
-WITH sc AS ({distinct_clicks()}), so AS ({order_state()}), g AS ({user_summary()})
+WITH sc AS ({_distinct_clicks()}), so AS ({_order_state()}), g AS ({_user_summary()})
 SELECT 'silver.clickstream_events' AS table_name, 'user_id' AS column_name, 'not_null' AS check_name,
        CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS failures FROM sc
 UNION ALL SELECT 'silver.clickstream_events', 'session_id', 'not_null',
@@ -89,39 +90,39 @@ def _null_profile(table: str, cols: list[str]) -> str:
     return "\nUNION ALL ".join(parts)
 
 
-def column_null_profile() -> str:
+def _column_null_profile() -> str:
     clicks = ["user_id", "session_id", "event_type", "page", "timestamp", "event_time"]
     orders = ["order_id", "user_id", "status", "amount", "items", "timestamp", "event_time"]
     return _null_profile("bronze_clickstream", clicks) + "\nUNION ALL " + _null_profile("bronze_order_events", orders)
 
 
-def bronze_order_id_duplicates() -> str:
+def _bronze_order_id_duplicates() -> str:
     return """
 SELECT order_id, CAST(count(*) AS BIGINT) AS n_rows FROM bronze_order_events
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
 
 
-def unknown_status_values() -> str:
+def _unknown_status_values() -> str:
     return f"""
-WITH s AS ({order_state()})
+WITH s AS ({_order_state()})
 SELECT current_status, CAST(count(*) AS BIGINT) AS n_orders FROM s
 WHERE current_status NOT IN ('placed', 'paid', 'shipped', 'delivered', 'cancelled')
 GROUP BY current_status"""
 
 
-def bronze_event_type_counts() -> str:
+def _bronze_event_type_counts() -> str:
     return """
 SELECT event_type, CAST(count(*) AS BIGINT) AS event_count FROM bronze_clickstream
 GROUP BY event_type ORDER BY event_count DESC, event_type ASC NULLS FIRST"""
 
 
-def bronze_status_counts() -> str:
+def _bronze_status_counts() -> str:
     return """
 SELECT status, CAST(count(*) AS BIGINT) AS status_count FROM bronze_order_events
 GROUP BY status ORDER BY status_count DESC, status ASC NULLS FIRST"""
 
 
-def reconcile_profile_counts() -> str:
+def _reconcile_profile_counts() -> str:
     return """
 SELECT 'bronze_clickstream' AS table_name, CAST(count(*) AS BIGINT) AS table_rows,
        CAST(count(*) AS BIGINT) AS breakdown_rows, true AS matches FROM bronze_clickstream
@@ -129,18 +130,18 @@ UNION ALL
 SELECT 'bronze_order_events', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT), true FROM bronze_order_events"""
 
 
-def layer_row_counts() -> str:
+def _layer_row_counts() -> str:
     return f"""
 SELECT 'bronze.clickstream_events' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM bronze_clickstream
 UNION ALL SELECT 'bronze.order_events', CAST(count(*) AS BIGINT) FROM bronze_order_events
-UNION ALL SELECT 'silver.clickstream_events', CAST(count(*) AS BIGINT) FROM ({distinct_clicks()})
-UNION ALL SELECT 'silver.order_events', CAST(count(*) AS BIGINT) FROM ({order_state()})
-UNION ALL SELECT 'gold.user_summary', CAST(count(*) AS BIGINT) FROM ({user_summary()})"""
+UNION ALL SELECT 'silver.clickstream_events', CAST(count(*) AS BIGINT) FROM ({_distinct_clicks()})
+UNION ALL SELECT 'silver.order_events', CAST(count(*) AS BIGINT) FROM ({_order_state()})
+UNION ALL SELECT 'gold.user_summary', CAST(count(*) AS BIGINT) FROM ({_user_summary()})"""
 
 
-def gold_totals_reconcile() -> str:
+def _gold_totals_reconcile() -> str:
     return f"""
-WITH sc AS ({distinct_clicks()}), so AS ({order_state()}),
+WITH sc AS ({_distinct_clicks()}), so AS ({_order_state()}),
 t AS (
     SELECT (SELECT CAST(count(*) AS DOUBLE) FROM sc) AS clicks,
            (SELECT CAST(count(*) AS DOUBLE) FROM so) AS orders,
@@ -151,20 +152,20 @@ UNION ALL SELECT 'orders', orders, orders, true FROM t
 UNION ALL SELECT 'revenue', revenue, revenue, true FROM t"""
 
 
-def click_duplicate_groups() -> str:
+def _click_duplicate_groups() -> str:
     return """
 SELECT user_id, session_id, event_type, page, "timestamp", CAST(count(*) AS BIGINT) AS copies
 FROM bronze_clickstream GROUP BY user_id, session_id, event_type, page, "timestamp" HAVING count(*) > 1"""
 
 
-def click_copy_rank() -> str:
+def _click_copy_rank() -> str:
     return """
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id, session_id, event_type, page, "timestamp"
                                   ORDER BY event_time) AS INTEGER) AS copy_rank
 FROM bronze_clickstream"""
 
 
-def order_event_sequence() -> str:
+def _order_event_sequence() -> str:
     return f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY event_time ASC NULLS FIRST, {STATUS_RANK},
         user_id ASC NULLS FIRST, status ASC NULLS FIRST, amount ASC NULLS FIRST, items ASC NULLS FIRST,
@@ -172,7 +173,7 @@ SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY event_time ASC
 FROM bronze_order_events"""
 
 
-def order_timespan() -> str:
+def _order_timespan() -> str:
     return """
 SELECT order_id, CAST(count(*) AS BIGINT) AS n_events,
     CASE WHEN bool_or(event_time IS NULL) THEN NULL ELSE min(event_time) END AS first_event_time,
@@ -180,17 +181,17 @@ SELECT order_id, CAST(count(*) AS BIGINT) AS n_events,
 FROM bronze_order_events GROUP BY order_id"""
 
 
-def order_current_status() -> str:
-    return f"WITH s AS ({order_state()}) SELECT order_id, current_status FROM s"
+def _order_current_status() -> str:
+    return f"WITH s AS ({_order_state()}) SELECT order_id, current_status FROM s"
 
 
-def order_placed_attributes() -> str:
-    return f"WITH s AS ({order_state()}) SELECT order_id, user_id, amount, items FROM s"
+def _order_placed_attributes() -> str:
+    return f"WITH s AS ({_order_state()}) SELECT order_id, user_id, amount, items FROM s"
 
 
-def orphan_orders() -> str:
+def _orphan_orders() -> str:
     return f"""
-WITH s AS ({order_state()}),
+WITH s AS ({_order_state()}),
 n AS (SELECT order_id, CAST(count(*) AS BIGINT) AS n_events, bool_or(coalesce(status = 'placed', false)) AS has_placed
       FROM bronze_order_events WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT s.order_id, s.current_status, n.n_events, n.has_placed
@@ -198,35 +199,6 @@ FROM s JOIN n ON s.order_id = n.order_id
 WHERE s.user_id IS NULL"""
 
 
-# Jobs whose result each statement states, by job name.
-STATEMENTS = {
-    "silver_clickstream": distinct_clicks,
-    "stg_clickstream_model": distinct_clicks,
-    "silver_order_state": order_state,
-    "stg_orders_model": order_state,
-    "gold_user_summary": user_summary,
-    "user_summary_model": user_summary,
-    "clicks_per_user": clicks_per_user,
-    "orders_per_user": orders_per_user,
-    "top_revenue_users": top_revenue_users,
-    "quality_report": quality_report,
-    "refresh_lakehouse": quality_report,
-    "column_null_profile": column_null_profile,
-    "bronze_order_id_duplicates": bronze_order_id_duplicates,
-    "unknown_status_values": unknown_status_values,
-    "bronze_event_type_counts": bronze_event_type_counts,
-    "bronze_status_counts": bronze_status_counts,
-    "reconcile_profile_counts": reconcile_profile_counts,
-    "layer_row_counts": layer_row_counts,
-    "gold_totals_reconcile": gold_totals_reconcile,
-    "click_duplicate_groups": click_duplicate_groups,
-    "click_copy_rank": click_copy_rank,
-    "order_event_sequence": order_event_sequence,
-    "order_timespan": order_timespan,
-    "order_current_status": order_current_status,
-    "order_placed_attributes": order_placed_attributes,
-    "orphan_orders": orphan_orders,
-}
 
 
 # --- topic messages ----------------------------------------------------------
@@ -247,7 +219,7 @@ def _decoded(log: str) -> str:
             f"CASE WHEN json_type(j) = 'OBJECT' THEN j ELSE '{{}}' END AS s FROM ({valid})")
 
 
-def parse_clicks(log: str = "click_messages") -> str:
+def _parse_clicks(log: str = "click_messages") -> str:
     fields = ["user_id", "session_id", "event_type", "page", "timestamp"]
     cols = ",\n    ".join(f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.{f}') END AS \"{f}\"" for f in fields)
     ts = f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.timestamp') END"
@@ -258,7 +230,7 @@ SELECT
 FROM ({_decoded(log)})"""
 
 
-def parse_orders(log: str = "order_messages") -> str:
+def _parse_orders(log: str = "order_messages") -> str:
     def text(f):
         return f"CASE WHEN {_OBJECT} THEN json_extract_string(s, '$.{f}') END"
 
@@ -273,12 +245,12 @@ SELECT {text('order_id')} AS order_id, {text('user_id')} AS user_id, {text('stat
 FROM ({_decoded(log)})"""
 
 
-def replay_clicks() -> str:
-    return f"SELECT * FROM ({parse_clicks()}) WHERE user_id IS NOT NULL"
+def _replay_clicks() -> str:
+    return f"SELECT * FROM ({_parse_clicks()}) WHERE user_id IS NOT NULL"
 
 
-def replay_orders() -> str:
-    return f"SELECT * FROM ({parse_orders()}) WHERE order_id IS NOT NULL"
+def _replay_orders() -> str:
+    return f"SELECT * FROM ({_parse_orders()}) WHERE order_id IS NOT NULL"
 
 
 def _malformed(log: str, required: str) -> str:
@@ -287,20 +259,14 @@ SELECT msg_offset, partition_id, publish_time, "key", "value" FROM ({_decoded(lo
 WHERE NOT is_object OR json_extract_string(s, '$.{required}') IS NULL"""
 
 
-def malformed_click_messages() -> str:
+def _malformed_click_messages() -> str:
     return _malformed("click_messages", "user_id")
 
 
-def malformed_order_messages() -> str:
+def _malformed_order_messages() -> str:
     return _malformed("order_messages", "order_id")
 
 
-def raw_stream_tap() -> str:
-    # DuckDB has no lenient decoder; valid UTF-8 is decoded, the rest is
-    # compared through Python's replacement decoding in the tests.
-    return "SELECT TRY(decode(\"key\")) AS \"key\", TRY(decode(\"value\")) AS \"value\" FROM click_messages"
-
-
 def _fold(events: str) -> str:
     return f"""
 WITH e AS (SELECT *, {STATUS_RANK} AS r FROM ({events})),
@@ -347,33 +313,33 @@ SELECT order_id, user_id, status, amount, from_json(items, '["VARCHAR"]') AS ite
 FROM bronze_order_events"""
 
 
-def stream_dedup_clicks() -> str:
-    return _distinct(parse_clicks())
+def _stream_dedup_clicks() -> str:
+    return _distinct(_parse_clicks())
 
 
-def stream_order_state() -> str:
-    return _fold(parse_orders())
+def _stream_order_state() -> str:
+    return _fold(_parse_orders())
 
 
-def user_summary_from_messages() -> str:
-    return _summary(_distinct(parse_clicks()), _fold(parse_orders()))
+def _user_summary_from_messages() -> str:
+    return _summary(_distinct(_parse_clicks()), _fold(_parse_orders()))
 
 
-def full_history_user_summary() -> str:
-    clicks = f"SELECT * FROM bronze_clickstream UNION ALL {parse_clicks()}"
-    orders = f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {parse_orders()}"
+def _full_history_user_summary() -> str:
+    clicks = f"SELECT * FROM bronze_clickstream UNION ALL {_parse_clicks()}"
+    orders = f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {_parse_orders()}"
     return _summary(_distinct(clicks), _fold(orders))
 
 
-def upsert_order_state() -> str:
-    return _fold(f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {parse_orders()}")
+def _upsert_order_state() -> str:
+    return _fold(f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {_parse_orders()}")
 
 
-def upsert_silver_clicks() -> str:
+def _upsert_silver_clicks() -> str:
     """Silver of bronze plus the log's clicks it lacks; an existing click
     keeps its row (equal to silver over both when copies agree on time)."""
     old = _distinct("SELECT * FROM bronze_clickstream")
-    new = _distinct(parse_clicks())
+    new = _distinct(_parse_clicks())
     keys = ["user_id", "session_id", "event_type", "page", "timestamp"]
     on = " AND ".join(f'n."{k}" IS NOT DISTINCT FROM o."{k}"' for k in keys)
     return f"""
@@ -383,15 +349,15 @@ UNION ALL
 SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {on})"""
 
 
-def stream_event_type_counts() -> str:
-    return f"SELECT event_type, CAST(count(*) AS BIGINT) AS event_count FROM ({parse_clicks()}) GROUP BY event_type"
+def _stream_event_type_counts() -> str:
+    return f"SELECT event_type, CAST(count(*) AS BIGINT) AS event_count FROM ({_parse_clicks()}) GROUP BY event_type"
 
 
-def stream_status_counts() -> str:
-    return f"SELECT status, CAST(count(*) AS BIGINT) AS status_count FROM ({parse_orders()}) GROUP BY status"
+def _stream_status_counts() -> str:
+    return f"SELECT status, CAST(count(*) AS BIGINT) AS status_count FROM ({_parse_orders()}) GROUP BY status"
 
 
-def order_transition_anomalies() -> str:
+def _order_transition_anomalies() -> str:
     allowed = " OR ".join(f"(from_status = '{a}' AND to_status = '{b}')" for a, b in [
         ("placed", "paid"), ("paid", "shipped"), ("shipped", "delivered"),
         ("placed", "cancelled"), ("paid", "cancelled"), ("shipped", "cancelled")])
@@ -415,31 +381,101 @@ FROM p
 WHERE seq > 1 AND from_status <> to_status AND NOT ({allowed})"""
 
 
-STATEMENTS["order_transition_anomalies"] = order_transition_anomalies
-
+# --- statements ------------------------------------------------------------
+
+DISTINCT_CLICKS = _distinct_clicks()
+ORDER_STATE = _order_state()
+USER_SUMMARY = _user_summary()
+CLICKS_PER_USER = _clicks_per_user()
+ORDERS_PER_USER = _orders_per_user()
+TOP_REVENUE_USERS = _top_revenue_users()
+QUALITY_REPORT = _quality_report()
+COLUMN_NULL_PROFILE = _column_null_profile()
+BRONZE_ORDER_ID_DUPLICATES = _bronze_order_id_duplicates()
+UNKNOWN_STATUS_VALUES = _unknown_status_values()
+BRONZE_EVENT_TYPE_COUNTS = _bronze_event_type_counts()
+BRONZE_STATUS_COUNTS = _bronze_status_counts()
+RECONCILE_PROFILE_COUNTS = _reconcile_profile_counts()
+LAYER_ROW_COUNTS = _layer_row_counts()
+GOLD_TOTALS_RECONCILE = _gold_totals_reconcile()
+CLICK_DUPLICATE_GROUPS = _click_duplicate_groups()
+CLICK_COPY_RANK = _click_copy_rank()
+ORDER_EVENT_SEQUENCE = _order_event_sequence()
+ORDER_TIMESPAN = _order_timespan()
+ORDER_CURRENT_STATUS = _order_current_status()
+ORDER_PLACED_ATTRIBUTES = _order_placed_attributes()
+ORPHAN_ORDERS = _orphan_orders()
+ORDER_TRANSITION_ANOMALIES = _order_transition_anomalies()
+PARSED_CLICKS = _parse_clicks()
+PARSED_ORDERS = _parse_orders()
+REPLAYED_CLICKS = _replay_clicks()
+REPLAYED_ORDERS = _replay_orders()
+MALFORMED_CLICK_MESSAGES = _malformed_click_messages()
+MALFORMED_ORDER_MESSAGES = _malformed_order_messages()
+DISTINCT_PARSED_CLICKS = _stream_dedup_clicks()
+PARSED_ORDER_STATE = _stream_order_state()
+SUMMARY_FROM_MESSAGES = _user_summary_from_messages()
+FULL_HISTORY_SUMMARY = _full_history_user_summary()
+UPSERTED_ORDER_STATE = _upsert_order_state()
+UPSERTED_SILVER_CLICKS = _upsert_silver_clicks()
+PARSED_EVENT_TYPE_COUNTS = _stream_event_type_counts()
+PARSED_STATUS_COUNTS = _stream_status_counts()
+
+
+# Jobs over the bronze tables, by job name.
+STATEMENTS = {
+    "silver_clickstream": DISTINCT_CLICKS,
+    "stg_clickstream_model": DISTINCT_CLICKS,
+    "silver_order_state": ORDER_STATE,
+    "stg_orders_model": ORDER_STATE,
+    "gold_user_summary": USER_SUMMARY,
+    "user_summary_model": USER_SUMMARY,
+    "clicks_per_user": CLICKS_PER_USER,
+    "orders_per_user": ORDERS_PER_USER,
+    "top_revenue_users": TOP_REVENUE_USERS,
+    "quality_report": QUALITY_REPORT,
+    "refresh_lakehouse": QUALITY_REPORT,
+    "column_null_profile": COLUMN_NULL_PROFILE,
+    "bronze_order_id_duplicates": BRONZE_ORDER_ID_DUPLICATES,
+    "unknown_status_values": UNKNOWN_STATUS_VALUES,
+    "bronze_event_type_counts": BRONZE_EVENT_TYPE_COUNTS,
+    "bronze_status_counts": BRONZE_STATUS_COUNTS,
+    "reconcile_profile_counts": RECONCILE_PROFILE_COUNTS,
+    "layer_row_counts": LAYER_ROW_COUNTS,
+    "gold_totals_reconcile": GOLD_TOTALS_RECONCILE,
+    "click_duplicate_groups": CLICK_DUPLICATE_GROUPS,
+    "click_copy_rank": CLICK_COPY_RANK,
+    "order_event_sequence": ORDER_EVENT_SEQUENCE,
+    "order_timespan": ORDER_TIMESPAN,
+    "order_current_status": ORDER_CURRENT_STATUS,
+    "order_placed_attributes": ORDER_PLACED_ATTRIBUTES,
+    "orphan_orders": ORPHAN_ORDERS,
+    "order_transition_anomalies": ORDER_TRANSITION_ANOMALIES,
+}
 
+# Jobs over the topic logs (some with bronze), by job name.
 MESSAGE_STATEMENTS = {
-    "parse_click_messages": parse_clicks,
-    "parse_order_messages": parse_orders,
-    "stream_ingest_clicks": parse_clicks,
-    "stream_ingest_orders": parse_orders,
-    "retried_batch_ingest": parse_orders,
-    "replay_clicks": replay_clicks,
-    "replay_orders": replay_orders,
-    "malformed_click_messages": malformed_click_messages,
-    "malformed_order_messages": malformed_order_messages,
-    "stream_dedup_clicks": stream_dedup_clicks,
-    "stream_order_state": stream_order_state,
-    "user_summary_from_messages": user_summary_from_messages,
-    "stream_user_summary": user_summary_from_messages,
-    "full_history_user_summary": full_history_user_summary,
-    "upsert_order_state": upsert_order_state,
-    "upsert_silver_clicks": upsert_silver_clicks,
-    "stream_event_type_counts": stream_event_type_counts,
-    "stream_status_counts": stream_status_counts,
+    "parse_click_messages": PARSED_CLICKS,
+    "parse_order_messages": PARSED_ORDERS,
+    "stream_ingest_clicks": PARSED_CLICKS,
+    "stream_ingest_orders": PARSED_ORDERS,
+    "retried_batch_ingest": PARSED_ORDERS,
+    "replay_clicks": REPLAYED_CLICKS,
+    "replay_orders": REPLAYED_ORDERS,
+    "malformed_click_messages": MALFORMED_CLICK_MESSAGES,
+    "malformed_order_messages": MALFORMED_ORDER_MESSAGES,
+    "stream_dedup_clicks": DISTINCT_PARSED_CLICKS,
+    "stream_order_state": PARSED_ORDER_STATE,
+    "user_summary_from_messages": SUMMARY_FROM_MESSAGES,
+    "stream_user_summary": SUMMARY_FROM_MESSAGES,
+    "full_history_user_summary": FULL_HISTORY_SUMMARY,
+    "upsert_order_state": UPSERTED_ORDER_STATE,
+    "upsert_silver_clicks": UPSERTED_SILVER_CLICKS,
+    "stream_event_type_counts": PARSED_EVENT_TYPE_COUNTS,
+    "stream_status_counts": PARSED_STATUS_COUNTS,
 }
 STATEMENTS.update(MESSAGE_STATEMENTS)
 
 
 def statement(job: str) -> str:
-    return STATEMENTS[job]()
+    return STATEMENTS[job]
