@@ -98,8 +98,10 @@ def user_summary_from_messages(spark: SparkSession, source_dir: str) -> DataFram
 def full_history_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze tables plus the retained logs, overlapping, summarised together."""
     clicks = _bronze_clicks(spark, source_dir).unionByName(parse_clicks(_click_messages(spark, source_dir)))
-    orders = with_items_array(_bronze_orders(spark, source_dir)).unionByName(
-        parse_orders(_order_messages(spark, source_dir))
+    # Items stay JSON text through the fold (parsed once per order after it),
+    # so only the smaller log side is converted.
+    orders = _bronze_orders(spark, source_dir).unionByName(
+        with_items_text(parse_orders(_order_messages(spark, source_dir)))
     )
     return summary.user_summary(click_ops.distinct_clicks(clicks), order_ops.fold_orders(orders))
 
