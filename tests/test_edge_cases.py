@@ -96,7 +96,7 @@ def test_quality_report_live_and_replay(spark):
     assert [replay[k] for k in keys] == [0, 0, 0, 0, 0, 1, 1, 0]
 
 
-def test_recorded_incident_three_checks_fail(spark):
+def test_one_plain_text_click_fails_exactly_three_checks(spark):
     orders = [line for line in ORDER_LINES if '"o1"' in line or '"o2"' in line or '"o3"' in line]
     sc = click_ops.distinct_clicks(parse_clicks(messages(spark, CLICK_LINES)))
     so = order_ops.fold_orders(parse_orders(messages(spark, orders)))
