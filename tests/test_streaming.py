@@ -36,6 +36,8 @@ def test_ingest_two_files_equals_batch_parse(spark, lake, scratch_dir):
     history = ingest.load_history(lake, "clicks").collect()
     assert len(history) == 2 and sum(r.n_rows for r in history) == len(CLICK_LINES)
     assert sorted(writer.counts) == [0, 1]
+    logged = ingest.micro_batch_row_counts(lake).collect()
+    assert sorted((r.batch_id, r.n_rows) for r in logged) == sorted(writer.counts.items())
 
     # A restart with nothing new adds nothing.
     ingest.ingest(lake, topic, "clicks", ckpt)
