@@ -116,3 +116,18 @@ def test_upsert_clicks_large_batch_path_agrees(spark, scratch_dir):
         layers.upsert_clicks(lake, new, broadcast_rows=limit)
         results.append(rows(layers.read_silver_clicks(lake)))
     assert results[0] == results[1] and len(results[0]) == 5
+
+
+def test_command_line_replay_and_refresh(spark, scratch_dir):
+    from emporia.__main__ import main
+
+    log = os.path.join(scratch_dir, "orders-log")
+    messages(spark, ORDER_LINES).write.parquet(log)
+    clicks = os.path.join(scratch_dir, "clicks-log")
+    messages(spark, CLICK_LINES).write.parquet(clicks)
+    lake_root = os.path.join(scratch_dir, "cli-lake")
+    main(["--lake", lake_root, "replay", "--log", log, "--kind", "orders"])
+    main(["--lake", lake_root, "replay", "--log", clicks, "--kind", "clicks"])
+    main(["--lake", lake_root, "refresh"])
+    lake = Lakehouse(spark, lake_root)
+    assert lake.read(layers.GOLD_SUMMARY).count() == 5
