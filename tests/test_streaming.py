@@ -144,3 +144,36 @@ def test_spread_keeps_every_message(spark):
     spread = spread_over_cores(log, "msg_offset", "value")
     assert spread.rdd.getNumPartitions() >= 1
     assert rows(spread) == rows(log)
+
+
+def test_continuous_summary_follows_each_micro_batch(spark, lake, scratch_dir):
+    clicks = messages(spark, CLICK_LINES)
+    orders = messages(spark, ORDER_LINES)
+    click_topic = Topic(path=write_log(clicks, os.path.join(scratch_dir, "c"), 2), max_files_per_trigger=1)
+    order_topic = Topic(path=write_log(orders, os.path.join(scratch_dir, "o"), 2), max_files_per_trigger=1)
+    queries = state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"),
+                                 os.path.join(scratch_dir, "k2"), processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    expected = summary.user_summary(click_ops.distinct_clicks(parse_clicks(clicks)),
+                                    order_ops.fold_orders(parse_orders(orders)))
+    assert rows(lake.read(layers.GOLD_SUMMARY)) == rows(expected)
+
+
+def test_kafka_columns_map_to_the_log_layout(spark):
+    import datetime as dt
+
+    # A made-up frame shaped like Spark's Kafka source output.
+    kafka_rows = spark.createDataFrame(
+        [(bytearray(b"k"), bytearray(b"{}"), "t", 2, 7, dt.datetime(2026, 7, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    mapped = Topic._from_kafka(kafka_rows)
+    assert mapped.columns == ["msg_offset", "partition_id", "topic", "key", "value", "publish_time"]
+    assert (mapped.first().msg_offset, mapped.first().partition_id) == (7, 2)
