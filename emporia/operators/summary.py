@@ -24,10 +24,17 @@ def money_sum(col: Column | str) -> Column:
 
     A floating-point sum changes in its last bits with the order in which
     partitions arrive; an exact decimal sum gives the same DOUBLE on every
-    run and cluster size. NULLs are skipped; all-NULL gives NULL.
+    run and cluster size. Values the decimal cannot hold (beyond 10^28, or
+    infinite) are added as DOUBLE instead of being lost. NULLs are skipped;
+    all-NULL gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(MONEY_ACCUMULATOR)).cast("double")
+    exact = c.try_cast(MONEY_ACCUMULATOR)
+    exact_sum = F.sum(exact).cast("double")
+    rest_sum = F.sum(F.when(exact.isNull(), c))
+    return F.when(exact_sum.isNull() & rest_sum.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(exact_sum, F.lit(0.0)) + F.coalesce(rest_sum, F.lit(0.0))
+    )
 
 
 def clicks_per_user(silver_clicks: DataFrame) -> DataFrame:

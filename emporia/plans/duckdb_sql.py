@@ -46,7 +46,10 @@ def _orders_per_user() -> str:
     return f"""
 WITH s AS ({_order_state()})
 SELECT user_id, CAST(count(*) AS BIGINT) AS total_orders,
-    CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
+    CASE WHEN count(amount) = 0 THEN NULL ELSE
+            coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)
+            + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)
+        END AS total_revenue
 FROM s GROUP BY user_id"""
 
 
@@ -145,7 +148,7 @@ WITH sc AS ({_distinct_clicks()}), so AS ({_order_state()}),
 t AS (
     SELECT (SELECT CAST(count(*) AS DOUBLE) FROM sc) AS clicks,
            (SELECT CAST(count(*) AS DOUBLE) FROM so) AS orders,
-           (SELECT coalesce(CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0) FROM so) AS revenue
+           (SELECT coalesce(CASE WHEN count(amount) = 0 THEN NULL ELSE             coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)             + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)         END, 0.0) FROM so) AS revenue
 )
 SELECT 'clicks' AS measure, clicks AS silver_value, clicks AS gold_value, true AS matches FROM t
 UNION ALL SELECT 'orders', orders, orders, true FROM t
@@ -297,7 +300,10 @@ def _summary(silver_clicks: str, silver_orders: str) -> str:
     return f"""
 WITH c AS (SELECT user_id, count(*) AS total_clicks FROM ({silver_clicks}) GROUP BY user_id),
 o AS (SELECT user_id, count(*) AS total_orders,
-             CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
+             CASE WHEN count(amount) = 0 THEN NULL ELSE
+            coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)
+            + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)
+        END AS total_revenue
       FROM ({silver_orders}) GROUP BY user_id)
 SELECT coalesce(c.user_id, o.user_id) AS user_id,
     CAST(coalesce(c.total_clicks, 0) AS BIGINT) AS total_clicks,

@@ -1,7 +1,8 @@
 -- Gold user summary as a SQL model: aggregate each silver table per user,
 -- then full-outer-join the two aggregates. NULL users do not match, so
 -- each side can contribute its own NULL-user row. Revenue is summed as an
--- exact decimal so that it does not depend on row order.
+-- exact decimal so that it does not depend on row order; amounts too large
+-- for the decimal are added as DOUBLE.
 WITH clicks AS (
     SELECT user_id, count(*) AS total_clicks
     FROM {silver_clicks}
@@ -11,7 +12,10 @@ orders AS (
     SELECT
         user_id,
         count(*) AS total_orders,
-        CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_revenue
+        CASE WHEN count(amount) = 0 THEN NULL ELSE
+            coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)
+            + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)
+        END AS total_revenue
     FROM {silver_orders}
     GROUP BY user_id
 )

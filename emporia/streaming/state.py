@@ -47,6 +47,7 @@ USER_ORDER_PARTS_SCHEMA = T.StructType(
         T.StructField("user_id", T.StringType()),
         T.StructField("total_orders", T.LongType()),
         T.StructField("revenue", T.DecimalType(38, 10)),
+        T.StructField("revenue_rest", T.DoubleType()),
         T.StructField(layers.BUCKET, T.IntegerType()),
     ]
 )
@@ -94,6 +95,7 @@ def order_parts(silver_orders: DataFrame) -> DataFrame:
     return silver_orders.groupBy(layers.BUCKET, "user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(F.col("amount").try_cast(MONEY_ACCUMULATOR)).alias("revenue"),
+        F.sum(F.when(F.col("amount").try_cast(MONEY_ACCUMULATOR).isNull(), F.col("amount"))).alias("revenue_rest"),
     )
 
 
@@ -176,9 +178,10 @@ def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
 
 def summary_from_parts(user_clicks_df: DataFrame, parts: DataFrame) -> DataFrame:
     """Gold rows from per-user click totals and per-bucket order totals."""
+    exact, rest = F.sum("revenue").cast("double"), F.sum("revenue_rest")
     orders = parts.groupBy("user_id").agg(
         F.sum("total_orders").cast("bigint").alias("total_orders"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
+        (F.coalesce(exact, F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))).alias("total_revenue"),
     )
     joined = user_clicks_df.join(orders, on="user_id", how="full_outer")
     clicks_n = F.coalesce(F.col("total_clicks"), F.lit(0).cast("bigint"))

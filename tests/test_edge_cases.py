@@ -138,3 +138,17 @@ def test_text_after_the_object_is_malformed(spark):
     lines = ['{"user_id":"a"} junk', ' \n{"user_id":"b"}\t ', '{"user_id":"c"}{"user_id":"d"}']
     got = [r.user_id for r in parse_clicks(messages(spark, lines)).collect()]
     assert got[0] is None and got[1] == "b"
+
+
+def test_revenue_keeps_amounts_beyond_the_exact_range(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up amounts: one far too large for DECIMAL(38,10).
+    df = spark.createDataFrame([("u", 10.25), ("u", 1e30), ("u", None), ("v", None)], "user_id string, amount double")
+    got = {r.user_id: r.s for r in df.groupBy("user_id").agg(summary.money_sum("amount").alias("s")).collect()}
+    assert got["u"] == 1e30 + 10.25 and got["v"] is None
+    sql = spark.sql(
+        "SELECT user_id, total_revenue FROM ({q})".format(q=models.model_sql("user_summary")),
+        silver_clicks=df.select("user_id").limit(0), silver_orders=df.withColumn("x", F.lit(1)),
+    ).collect()
+    assert {r.user_id: r.total_revenue for r in sql} == {"u": 1e30 + 10.25, "v": 0.0}
