@@ -132,3 +132,21 @@ def test_summary_equals_definition(spark, clicks, events):
         want.append((None, 0, n, r or 0.0, 0.0))
     assert [(r[0], r[1], r[2], round(r[3], 6), r[4]) for r in got] == sorted(
         [(w[0], w[1], w[2], round(w[3], 6), w[4]) for w in want], key=repr)
+
+
+group_row = st.tuples(maybe(st.sampled_from(["a", "b"])), maybe(st.integers(0, 3)), maybe(st.sampled_from(["x", "y"])))
+
+
+@SETTINGS
+@given(st.lists(group_row, min_size=0, max_size=30), st.integers(1, 8))
+def test_numbering_equals_plain_window(spark, data, hot_rows):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from emporia.operators.sequence import number_within_groups
+
+    df = spark.createDataFrame(data, "k string, t int, v string")
+    got = number_within_groups(df, ["k"], [F.col("t").asc_nulls_first()], "seq", hot_rows=hot_rows)
+    plain = df.withColumn("seq", F.row_number().over(
+        Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first())).cast("int"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
