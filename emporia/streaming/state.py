@@ -55,8 +55,8 @@ USER_ORDER_PARTS_SCHEMA = T.StructType(
 _gold_lock = threading.Lock()
 
 
-def _drain(query: StreamingQuery, processing_time: str | None) -> StreamingQuery:
-    if processing_time is None:
+def _drain(query: StreamingQuery, processing_time: str | None, wait: bool = True) -> StreamingQuery:
+    if processing_time is None and wait:
         query.awaitTermination()
     return query
 
@@ -100,7 +100,7 @@ def order_parts(silver_orders: DataFrame) -> DataFrame:
 
 
 def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
-                on_batch=None, per_user_parts: bool = False) -> StreamingQuery:
+                on_batch=None, per_user_parts: bool = False, wait: bool = True) -> StreamingQuery:
     """Keep the silver order table current from the order topic.
 
     With ``per_user_parts`` the per-bucket order totals per user are also
@@ -124,7 +124,7 @@ def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
             on_batch()
 
     query = start(topic.read_stream(lake.spark), sink, checkpoint, processing_time)
-    return _drain(query, processing_time)
+    return _drain(query, processing_time, wait)
 
 
 def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_name: str, table: str,
@@ -151,7 +151,7 @@ def click_counts_stream(messages: DataFrame) -> DataFrame:
 
 
 def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
-                on_batch=None) -> StreamingQuery:
+                on_batch=None, wait: bool = True) -> StreamingQuery:
     """Keep ``gold.user_clicks`` (distinct clicks per user) current.
 
     Each micro-batch carries the new totals of the users it touched; they
@@ -173,7 +173,7 @@ def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
     counts = click_counts_stream(topic.read_stream(spark))
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return _drain(writer.start(), processing_time)
+    return _drain(writer.start(), processing_time, wait)
 
 
 def summary_from_parts(user_clicks_df: DataFrame, parts: DataFrame) -> DataFrame:
@@ -216,10 +216,14 @@ def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_
     micro-batch of either stream.
     """
     hook = (lambda: refresh_gold(lake)) if processing_time else None
+    # Both streams run at once; a bounded run waits for both, then builds gold.
     queries = [
-        user_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook),
-        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook, per_user_parts=True),
+        user_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook, wait=False),
+        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook, per_user_parts=True,
+                    wait=False),
     ]
     if processing_time is None:
+        for query in queries:
+            query.awaitTermination()
         refresh_gold(lake)
     return queries
