@@ -1,9 +1,9 @@
 """Command line for the lakehouse jobs, for ``spark-submit`` or ``python -m``.
 
-    python -m emporia refresh --lake s3a://bucket/lake [--fail-on-check]
-    python -m emporia replay --lake ... --log s3a://bucket/topics/clicks --kind clicks
-    python -m emporia ingest --lake ... --log ... --kind orders --checkpoint ... [--every "1 minute"]
-    python -m emporia summary-stream --lake ... --clicks ... --orders ... --checkpoint ...
+    python -m emporia --lake s3a://bucket/lake refresh [--fail-on-check]
+    python -m emporia --lake ... replay --log s3a://bucket/topics/clicks --kind clicks
+    python -m emporia --lake ... ingest --log ... --kind orders --checkpoint ... [--every "1 minute"]
+    python -m emporia --lake ... summary-stream --clicks ... --orders ... --checkpoint ...
 
 Topic logs are Parquet folders; with ``--kafka host:port`` the ``--log``
 value is read as the Kafka topic name instead.
