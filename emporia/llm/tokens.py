@@ -14,9 +14,11 @@ from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
+_LATIN_END = "\u0250"  # composed letters below it have one lower case and one normal form
 
 # Combining marks can change under lower-casing, and special tokens contain "<|".
 _WHOLE = re.compile("[̀-ͯ]|<\\|")
@@ -35,10 +37,14 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters only: one run, already in its normal form
             ids = array("I", [token.id for token in self.model.tokenize(word.decode())])
+        elif (letters := word.decode().lower()).isalpha() and max(letters) < _LATIN_END:
+            (run, _), = self.bytes.pre_tokenize_str(letters)
+            ids = array("I", [token.id for token in self.model.tokenize(run)])
         else:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(self) >= KEPT_WORDS:
