@@ -13,10 +13,14 @@ from emporia.sources.tables import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into the cluster's shared checkpoint folder."""
+def saved(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """Compute ``df`` once, into the cluster's shared checkpoint folder.
+
+    ``parts`` bounds the number of files for a table known to be small, which
+    would else leave one for every shuffle partition.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    return (df.coalesce(parts) if parts else df).checkpoint()
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:

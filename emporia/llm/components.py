@@ -22,21 +22,22 @@ def _shorten(edges: DataFrame) -> DataFrame:
     return moved.toDF("a", "b").union(least.select("least", "b").toDF("a", "b")).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, parts: int | None = None) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
 
     ``links`` has two columns of comparable ids. Returns ``(root, node)``
     without the roots' own rows. The links are rewired towards the smallest
     ids until they form stars, which takes a number of passes logarithmic in
     the size of the longest chain; no group is ever gathered in one place.
+    ``parts`` bounds the partitions of the links.
     """
     a, b = links.columns
     edges = saved(
-        links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), parts)
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.toDF("root", "node")
         state = now
-        edges = saved(_shorten(_hang(edges)))
+        edges = saved(_shorten(_hang(edges)), parts)

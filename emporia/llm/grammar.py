@@ -49,10 +49,12 @@ def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = MIN_COUNT)
         counts = np.bincount(slots, valid, minlength=_SLOTS)
         counts[counts < bar] = 0
         weight = counts[slots] * valid
-        better = weight[1:] > weight[:-1]
-        take = weight > 0
-        take[1:] &= better
-        take[:-1] &= ~better
+        # Of overlapping pairs the more frequent one goes first, of equal ones every other.
+        starts = np.flatnonzero(np.diff(weight, prepend=-1))
+        take = (np.arange(len(weight)) - np.repeat(starts, np.diff(starts, append=len(weight)))) % 2 == 0
+        take &= weight > 0
+        take[:-1] &= weight[:-1] >= weight[1:]
+        take[starts[1:]] &= weight[starts[1:]] > weight[starts[1:] - 1]
         at = np.flatnonzero(take)
         used = np.flatnonzero(np.bincount(slots[at], minlength=_SLOTS))
         number[used] = np.arange(count, count + len(used)) + FIRST_RULE
@@ -63,9 +65,9 @@ def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = MIN_COUNT)
         stay[at + 1] = False
         last = last.copy()
         last[at] = last[at + 1]
-        if bar == min_count and len(at) < len(symbols) // 32:
+        if bar == min_count and len(at) <= len(symbols) // 32:
             return np.concatenate(rules), symbols[stay]
-        symbols, last, bar = symbols[stay], last[stay], max(min_count, bar // 4)
+        symbols, last, bar = symbols[stay], last[stay], max(min_count, bar // 8)
     return np.concatenate(rules), symbols
 
 

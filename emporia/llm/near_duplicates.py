@@ -34,6 +34,7 @@ from emporia.llm.shingles import WORDS, mix, shingle_set, similar
 ROWS, BANDS = 4, 32
 PERMUTATIONS = ROWS * BANDS // 2
 QUIET_ROUNDS = 2
+LEAST_PARTS, ROWS_PER_PART = 12, 200_000
 
 _RNG = np.random.default_rng(11)
 _FLIP = _RNG.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64)
@@ -139,34 +140,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.posexplode("s.buckets").alias("band", "bucket"))
     common = rows.groupBy("bucket").count().where("count > 1").select("bucket")
     single = saved(rows.join(common, "bucket").select("node", "n", "key", "band", "bucket"))
+    # The tables below have about as many rows; they are split by that, not by the size of the texts.
+    parts = LEAST_PARTS + single.count() // ROWS_PER_PART
+    single = single.coalesce(parts)
     # Neighbouring bands together name narrower buckets, whose leaders are closer.
     after = single.select("node", ((F.col("band") + BANDS - 1) % BANDS).alias("band"), F.col("bucket").alias("next"))
     double = single.join(after, ["node", "band"]).withColumn("bucket", F.xxhash64("bucket", "next"))
-    buckets = saved(single.select("bucket", "node", "n").union(double.select("bucket", "node", "n")))
+    buckets = saved(single.select("bucket", "node", "n").union(double.select("bucket", "node", "n")), parts)
 
-    wanted = saved(single.select("node", "key").distinct())
+    wanted = saved(single.select("node", "key").distinct(), parts)
     sets = saved(
         texts.join(broadcast_if_small(wanted.select(F.col("node").alias("id"))), "id", "left_semi")
         .mapInArrow(_sets(words), "node long, key binary, shingles binary")
-        .join(wanted, ["node", "key"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"))
+        .join(wanted, ["node", "key"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"), parts)
 
     spark = docs.sparkSession
     labels = spark.createDataFrame([], "label long, node long")
     tested = links = spark.createDataFrame([], "a long, b long")
     turn = quiet = 0
     while quiet < QUIET_ROUNDS:
-        pairs = saved(_candidates(buckets, labels, percent, turn).join(tested, ["a", "b"], "left_anti"))
+        pairs = saved(_candidates(buckets, labels, percent, turn).join(tested, ["a", "b"], "left_anti"), parts)
         found = saved(
             pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
+            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"), parts)
         turn += 1
         if found.isEmpty():
             quiet += 1
         else:
             quiet = 0
-            links = components(links.union(found))
+            links = components(links.union(found), parts)
             labels = links.toDF("label", "node")
-        tested = saved(tested.union(pairs))
+        tested = saved(tested.union(pairs), parts)
 
     classes = (known.groupBy("key").agg(F.min("id").alias("node")).join(labels, "node", "left")
                .select("key", F.coalesce("label", "node").alias("component")))

@@ -21,7 +21,7 @@ KEPT_WORDS = 1_000_000
 _LATIN_END = "\u0250"  # composed letters below it have one lower case and one normal form
 
 # Combining marks can change under lower-casing, and special tokens contain "<|".
-_WHOLE = re.compile("[̀-ͯ]|<\\|")
+_MARKS = re.compile("[\u0300-\u036f]")
 _STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
 
 
@@ -56,8 +56,7 @@ class WordEncoder(dict):
         """The ids of a whole text, without special tokens; none for a null."""
         if not text:
             return b""
-        text = text.encode("utf-8", "replace").decode()
-        if _WHOLE.search(text):
+        if "<|" in text or not text.isascii() and _MARKS.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         words = _STOP.sub(rb" \1", text.encode().lower()).replace(b"\n", b" ").split(b" ")
         return b"".join(map(self.__getitem__, words))
