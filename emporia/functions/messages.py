@@ -14,7 +14,7 @@ from emporia import schemas
 
 # ISO-8601 date-time with a mandatory UTC offset (or Z) and optional
 # fractional seconds, e.g. 2026-04-30T02:20:22.864574+02:00.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 # Characters JSON allows around a value: space, tab, line feed, return.
 JSON_WHITESPACE = " \t\n\r"
@@ -42,18 +42,30 @@ def event_time(timestamp_text: Column | str) -> Column:
     return F.try_to_timestamp(text, F.lit(ISO_INSTANT_FORMAT))
 
 
+def _of_type(value: Column, kind: T.DataType) -> Column:
+    """A parsed field, or NULL where its JSON type is not the declared one."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.when(F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>"),
+                      F.try_variant_get(value, "$", kind.simpleString()))
+    return value
+
+
 def parse_payload(text: Column, payload: T.StructType) -> Column:
     """Parse JSON text to a struct; NULL unless the text is one JSON object.
 
-    ``from_json`` yields a struct of NULLs for most broken input but a real
-    object can yield that too ({}), so objecthood is tested separately.
+    Texts and lists are read as variants first, which keep their JSON type.
     """
-    parsed = F.from_json(text, payload, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    # The JSON parser stops after the first value, so text after the object
-    # ({"a":1} junk) is rejected by looking at the trimmed ends.
+    kept = (T.StringType, T.ArrayType)
+    raw = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, kept) else f.dataType) for f in payload])
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    parsed = F.from_json(text, raw, options)
+    fields = F.struct(*(_of_type(parsed[f.name], f.dataType).alias(f.name) for f in payload))
+    # The parser stops after the first value; as a list, text after it shows.
     trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(F.json_object_keys(text).isNotNull() & whole, parsed)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & single & parsed.isNotNull(), fields)
 
 
 def parse_clicks(messages: DataFrame, value_col: str = "value") -> DataFrame:

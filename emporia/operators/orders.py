@@ -205,66 +205,28 @@ ALLOWED_TRANSITIONS = [
 ]
 
 
-def transition_anomalies(events: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def transition_anomalies(events: DataFrame) -> DataFrame:
     """Consecutive status changes of an order that break the lifecycle.
 
-    Events with a status are numbered per order in event order (skew-safe,
-    see ``operators.sequence``); each event is joined with its successor on
-    ``(order_id, seq)``, a key no single order can make hot. A repeated
-    status (a re-sent event) is not a change. Orders without an id are not
-    orders and are left out.
-    """
-    from emporia.functions.ordering import event_order
-    from emporia.operators.sequence import HOT_GROUP_ROWS, number_within_groups
-
-    with_status = events.filter(F.col("order_id").isNotNull() & F.col("status").isNotNull()).select(
-        "order_id", "status", "event_time"
-    )
-    numbered = number_within_groups(with_status, ["order_id"], event_order(), "seq", hot_rows or HOT_GROUP_ROWS)
-    prev = numbered.select(
-        "order_id", (F.col("seq") + 1).alias("seq"), F.col("status").alias("from_status"),
-        F.col("event_time").alias("from_time"),
-    )
-    pairs = prev.join(numbered, ["order_id", "seq"], "inner")
-    allowed = F.lit(False)
-    for a, b in ALLOWED_TRANSITIONS:
-        allowed = allowed | ((F.col("from_status") == F.lit(a)) & (F.col("status") == F.lit(b)))
-    bad = pairs.filter((F.col("from_status") != F.col("status")) & ~allowed)
-    return bad.select(
-        "order_id",
-        F.col("seq").cast("int").alias("seq"),
-        "from_status",
-        F.col("status").alias("to_status"),
-        "from_time",
-        F.col("event_time").alias("to_time"),
-    )
-
-
-def fold_orders_windowed(events: DataFrame) -> DataFrame:
-    """The order fold as whole-frame window functions over each order.
-
-    Same rows as ``fold_orders`` except where tied events disagree. Every
-    event of an order is shuffled and buffered in one task and there is no
-    map-side reduction, so ``fold_orders`` is the one the jobs use; this
-    form exists to compare the two plans.
+    Events without a known time are left out, since their place among the
+    others is unknown. A repeated status (a re-sent event) is not a change.
+    Orders without an id are not orders and are left out.
     """
     from pyspark.sql import Window
 
     from emporia.functions.ordering import event_order
 
-    whole = Window.partitionBy("order_id").orderBy(*event_order()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    first_row = Window.partitionBy("order_id").orderBy(*event_order())
-    folded = events.select(
+    known = events.where("order_id IS NOT NULL AND status IS NOT NULL AND event_time IS NOT NULL")
+    in_order = Window.partitionBy("order_id").orderBy(*event_order())
+    pairs = known.select(
         "order_id",
-        F.first("user_id", ignorenulls=True).over(whole).alias("user_id"),
-        F.last("status", ignorenulls=True).over(whole).alias("current_status"),
-        F.first("amount", ignorenulls=True).over(whole).alias("amount"),
-        F.first("items", ignorenulls=True).over(whole).alias("items"),
-        F.when(~F.bool_or(F.col("event_time").isNull()).over(whole), F.min("event_time").over(whole))
-        .alias("first_event_time"),
-        F.max("event_time").over(whole).alias("last_event_time"),
-        F.row_number().over(first_row).alias("_rn"),
+        F.row_number().over(in_order).alias("seq"),
+        F.lag("status").over(in_order).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.lag("event_time").over(in_order).alias("from_time"),
+        F.col("event_time").alias("to_time"),
     )
-    return with_items_array(folded.filter(F.col("_rn") == 1).drop("_rn"))
+    allowed = F.lit(False)
+    for a, b in ALLOWED_TRANSITIONS:
+        allowed = allowed | ((F.col("from_status") == F.lit(a)) & (F.col("to_status") == F.lit(b)))
+    return pairs.where((F.col("from_status") != F.col("to_status")) & ~allowed)

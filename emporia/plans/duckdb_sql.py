@@ -33,7 +33,7 @@ def _order_state() -> str:
 
 
 def _user_summary() -> str:
-    return _part("user_summary")
+    return summary_of(_distinct_clicks(), _order_state())
 
 
 def _clicks_per_user() -> str:
@@ -296,22 +296,24 @@ SELECT user_id, session_id, event_type, page, "timestamp", min(event_time) AS ev
 FROM ({clicks}) GROUP BY user_id, session_id, event_type, page, "timestamp\""""
 
 
-def _summary(silver_clicks: str, silver_orders: str) -> str:
+def summary_of(silver_clicks: str, silver_orders: str) -> str:
+    """Per-user totals over two statements: every click and order adds to its user's row.
+
+    A NULL user of one side is not that of the other, so they keep two rows.
+    """
     return f"""
-WITH c AS (SELECT user_id, count(*) AS total_clicks FROM ({silver_clicks}) GROUP BY user_id),
-o AS (SELECT user_id, count(*) AS total_orders,
-             CASE WHEN count(amount) = 0 THEN NULL ELSE
-            coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)
-            + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)
-        END AS total_revenue
-      FROM ({silver_orders}) GROUP BY user_id)
-SELECT coalesce(c.user_id, o.user_id) AS user_id,
-    CAST(coalesce(c.total_clicks, 0) AS BIGINT) AS total_clicks,
-    CAST(coalesce(o.total_orders, 0) AS BIGINT) AS total_orders,
-    coalesce(o.total_revenue, 0.0) AS total_revenue,
-    CASE WHEN coalesce(c.total_clicks, 0) > 0 THEN coalesce(o.total_orders, 0) / c.total_clicks ELSE 0.0 END
-        AS conversion_rate
-FROM c FULL OUTER JOIN o ON c.user_id = o.user_id"""
+WITH activity AS (
+    SELECT user_id, user_id IS NULL AS nameless_click, 1 AS click, 0 AS placed, NULL::DOUBLE AS amount FROM ({silver_clicks})
+    UNION ALL
+    SELECT user_id, false, 0, 1, amount FROM ({silver_orders})
+),
+totals AS (
+    SELECT user_id, sum(click)::BIGINT AS total_clicks, sum(placed)::BIGINT AS total_orders,
+        ifnull(sum(TRY_CAST(amount AS DECIMAL(38, 10)))::DOUBLE, 0)
+            + ifnull(sum(amount) FILTER (WHERE TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL), 0) AS total_revenue
+    FROM activity GROUP BY user_id, nameless_click
+)
+SELECT *, ifnull(total_orders / nullif(total_clicks, 0), 0)::DOUBLE AS conversion_rate FROM totals"""
 
 
 _BRONZE_ORDERS_AS_ARRAYS = """
@@ -328,13 +330,13 @@ def _stream_order_state() -> str:
 
 
 def _user_summary_from_messages() -> str:
-    return _summary(_distinct(_parse_clicks()), _fold(_parse_orders()))
+    return summary_of(_distinct(_parse_clicks()), _fold(_parse_orders()))
 
 
 def _full_history_user_summary() -> str:
     clicks = f"SELECT * FROM bronze_clickstream UNION ALL {_parse_clicks()}"
     orders = f"{_BRONZE_ORDERS_AS_ARRAYS} UNION ALL {_parse_orders()}"
-    return _summary(_distinct(clicks), _fold(orders))
+    return summary_of(_distinct(clicks), _fold(orders))
 
 
 def _upsert_order_state() -> str:
@@ -370,7 +372,7 @@ def _order_transition_anomalies() -> str:
     return f"""
 WITH e AS (
     SELECT order_id, status, event_time, {STATUS_RANK} AS r
-    FROM bronze_order_events WHERE order_id IS NOT NULL AND status IS NOT NULL
+    FROM bronze_order_events WHERE order_id IS NOT NULL AND status IS NOT NULL AND event_time IS NOT NULL
 ),
 n AS (
     SELECT *, row_number() OVER (PARTITION BY order_id

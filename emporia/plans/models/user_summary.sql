@@ -1,33 +1,23 @@
--- Gold user summary as a SQL model: aggregate each silver table per user,
--- then full-outer-join the two aggregates. NULL users do not match, so
--- each side can contribute its own NULL-user row. Revenue is summed as an
--- exact decimal so that it does not depend on row order; amounts too large
--- for the decimal are added as DOUBLE.
-WITH clicks AS (
-    SELECT user_id, count(*) AS total_clicks
+-- Gold user summary as a SQL model. Each click and each order is one line of
+-- activity, and a user's row adds up their lines, so one aggregation does all.
+-- Clicks without a user and orders without one are kept in separate rows.
+-- Amounts are summed as exact decimals, those too large for one as doubles.
+WITH activity AS (
+    SELECT user_id, user_id IS NULL AS nameless_click, 1 AS click, 0 AS placed, CAST(NULL AS DOUBLE) AS amount
     FROM {silver_clicks}
-    GROUP BY user_id
+    UNION ALL
+    SELECT user_id, false, 0, 1, amount
+    FROM {silver_orders}
 ),
-orders AS (
+totals AS (
     SELECT
         user_id,
-        count(*) AS total_orders,
-        CASE WHEN count(amount) = 0 THEN NULL ELSE
-            coalesce(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0)
-            + coalesce(sum(CASE WHEN TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL THEN amount END), 0.0)
-        END AS total_revenue
-    FROM {silver_orders}
-    GROUP BY user_id
+        sum(click) AS total_clicks,
+        sum(placed) AS total_orders,
+        ifnull(CAST(sum(TRY_CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0D)
+            + ifnull(sum(amount) FILTER (WHERE TRY_CAST(amount AS DECIMAL(38, 10)) IS NULL), 0D) AS total_revenue
+    FROM activity
+    GROUP BY user_id, nameless_click
 )
-SELECT
-    coalesce(c.user_id, o.user_id) AS user_id,
-    coalesce(c.total_clicks, 0) AS total_clicks,
-    coalesce(o.total_orders, 0) AS total_orders,
-    coalesce(o.total_revenue, 0.0) AS total_revenue,
-    CASE
-        WHEN coalesce(c.total_clicks, 0) > 0 THEN coalesce(o.total_orders, 0) / c.total_clicks
-        ELSE 0.0
-    END AS conversion_rate
-FROM clicks AS c
-FULL OUTER JOIN orders AS o
-    ON c.user_id = o.user_id
+SELECT user_id, total_clicks, total_orders, total_revenue, ifnull(try_divide(total_orders, total_clicks), 0D) AS conversion_rate
+FROM totals

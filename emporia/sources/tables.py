@@ -192,22 +192,6 @@ class Lakehouse:
         return observed_rows(obs)
 
 
-def spread_over_cores(df: DataFrame, *columns: str) -> DataFrame:
-    """Give a batch scan at least one partition per core before CPU-heavy work.
-
-    A Parquet row group cannot be split, so an input of a few row groups is
-    scanned and parsed by as few tasks. When the scan has fewer partitions
-    than the cluster has cores, rows are spread by a hash of ``columns``
-    (deterministic, so a retried task sees the same rows). That only
-    happens for inputs of at most a few row groups, so the shuffle is small;
-    larger inputs are left as scanned.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(*columns))
-
-
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))

@@ -11,17 +11,12 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia import schemas
-from emporia.sources.tables import spread_over_cores
-
-
-# Columns whose hash spreads a coarse log over the cores before parsing.
-_SPREAD_BY = ("partition_id", "msg_offset", "value")
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -59,13 +54,12 @@ class Topic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages as one bounded batch.
 
-        Opening a missing log fails here, before any table is touched. A log
-        of few row groups is spread over the cores for parsing.
+        Opening a missing log fails here, before any table is touched.
         """
         if self.kafka_servers:
             reader = self._kafka(spark.read).option("endingOffsets", "latest")
-            return spread_over_cores(self._from_kafka(reader.load()), *_SPREAD_BY)
-        return spread_over_cores(spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path), *_SPREAD_BY)
+            return self._from_kafka(reader.load())
+        return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Messages as an unbounded stream; new log files are new messages."""
@@ -74,11 +68,12 @@ class Topic:
         reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        path = self.path
-        if path.endswith(".parquet") and not path.endswith("/"):
-            folder, file_name = os.path.split(path)
+        # A stream watches folders; a log of one file is picked out of its folder.
+        folder, file_name = os.path.split(self.path.rstrip("/"))
+        files = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path).inputFiles()
+        if len(files) == 1 and unquote(files[0]).endswith(f"{os.path.basename(folder)}/{file_name}"):
             return reader.option("pathGlobFilter", file_name).parquet(folder)
-        return reader.parquet(path)
+        return reader.parquet(self.path)
 
 
 def publish(messages: DataFrame, topic: Topic) -> None:

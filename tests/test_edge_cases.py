@@ -137,7 +137,27 @@ def test_text_after_the_object_is_malformed(spark):
     # Made-up payloads with junk around a valid object.
     lines = ['{"user_id":"a"} junk', ' \n{"user_id":"b"}\t ', '{"user_id":"c"}{"user_id":"d"}']
     got = [r.user_id for r in parse_clicks(messages(spark, lines)).collect()]
-    assert got[0] is None and got[1] == "b"
+    assert got == [None, "b", None]
+
+
+def test_only_objects_with_fields_of_the_declared_type_count(spark):
+    # Made-up payloads: wrong types, wrong quotes, a repeated key, nanoseconds.
+    lines = ['{"order_id":123,"status":5,"items":[1,2],"user_id":"u"}', "{'order_id':'sq'}", '{"order_id":"a"} junk}',
+             '{"order_id":"x","order_id":"y","items":["s"],"timestamp":"2026-04-30T10:00:00.123456789Z"}',
+             '{"order_id":"z","items":[],"amount":3}']
+    got = parse_orders(messages(spark, lines)).collect()
+    assert [(r.order_id, r.user_id, r.status, r.items, r.amount) for r in got] == [
+        (None, "u", None, None, None), (None,) * 5, (None,) * 5, ("y", None, None, ["s"], None), ("z", None, None, [], 3.0)]
+    assert got[3].event_time is not None
+
+
+def test_unknown_times_are_no_lifecycle_breaks(spark):
+    rows = [("o", "placed", "2026-01-01 10:00:00"), ("o", "paid", None), ("o", "shipped", "2026-01-03 10:00:00"),
+            ("p", "paid", "2026-01-01 10:00:00"), ("p", "placed", "2026-01-02 10:00:00")]
+    events = spark.createDataFrame(rows, "order_id string, status string, t string").selectExpr(
+        "order_id", "status", "CAST(t AS TIMESTAMP) AS event_time")
+    found = [(r.order_id, r.seq, r.from_status, r.to_status) for r in order_ops.transition_anomalies(events).collect()]
+    assert found == [("o", 2, "placed", "shipped"), ("p", 2, "paid", "placed")]
 
 
 def test_revenue_keeps_amounts_beyond_the_exact_range(spark):

@@ -137,13 +137,10 @@ def test_console_tap_runs_and_prints(spark, lake, scratch_dir):
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(CLICK_LINES)
 
 
-def test_spread_keeps_every_message(spark):
-    from emporia.sources.tables import spread_over_cores
-
-    log = messages(spark, CLICK_LINES * 5).coalesce(1)
-    spread = spread_over_cores(log, "msg_offset", "value")
-    assert spread.rdd.getNumPartitions() >= 1
-    assert rows(spread) == rows(log)
+def test_stream_reads_a_log_stored_as_a_folder(spark, lake, scratch_dir):
+    path = write_log(messages(spark, CLICK_LINES), os.path.join(scratch_dir, "clicks.parquet"), 3)
+    query = tap.console_tap(lake, Topic(path=path), os.path.join(scratch_dir, "k"), print_rows=3)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(CLICK_LINES)
 
 
 def test_continuous_summary_follows_each_micro_batch(spark, lake, scratch_dir):
