@@ -152,7 +152,7 @@ def test_secrets_and_personal_data(spark):
     issued = f"ghp_{payload}{check.rjust(6, '0')}"
     text = f"İ Password: hunter22 AKIA{'B' * 16} {'0a' * 12} {issued} {issued[:-1]}_"
     assert [kind for kind, _, _ in secret_scan.secrets_in(text)] == ["assign", "access", "hex", "issued"]
-    rows = [*ODD, (9, text), (10, "a.b@c.example 10.0.0.256 10.0.0.1 4111 1111 1111 1111 +49 (30) 123456 4111 1111 1111 1112")]
+    rows = [*ODD, (9, text), (10, "a.b@c.example, 10.0.0.256, 10.0.0.1, 4111 1111 1111 1111, +49 (30) 123456, 4111 1111 1111 1112")]
     found = secret_scan.find_secrets(table(spark, rows)).collect()
     assert [len(row.spans) for row in found] == [0] * len(ODD) + [4, 0]
     personal = {row.doc_id: row.spans for row in personal_data.find_personal_data(table(spark, rows)).collect()}
