@@ -9,6 +9,7 @@ updated.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from emporia.llm.tokens import encoder, vocabulary_path
 
 SEGMENT_CHARS = 256
 _SPACE = " \n"
+_NEXT_SPACE = re.compile(f"[{_SPACE}]")
 
 Edit = tuple[int, int, str]  # first replaced character, end, new text
 
@@ -26,11 +28,11 @@ def segments(text: str) -> list[str]:
     """Cut after the first white space at or beyond every ``SEGMENT_CHARS``."""
     out, start = [], 0
     while len(text) - start > SEGMENT_CHARS:
-        ends = [end for end in (text.find(mark, start + SEGMENT_CHARS - 1) for mark in _SPACE) if end >= 0]
-        if not ends:
+        space = _NEXT_SPACE.search(text, start + SEGMENT_CHARS - 1)
+        if not space:
             break
-        out.append(text[start : min(ends) + 1])
-        start = min(ends) + 1
+        out.append(text[start : space.end()])
+        start = space.end()
     return [*out, text[start:]]
 
 
