@@ -10,11 +10,16 @@ comparing their full shingle sets.
 With 32 bands of 4 values, two documents of similarity 0.75 share no bucket
 with a probability of 5 in a million.
 
-Buckets can be as large as the largest family of copies, so their members are
-never paired with one another. Copies with equal sets are one node. Within a
-bucket, each node is compared with two leaders of other components; rounds
-with newly drawn leaders follow until two in a row find no new link. Buckets in
-which everything is connected take no further part.
+Buckets can be as large as the largest family of copies. Copies with equal sets
+are one node. Within a bucket, each node is first compared with two leaders of
+other components; rounds with newly drawn leaders follow until two in a row
+find no new link. This joins large families without pairing their members.
+
+Nodes in buckets that still hold several components are then compared exactly.
+With all shingles in one order, rare ones first, two similar sets share one
+among their first few, so only pairs that do, from different components, are
+left to test. A passage that thousands of documents share comes last in that
+order and makes no pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ ROWS, BANDS = 4, 32
 PERMUTATIONS = ROWS * BANDS // 2
 QUIET_ROUNDS = 2
 LEAST_PARTS, ROWS_PER_PART = 12, 200_000
+TALLY_SLOTS = 1 << 20
 
 _RNG = np.random.default_rng(11)
 _FLIP = _RNG.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64)
@@ -121,6 +127,75 @@ def _candidates(buckets: DataFrame, labels: DataFrame, percent: int, turn: int)
             .distinct())
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(TALLY_SLOTS - 1)).astype(np.int64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets hold a shingle, counted by slots that shingles are hashed to."""
+    counts = np.zeros(TALLY_SLOTS, np.int64)
+    for batch in batches:
+        for shingles in batch.column("shingles"):
+            np.add.at(counts, _slots(np.frombuffer(shingles.as_buffer(), np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rare_first(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """A set's rarest shingles, as many as it takes to meet every similar set.
+
+    Of two similar sets, one of the larger set's shingles returned here is among
+    the first of the smaller set's; how many those are is returned too.
+    """
+    n = len(shingles)
+    shared_with_smaller, shared_with_larger = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+    order = np.lexsort((shingles, counts[_slots(shingles)]))
+    return shingles[order[: n - shared_with_smaller + 1]], n - shared_with_larger + 1
+
+
+def _heads(counts: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads, firsts = [], []
+            for shingles in batch.column("shingles"):
+                head, first = rare_first(np.frombuffer(shingles.as_buffer(), np.uint64), counts, percent)
+                single = counts[_slots(head)] == 1  # in no other set
+                heads.append(head[~single].view(np.int64))
+                firsts.append(int((~single[:first]).sum()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("label"), batch.column("n"), pa.array(heads, pa.list_(pa.int64())),
+                 pa.array(firsts, pa.int64())], ["node", "label", "n", "head", "first"])
+
+    return run
+
+
+def _remaining(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+    """All pairs across components that can be similar, in buckets that leaders have not settled."""
+    rows = (buckets.join(labels, "node", "left")
+            .select("bucket", "node", "n", F.coalesce("label", "node").alias("label")))
+    # Among three members, two leaders meet everyone.
+    mixed = (rows.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
+             .where("low < high AND members > 3").select("bucket"))
+    open_sets = saved(rows.join(mixed, "bucket").select("node", "n", "label").distinct().join(sets, "node"), parts)
+    tally = open_sets.select("shingles").mapInArrow(_tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(TALLY_SLOTS, np.int64)
+    counts[tally.slot.to_numpy(np.int64)] = tally.n.to_numpy(np.int64)
+
+    heads = (open_sets.select("node", "label", "n", "shingles")
+             .mapInArrow(_heads(counts, percent), "node long, label long, n long, head array<long>, first long")
+             .select("node", "label", "n", "first", F.posexplode("head").alias("place", "shingle")))
+    shared = heads.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
+    heads = saved(heads.join(shared, "shingle").select("shingle", "label", "node", "n", (F.col("place") < F.col("first")).alias("first")), parts)
+    # Components are paired before their members, so members of one are never paired.
+    groups = heads.groupBy("shingle", "label").agg(F.max("first").alias("first"))
+    across = (groups.where("first").select("shingle", "label")
+              .join(groups.select("shingle", F.col("label").alias("other")), "shingle").where("label != other"))
+    larger = heads.select("shingle", F.col("label").alias("other"), F.col("node").alias("larger"), F.col("n").alias("most"))
+    return (heads.where("first").join(across, ["shingle", "label"]).join(larger, ["shingle", "other"])
+            .where(F.col("n") <= F.col("most")).where(100 * F.col("n") >= percent * F.col("most"))
+            .select(F.least("node", "larger").alias("a"), F.greatest("node", "larger").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 75, words: int = WORDS) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union.
@@ -158,18 +233,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = spark.createDataFrame([], "label long, node long")
     tested = links = spark.createDataFrame([], "a long, b long")
     turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        pairs = saved(_candidates(buckets, labels, percent, turn).join(tested, ["a", "b"], "left_anti"), parts)
+    while True:
+        last = quiet == QUIET_ROUNDS
+        pairs = _remaining(buckets, labels, sets, percent, parts) if last else _candidates(buckets, labels, percent, turn)
+        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), parts)
         found = saved(
             pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"), parts)
         turn += 1
-        if found.isEmpty():
-            quiet += 1
-        else:
+        quiet += 1
+        if not found.isEmpty():
             quiet = 0
             links = components(links.union(found), parts)
             labels = links.toDF("label", "node")
+        if last:
+            break
         tested = saved(tested.union(pairs), parts)
 
     classes = (known.groupBy("key").agg(F.min("id").alias("node")).join(labels, "node", "left")

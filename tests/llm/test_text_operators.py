@@ -74,6 +74,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark):
+    def text(*own):
+        return " ".join([passage, *(f"{k}-{place}" for place, k in enumerate(own))])
+
+    # The passage is 0.743 of two documents' shingles, with three more words it is 0.768.
+    passage = prose(0, 160)
+    rows = [(k, text(*[k] * 27)) for k in range(1000)]
+    rows += [(1000 + k, text(*[k] * 3, *[1000 + k] * 24)) for k in range(0, 1000, 100)]
+    found = {row.doc_id: row.component_id for row in near_duplicates(table(spark, rows)).collect()}
+    assert found == {key: key % 1000 for key, _ in rows}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
