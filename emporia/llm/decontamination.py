@@ -5,7 +5,8 @@ Texts are brought into a template: numbers, units after a number, and names
 joined with the benchmark on hashes of five-word template windows. An item is
 found in a document that holds at least three quarters of its windows, if its
 placeholders are filled consistently: wherever the item repeats a value, the
-document repeats one too.
+document repeats one too. A document may hold an item several times with
+different values, so each occurrence is judged for itself.
 
 Everything is computed by Spark's own expressions.
 """
@@ -56,11 +57,25 @@ def _slots(words: Column, width: int) -> Column:
 
 
 def _with_slots(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """Every window of the rows' texts with its slots: ``(key, window, slots)``."""
+    """Every window of the rows' texts with its place and slots: ``(key, place, window, slots)``."""
     windows = let(template(F.col("text")), lambda words: _windows(words, width))
     slots = let(template(F.col("text"), values=True), lambda words: _slots(words, width))
-    return (rows.select(key, F.explode(F.arrays_zip(windows.alias("window"), slots.alias("slots"))).alias("at"))
-            .select(key, F.col("at.window").alias("window"), F.col("at.slots").alias("slots")))
+    return (rows.select(key, F.posexplode(F.arrays_zip(windows.alias("window"), slots.alias("slots"))).alias("place", "at"))
+            .select(key, "place", F.col("at.window").alias("window"), F.col("at.slots").alias("slots")))
+
+
+def _occurrences(shift: Column, size: Column) -> Column:
+    """Names of the occurrences that a window may belong to.
+
+    ``shift`` is its place in the document less its place in the item. It is
+    the same throughout an unedited occurrence. Words put in or left out change
+    it a little: ranges of half an item's ``size`` overlap, so that one holds
+    both sides of an edit. The whole document counts as an occurrence too.
+    """
+    step = F.greatest(F.lit(1), F.floor(size / 4))
+    ranges = [F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in (
+        ("document", F.lit(0)), ("exact", shift), ("range", F.floor(shift / step)), ("range", F.floor(shift / step) - 1))]
+    return F.array(*ranges)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,7 +84,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Returns the two ids, ``found_share`` (distinct windows of the item that the
     document holds) and ``slot_share`` (slots filled as consistently as in the
-    item). Items shorter than a window are one window. Null and blank texts
+    item, in the best occurrence). Items shorter than a window are one window. Null and blank texts
     match nothing; rows without an id are ignored, repeated rows count once.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
@@ -79,7 +94,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     items = saved(items)
     widths = [row.width for row in items.select("width").distinct().collect()]  # at most WORDS values
     spark = docs.sparkSession
-    found = spark.createDataFrame([], "doc long, item long, width int, found_share double")
+    found = spark.createDataFrame([], "doc long, item long, width int, n long, found_share double")
     for width in widths:
         own = items.where(F.col("width") == width)
         wanted = saved(
@@ -90,20 +105,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         hits = held.join(broadcast_if_small(wanted), "window").groupBy("doc", "item").agg(F.count_distinct("window").alias("hits"))
         found = found.union(
             hits.join(sizes, "item").where(F.col("hits") >= share * F.col("n"))
-            .select("doc", "item", F.lit(width).alias("width"), (F.col("hits") / F.col("n")).alias("found_share")))
+            .select("doc", "item", F.lit(width).alias("width"), "n", (F.col("hits") / F.col("n")).alias("found_share")))
     found = saved(found)
 
     agreed = spark.createDataFrame([], "doc long, item long, slot_share double")
     for width in widths:
-        pairs = found.where(F.col("width") == width).select("doc", "item")
+        pairs = found.where(F.col("width") == width).select("doc", "item", "n")
         texts = docs.join(broadcast_if_small(pairs.select("doc").distinct()), "doc", "left_semi")
-        asked = _with_slots(items.where(F.col("width") == width), "item", width).withColumnRenamed("slots", "asked")
-        filled = (_with_slots(texts, "doc", width).join(pairs, "doc").join(asked, ["item", "window"])
-                  .select("doc", "item", F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
-                  .groupBy("doc", "item", "slot.asked", "slot.slots").count())
-        usual = filled.groupBy("doc", "item", "asked").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
+        asked = (_with_slots(items.where(F.col("width") == width), "item", width)
+                 .withColumnsRenamed({"slots": "asked", "place": "own_place"}))
+        hits = saved(_with_slots(texts, "doc", width).join(pairs, "doc").join(asked, ["item", "window"])
+                     .select("doc", "item", "n", "window", "asked", "slots",
+                             F.explode(_occurrences(F.col("place") - F.col("own_place"), F.col("n"))).alias("part")))
+        whole = (hits.groupBy("doc", "item", "part").agg((F.count_distinct("window") / F.first("n")).alias("held"))
+                 .where(F.col("held") >= share).select("doc", "item", "part"))
+        filled = (hits.select("doc", "item", "part", F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
+                  .groupBy("doc", "item", "part", "slot.asked", "slot.slots").count())
+        usual = filled.groupBy("doc", "item", "part", "asked").agg(F.max("count").alias("usual"), F.sum("count").alias("all"))
         agreed = agreed.union(
-            usual.groupBy("doc", "item").agg((F.sum("usual") / F.sum("all")).alias("slot_share")))
-    return (found.join(agreed, ["doc", "item"], "left").withColumn("slot_share", F.coalesce("slot_share", F.lit(1.0)))
+            whole.join(usual.groupBy("doc", "item", "part").agg((F.sum("usual") / F.sum("all")).alias("slot_share")),
+                       ["doc", "item", "part"], "left")
+            .groupBy("doc", "item").agg(F.max(F.coalesce("slot_share", F.lit(1.0))).alias("slot_share")))
+    return (found.join(agreed, ["doc", "item"])
             .where(F.col("slot_share") >= share)
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found_share", "slot_share"))

@@ -204,6 +204,16 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert find_benchmark_items(table(spark, []), items).count() == 0
 
 
+def test_benchmark_items_beside_variants_of_themselves(spark):
+    item = "A train leaves the station at 12 and drives 40 km until it meets Carol who waited since 12 with her dog"
+    variants = [item.replace("12", a).replace("40 km", b).replace("Carol", c)
+                for a, b, c in (("9", "75 miles", "Dave"), ("3", "8 feet", "Erin"))]
+    docs = [(1, ". ".join([item, *variants])), (2, f"{variants[0]}. {prose(1, 9)} {item}")]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {row.doc_id: row.slot_share for row in find_benchmark_items(table(spark, docs), items).collect()}
+    assert found[1] == found[2] == 1
+
+
 def test_fingerprints(spark):
     rows = [(k, prose(k, 300)) for k in range(20, 60)]
     near = rows[0][1].rsplit(" ", 20)[0]
