@@ -1,7 +1,8 @@
 """Benchmark items in documents, also with other numbers, names and units.
 
 Texts are brought into a template: numbers, units after a number, and names
-(capitalised words inside a sentence) become typed placeholders. Documents are
+(capitalised words inside a sentence) become typed placeholders. A capitalised
+word that opens a sentence may be a name or not, so it is read both ways. Documents are
 joined with the benchmark on hashes of five-word template windows. An item is
 found in a document that holds at least three quarters of its windows, if its
 placeholders are filled consistently: wherever the item repeats a value, the
@@ -22,6 +23,7 @@ WORDS = 5
 SHARE = 0.75
 
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
+OPENING = NAME + NAME
 _UNITS = (
     "mm|cm|m|km|in|ft|mi|mg|g|kg|lb|lbs|oz|ml|l|s|ms|min|h|hz|khz|mhz|ghz|v|w|kw|kb|mb|gb|tb|meters?|metres?|miles?|"
     "feet|inches|grams?|pounds?|litres?|liters?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|"
@@ -32,16 +34,35 @@ def template(text: Column, values: bool = False) -> Column:
     """The text's words in lower case, with placeholders for numbers, names and units.
 
     With ``values``, each placeholder is followed by what it stands for; the
-    words are otherwise the same.
+    words are otherwise the same. Capitalised words that may only open a
+    sentence are kept after an ``OPENING`` mark.
     """
     first, second, whole = ("$1", "$2", "$0") if values else ("", "", "")
     text = F.regexp_replace(text, r"(?<=\d)[.,:/](?=\d)", "")
     text = F.regexp_replace(text, rf"(?<![\p{{L}}\d])(\d+) ?(?i:({_UNITS}))(?![\p{{L}}\d])", f" {NUMBER}{first} {UNIT}{second} ")
     text = F.regexp_replace(text, r"(?<![\p{L}\d\x01])\d+(?![\p{L}\d])", NUMBER + whole)
     text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME + whole)
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\d\x01-\x03])\p{Lu}\p{Ll}+", OPENING + "$0")
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\d\x01-\x03]+"), lambda word: word != "")
 
 
+def _as_words(words: Column) -> Column:
+    """Read the words that open sentences as plain words."""
+    return F.transform(words, lambda w: F.when(w.startswith(OPENING), F.substring(w, 3, 1 << 30)).otherwise(w))
+
+
+def _as_names(words: Column, values: bool = False) -> Column:
+    """Read the words that open sentences as names."""
+    name = (lambda w: F.substring(w, 2, 1 << 30)) if values else (lambda w: F.lit(NAME))
+    return F.transform(words, lambda w: F.when(w.startswith(OPENING), name(w)).otherwise(w))
+
+
+def _all_windows(text: Column, width: int) -> Column:
+    """The distinct windows of a text in both readings."""
+    return F.array_distinct(let(template(text), lambda words: F.concat(
+        let(_as_words(words), lambda w: _windows(w, width)), let(_as_names(words), lambda w: _windows(w, width)))))
+
+
 def _windows(words: Column, width: int) -> Column:
     """A hash for every run of ``width`` words, in order."""
     starts = F.sequence(F.lit(0), F.size(words) - width)
@@ -57,11 +78,22 @@ def _slots(words: Column, width: int) -> Column:
 
 
 def _with_slots(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """Every window of the rows' texts with its place and slots: ``(key, place, window, slots)``."""
-    windows = let(template(F.col("text")), lambda words: _windows(words, width))
-    slots = let(template(F.col("text"), values=True), lambda words: _slots(words, width))
-    return (rows.select(key, F.posexplode(F.arrays_zip(windows.alias("window"), slots.alias("slots"))).alias("place", "at"))
-            .select(key, "place", F.col("at.window").alias("window"), F.col("at.slots").alias("slots")))
+    """Every window of the rows' texts in both readings: ``(key, place, own, window, slots)``.
+
+    ``own`` is the window read as plain words.
+    """
+    words, valued = template(F.col("text")), template(F.col("text"), values=True)
+    at = F.arrays_zip(
+        let(_as_words(words), lambda w: _windows(w, width)).alias("own"),
+        let(_as_names(words), lambda w: _windows(w, width)).alias("named"),
+        let(_as_words(valued), lambda w: _slots(w, width)).alias("own_slots"),
+        let(_as_names(valued, values=True), lambda w: _slots(w, width)).alias("named_slots"))
+    readings = F.array_distinct(F.array(
+        F.struct(F.col("at.own").alias("window"), F.col("at.own_slots").alias("slots")),
+        F.struct(F.col("at.named").alias("window"), F.col("at.named_slots").alias("slots"))))
+    return (rows.select(key, F.posexplode(at).alias("place", "at"))
+            .select(key, "place", F.col("at.own").alias("own"), F.explode(readings).alias("read"))
+            .select(key, "place", "own", "read.window", "read.slots"))
 
 
 def _occurrences(shift: Column, size: Column) -> Column:
@@ -97,12 +129,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     found = spark.createDataFrame([], "doc long, item long, width int, n long, found_share double")
     for width in widths:
         own = items.where(F.col("width") == width)
-        wanted = saved(
-            own.select("item", F.explode(F.array_distinct(let(template(F.col("text")), lambda w: _windows(w, width)))).alias("window"))
-            .distinct())
-        sizes = wanted.groupBy("item").agg(F.count("*").alias("n"))
-        held = docs.select("doc", F.explode(F.array_distinct(let(template(F.col("text")), lambda w: _windows(w, width)))).alias("window"))
-        hits = held.join(broadcast_if_small(wanted), "window").groupBy("doc", "item").agg(F.count_distinct("window").alias("hits"))
+        wanted = saved(_with_slots(own, "item", width).select("item", "own", "window").distinct())
+        sizes = wanted.groupBy("item").agg(F.count_distinct("own").alias("n"))
+        held = docs.select("doc", F.explode(_all_windows(F.col("text"), width)).alias("window"))
+        hits = held.join(broadcast_if_small(wanted), "window").groupBy("doc", "item").agg(F.count_distinct("own").alias("hits"))
         found = found.union(
             hits.join(sizes, "item").where(F.col("hits") >= share * F.col("n"))
             .select("doc", "item", F.lit(width).alias("width"), "n", (F.col("hits") / F.col("n")).alias("found_share")))
@@ -114,10 +144,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         texts = docs.join(broadcast_if_small(pairs.select("doc").distinct()), "doc", "left_semi")
         asked = (_with_slots(items.where(F.col("width") == width), "item", width)
                  .withColumnsRenamed({"slots": "asked", "place": "own_place"}))
-        hits = saved(_with_slots(texts, "doc", width).join(pairs, "doc").join(asked, ["item", "window"])
-                     .select("doc", "item", "n", "window", "asked", "slots",
+        hits = saved(_with_slots(texts, "doc", width).drop("own").join(pairs, "doc").join(asked, ["item", "window"])
+                     .select("doc", "item", "n", "own", "asked", "slots",
                              F.explode(_occurrences(F.col("place") - F.col("own_place"), F.col("n"))).alias("part")))
-        whole = (hits.groupBy("doc", "item", "part").agg((F.count_distinct("window") / F.first("n")).alias("held"))
+        whole = (hits.groupBy("doc", "item", "part").agg((F.count_distinct("own") / F.first("n")).alias("held"))
                  .where(F.col("held") >= share).select("doc", "item", "part"))
         filled = (hits.select("doc", "item", "part", F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
                   .groupBy("doc", "item", "part", "slot.asked", "slot.slots").count())

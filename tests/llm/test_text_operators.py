@@ -214,6 +214,15 @@ def test_benchmark_items_beside_variants_of_themselves(spark):
     assert found[1] == found[2] == 1
 
 
+def test_benchmark_items_with_other_names_at_sentence_starts(spark):
+    item = ("Maria buys 3 books for 12 dollars each. Maria then sells 2 of them to Peter. "
+            "How much money did Maria spend in total?")
+    docs = [(1, item.replace("Maria", "Tom").replace("12", "15")), (2, item), (3, item.lower().replace("maria", "Maria").replace("peter", "Peter"))]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {row.doc_id: row.found_share for row in find_benchmark_items(table(spark, docs), items).collect()}
+    assert found == {1: 1, 2: 1, 3: 1}
+
+
 def test_fingerprints(spark):
     rows = [(k, prose(k, 300)) for k in range(20, 60)]
     near = rows[0][1].rsplit(" ", 20)[0]
