@@ -1,7 +1,8 @@
 """I-Match fingerprints: hashes of a text's informative terms.
 
 Terms in too many or too few documents say little about which text they are
-in. The lexicon holds the terms between both bounds. A text keeps its terms
+in. The lexicon holds the terms between both bounds; copies of a text count as
+one document, so they don't push its terms out. A text keeps its terms
 that are in the lexicon, sorted and without repeats, and is hashed under
 several random subsets of the lexicon, so a change only alters the hashes of
 subsets that hold a changed term.
@@ -21,7 +22,7 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.common import let, literal_array
+from emporia.llm.common import broadcast_if_small, let, literal_array, saved
 
 FAMILIES = 16
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
@@ -37,14 +38,19 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Column:
-    """Terms found in between ``least`` and ``most`` of all documents, as a constant.
+    """Terms found in between ``least`` and ``most`` of all distinct texts, as a constant.
 
     It has at most ``1 / least`` times as many terms as an average document
     has distinct words, however many documents there are. The terms are dealt
     into ``SLOTS`` short arrays, so a look-up reads only one of them.
     """
-    rows = docs.count()
-    counts = docs.select(F.explode(terms(F.col(text_col))).alias("term")).groupBy("term").count()
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    repeated = saved(texts.groupBy("hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    rows = docs.count() - (repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    # Each of k copies counts as 1/k, which adds up to whole numbers without moving any text.
+    counts = (texts.select("hash", terms(F.col("text")).alias("terms")).join(broadcast_if_small(repeated), "hash", "left")
+              .select(F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+              .groupBy("term").agg(F.round(F.sum("part")).alias("count")))
     kept = counts.where((F.col("count") >= least * rows) & (F.col("count") <= most * rows))
     slots: list[list[int]] = [[] for _ in range(SLOTS)]
     for row in kept.select("term").toLocalIterator():

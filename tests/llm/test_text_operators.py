@@ -223,6 +223,15 @@ def test_benchmark_items_with_other_names_at_sentence_starts(spark):
     assert found == {1: 1, 2: 1, 3: 1}
 
 
+def test_copies_do_not_hide_an_edited_text(spark):
+    hot, other = prose(1, 300), prose(2, 300)
+    docs = table(spark, [(k, hot) for k in range(20)] + [(k, prose(k, 300)) for k in range(20, 60)])
+    known = fp.lexicon(docs)
+    edited = " ".join([*hot.split()[:200], *other.split()[:100]])
+    pair = spark.createDataFrame([(hot, edited)], "one string, other string")
+    assert pair.select(fp.likeness(fp.fingerprint(F.col("one"), known), fp.fingerprint(F.col("other"), known))).first()[0] > 0.2
+
+
 def test_fingerprints(spark):
     rows = [(k, prose(k, 300)) for k in range(20, 60)]
     near = rows[0][1].rsplit(" ", 20)[0]
