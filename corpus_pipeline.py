@@ -22,9 +22,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that a model of the labels finds more likely toxic than not."""
+    """Drop documents that a model of the labels finds more likely toxic than not.
+
+    Without any labelled document every score is 0.5, and all documents stay.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return toxicity.score(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    return toxicity.score(docs, model, score_col="_toxicity").where("_toxicity <= 0.5").drop("_toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporia.llm import grammar, main_text, packing, personal_data, secret_scan, token_counts, toxicity
 from emporia.llm import fingerprints as fp
 from emporia.llm.components import components
@@ -232,6 +233,12 @@ def test_copies_do_not_hide_an_edited_text(spark):
     assert pair.select(fp.likeness(fp.fingerprint(F.col("one"), known), fp.fingerprint(F.col("other"), known))).first()[0] > 0.2
 
 
+def test_all_documents_stay_without_toxicity_labels(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = table(spark, ODD)
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch_dir).count() == len(ODD)
+
+
 def test_fingerprints(spark):
     rows = [(k, prose(k, 300)) for k in range(20, 60)]
     near = rows[0][1].rsplit(" ", 20)[0]
