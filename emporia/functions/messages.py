@@ -52,20 +52,25 @@ def _of_type(value: Column, kind: T.DataType) -> Column:
     return value
 
 
-def parse_payload(text: Column, payload: T.StructType) -> Column:
-    """Parse JSON text to a struct; NULL unless the text is one JSON object.
+def with_payload(messages: DataFrame, payload: T.StructType, value_col: str = "value") -> DataFrame:
+    """Add the parsed message as a struct ``data``; NULL unless it is one JSON object.
 
     Texts and lists are read as variants first, which keep their JSON type.
+    The parsed value is used several times, so it is a column of its own:
+    inside one expression it would be parsed again for each use.
     """
     kept = (T.StringType, T.ArrayType)
     raw = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, kept) else f.dataType) for f in payload])
     options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-    parsed = F.from_json(text, raw, options)
-    fields = F.struct(*(_of_type(parsed[f.name], f.dataType).alias(f.name) for f in payload))
+    columns = messages.columns
+    texts = messages.select(*columns, utf8_text(value_col).alias("_text"))
+    parsed = texts.select(*columns, "_text", F.from_json("_text", raw, options).alias("_parsed"))
     # The parser stops after the first value; as a list, text after it shows.
-    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & single & parsed.isNotNull(), fields)
+    trimmed = F.trim("_text", F.lit(JSON_WHITESPACE))
+    single = F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1
+    fields = F.struct(*(_of_type(F.col("_parsed")[f.name], f.dataType).alias(f.name) for f in payload))
+    whole = trimmed.startswith("{") & trimmed.endswith("}") & single & F.col("_parsed").isNotNull()
+    return parsed.select(*columns, F.when(whole, fields).alias("data"))
 
 
 def parse_clicks(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -74,8 +79,7 @@ def parse_clicks(messages: DataFrame, value_col: str = "value") -> DataFrame:
     A message whose value is NULL, not UTF-8 or not a JSON object becomes a
     row of NULLs, as live ingest keeps it. Text fields are kept exactly.
     """
-    data = parse_payload(utf8_text(value_col), schemas.CLICK_PAYLOAD).alias("data")
-    return messages.select(data).select(
+    return with_payload(messages.select(value_col), schemas.CLICK_PAYLOAD, value_col).select(
         *[F.col(f"data.{c}").alias(c) for c in schemas.CLICK_FIELDS],
         event_time(F.col("data.timestamp")).alias("event_time"),
     )
@@ -87,9 +91,8 @@ def parse_orders(messages: DataFrame, value_col: str = "value") -> DataFrame:
     A field of the wrong JSON type is NULL and leaves the others intact; a
     quoted "NaN" amount is a string, hence NULL too.
     """
-    data = parse_payload(utf8_text(value_col), schemas.ORDER_PAYLOAD).alias("data")
     amount = F.col("data.amount")
-    return messages.select(data).select(
+    return with_payload(messages.select(value_col), schemas.ORDER_PAYLOAD, value_col).select(
         F.col("data.order_id").alias("order_id"),
         F.col("data.user_id").alias("user_id"),
         F.col("data.status").alias("status"),

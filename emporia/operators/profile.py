@@ -131,13 +131,12 @@ def delivery_lag(messages: DataFrame, topic: str) -> DataFrame:
     hour. Messages published before their event time count with a negative
     lag.
     """
-    from emporia.functions.messages import event_time, parse_payload, utf8_text
+    from emporia.functions.messages import event_time, with_payload
     from emporia import schemas
 
     payload = schemas.CLICK_PAYLOAD if topic == "clicks" else schemas.ORDER_PAYLOAD
-    ts = parse_payload(utf8_text("value"), payload).getField("timestamp")
-    lag = F.unix_micros(F.col("publish_time")) - F.unix_micros(event_time(ts))
-    rows = messages.select((lag / F.lit(1_000_000.0)).alias("lag_sec"))
+    lag = F.unix_micros(F.col("publish_time")) - F.unix_micros(event_time("data.timestamp"))
+    rows = with_payload(messages, payload).select((lag / F.lit(1_000_000.0)).alias("lag_sec"))
     q = F.percentile_approx("lag_sec", [0.5, 0.9, 0.99], 10000)
     return rows.agg(
         F.count(F.lit(1)).alias("n_messages"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emporia import schemas
-from emporia.functions.messages import parse_clicks, parse_orders, parse_payload, utf8_text
+from emporia.functions.messages import parse_clicks, parse_orders, with_payload
 from emporia.operators import clicks as click_ops
 from emporia.operators import orders as order_ops
 from emporia.operators import quality
@@ -135,8 +135,7 @@ def malformed_messages(messages: DataFrame, kind: str) -> DataFrame:
     """
     payload = schemas.CLICK_PAYLOAD if kind == "clicks" else schemas.ORDER_PAYLOAD
     required = "user_id" if kind == "clicks" else "order_id"
-    field_value = parse_payload(utf8_text("value"), payload).getField(required)
-    return messages.filter(field_value.isNull()).select("msg_offset", "partition_id", "publish_time", "key", "value")
+    return with_payload(messages, payload).where(F.col(f"data.{required}").isNull()).select("msg_offset", "partition_id", "publish_time", "key", "value")
 
 
 def quarantine(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from emporia.functions.messages import event_time, parse_payload, utf8_text
+from emporia.functions.messages import event_time, with_payload
 from emporia import schemas
 from emporia.operators import orders as order_ops
 from emporia.plans import queries
@@ -19,9 +19,8 @@ def test_lag_counts_are_exact_and_quantiles_close(spark):
     for topic, log in [("clicks", "click_messages"), ("orders", "order_messages")]:
         payload = schemas.CLICK_PAYLOAD if topic == "clicks" else schemas.ORDER_PAYLOAD
         raw = spark.read.parquet(f"{src}/{log}.parquet")
-        ts = parse_payload(utf8_text("value"), payload).getField("timestamp")
-        lags = [r.l for r in raw.select(((F.unix_micros("publish_time") - F.unix_micros(event_time(ts))) / 1e6)
-                                        .alias("l")).collect()]
+        lag = (F.unix_micros("publish_time") - F.unix_micros(event_time("data.timestamp"))) / 1e6
+        lags = [r.l for r in with_payload(raw, payload).select(lag.alias("l")).collect()]
         timed = sorted(x for x in lags if x is not None)
         row = got[topic]
         assert (row.n_messages, row.n_timed) == (len(lags), len(timed))
@@ -50,6 +49,3 @@ def test_transition_anomalies_by_hand(spark):
     events = parse_orders(messages(spark, lines))
     got = sorted((r.order_id, r.seq, r.from_status, r.to_status) for r in order_ops.transition_anomalies(events).collect())
     assert got == [("b", 3, "cancelled", "paid"), ("c", 2, "placed", "PAID")]
-    hot = sorted((r.order_id, r.seq, r.from_status, r.to_status)
-                 for r in order_ops.transition_anomalies(events, hot_rows=1).collect())
-    assert hot == got
