@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import fingerprints as fp
-from emporia.llm import grammar, main_text, packing, personal_data, secret_scan, spans, token_counts, toxicity
-from emporia.llm.common import shared_folder
+from emporia.llm import grammar, main_text, packing, personal_data, quality, secret_scan, spans, token_counts, toxicity
+from emporia.llm.centroids import cluster_vectors
+from emporia.llm.common import saved, shared_folder
 from emporia.llm.decontamination import find_benchmark_items
+from emporia.llm.fill_in_middle import fill_in_middle, original_text
 from emporia.llm.near_duplicates import near_duplicates
 from emporia.llm.neighbours import with_following
 
@@ -118,3 +120,26 @@ def token_counts_after_cleaning(spark: SparkSession, source_dir: str) -> DataFra
     edits = F.array(edit(F.lit(0).cast("long"), line, ""), edit(size, size, " (end)"))
     counted = token_counts.recount(_table(spark, source_dir, "documents").withColumn("edits", edits))
     return counted.select("doc_id", "n_tokens", "edited_tokens", "recoded_chars", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with a digest of the cluster's centroid."""
+    found = cluster_vectors(_table(spark, source_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every rearranged text and of the text restored from it."""
+    made = fill_in_middle(_table(spark, source_dir, "documents"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document, learning only from labels outside a held-out fifth."""
+    measured = saved(quality.statistics(_table(spark, source_dir, "documents")))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit(measured, _table(spark, source_dir, "labels").where(~held_out))
+    scored = measured.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
