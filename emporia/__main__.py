@@ -2,7 +2,7 @@
 
     python -m emporia --lake s3a://bucket/lake refresh [--fail-on-check]
     python -m emporia --lake ... replay --log s3a://bucket/topics/clicks --kind clicks
-    python -m emporia --lake ... ingest --log ... --kind orders --checkpoint ... [--every "1 minute"]
+    python -m emporia --lake ... ingest --log ... --kind orders --checkpoint ... [--start earliest] [--every "1 minute"]
     python -m emporia --lake ... summary-stream --clicks ... --orders ... --checkpoint ...
 
 Topic logs are Parquet folders; with ``--kafka host:port`` the ``--log``
@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--log", required=True)
     run.add_argument("--kind", choices=["clicks", "orders"], required=True)
     run.add_argument("--checkpoint", required=True)
-    run.add_argument("--every", help="processing-time trigger; without it, drain what is there and stop")
+    run.add_argument("--start", choices=["latest", "earliest"], default="latest",
+                     help="where the first start begins; latest skips the messages that are already there")
+    run.add_argument("--every", help="processing-time trigger; without it, read what is there and stop")
 
     live = sub.add_parser("summary-stream", help="keep the user summary current from both topics")
     live.add_argument("--clicks", required=True)
@@ -67,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "replay":
         print(layers.replay(lake, _topic(args.log, args.kafka), args.kind))
     elif args.command == "ingest":
-        query, _ = ingest.ingest(lake, _topic(args.log, args.kafka), args.kind, args.checkpoint, args.every)
+        run_ingest = ingest.ingest_live if args.start == "latest" else ingest.ingest
+        query, _ = run_ingest(lake, _topic(args.log, args.kafka), args.kind, args.checkpoint, args.every)
         if args.every:
             query.awaitTermination()
     else:

@@ -36,6 +36,11 @@ def _user_summary() -> str:
     return summary_of(_distinct_clicks(), _order_state())
 
 
+def _over_silver(name: str) -> str:
+    """The statement in ``duckdb/<name>.sql``, which reads silver_clicks and silver_orders."""
+    return f"WITH silver_clicks AS ({_distinct_clicks()}), silver_orders AS ({_order_state()}) SELECT * FROM ({_part(name)})"
+
+
 def _clicks_per_user() -> str:
     return f"""
 WITH s AS ({_distinct_clicks()})
@@ -414,6 +419,10 @@ ORDER_CURRENT_STATUS = _order_current_status()
 ORDER_PLACED_ATTRIBUTES = _order_placed_attributes()
 ORPHAN_ORDERS = _orphan_orders()
 ORDER_TRANSITION_ANOMALIES = _order_transition_anomalies()
+LAST_CLICK_BEFORE_ORDERS = _over_silver("last_click_before_orders")
+USER_VISITS = _over_silver("user_visits")
+DAILY_SHOP_REPORT = _over_silver("daily_shop_report")
+BOUGHT_TOGETHER = _over_silver("bought_together")
 PARSED_CLICKS = _parse_clicks()
 PARSED_ORDERS = _parse_orders()
 REPLAYED_CLICKS = _replay_clicks()
@@ -459,6 +468,10 @@ STATEMENTS = {
     "order_placed_attributes": ORDER_PLACED_ATTRIBUTES,
     "orphan_orders": ORPHAN_ORDERS,
     "order_transition_anomalies": ORDER_TRANSITION_ANOMALIES,
+    "order_last_click": LAST_CLICK_BEFORE_ORDERS,
+    "user_visits": USER_VISITS,
+    "daily_shop_report": DAILY_SHOP_REPORT,
+    "bought_together": BOUGHT_TOGETHER,
 }
 
 # Jobs over the topic logs (some with bronze), by job name.

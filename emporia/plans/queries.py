@@ -15,7 +15,7 @@ from emporia import schemas
 from emporia.functions.messages import encode_messages, parse_clicks, parse_orders, with_items_array, with_items_text
 from emporia.operators import clicks as click_ops
 from emporia.operators import orders as order_ops
-from emporia.operators import profile, quality, summary
+from emporia.operators import journeys, profile, quality, reports, summary
 from emporia.operators.sequence import number_within_groups
 from emporia.functions.ordering import event_order
 from emporia.plans import layers, models
@@ -52,6 +52,14 @@ def _silvers(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame
     )
 
 
+def _stored_silvers(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Both silver tables written once, for jobs that read them several times."""
+    lake = Lakehouse.for_run(spark, job)
+    layers.silver_clicks(lake, _bronze_clicks(spark, source_dir))
+    layers.silver_orders(lake, _bronze_orders(spark, source_dir))
+    return layers.read_silver_clicks(lake), layers.read_silver_orders(lake)
+
+
 # --- gold ------------------------------------------------------------------
 
 def gold_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,6 +346,33 @@ def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_ops.orphan_orders(_bronze_orders(spark, source_dir))
 
 
+# --- journeys and reports --------------------------------------------------
+
+def order_last_click(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its user's last click before it."""
+    return journeys.last_click_before_orders(*_stored_silvers(spark, source_dir, "order_last_click"))
+
+
+def user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks grouped into visits by pauses of more than 30 minutes."""
+    return journeys.user_visits(_silvers(spark, source_dir)[0])
+
+
+def daily_shop_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks, visitors, orders, buyers and revenue per day."""
+    return reports.daily_shop_report(*_silvers(spark, source_dir))
+
+
+def fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Durations between order statuses, week by week."""
+    return reports.fulfilment_times(_bronze_orders(spark, source_dir))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in the same orders, with their lift over chance."""
+    return reports.bought_together(_silvers(spark, source_dir)[1])
+
+
 # --- streaming -------------------------------------------------------------
 
 def _stream_lake(spark: SparkSession, job: str) -> Lakehouse:

@@ -219,10 +219,18 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
-    """Create a small bookkeeping file; unless ``replace``, fail if it exists."""
+    """Create a small bookkeeping file; unless ``replace``, fail if it exists.
+
+    A new file gets its name when it is complete, so a crash leaves no half of it.
+    """
     jpath, fs = _hadoop_path(spark, path)
-    out = fs.create(jpath, replace)
+    if not replace and fs.exists(jpath):
+        raise FileExistsError(path)
+    target = jpath if replace else _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}")[0]
+    out = fs.create(target, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not replace and not fs.rename(target, jpath):
+        raise FileExistsError(path)

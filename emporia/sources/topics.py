@@ -9,6 +9,7 @@ the same columns, so the parsing and ingest code never knows which it got.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia import schemas
+from emporia.sources.tables import read_small_text, write_small_text
+
+START_FILE = "_start_offsets"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -24,6 +29,8 @@ class Topic:
 
     ``path`` is a Parquet file or folder of the offline log. With
     ``kafka_servers`` set, ``name`` is the Kafka topic and ``path`` unused.
+    ``starting_offsets`` is where a stream begins that has no checkpoint yet:
+    "earliest", or "latest" to skip the messages that are already there.
     """
 
     path: str | None = None
@@ -32,12 +39,12 @@ class Topic:
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
 
-    def _kafka(self, reader):
+    def _kafka(self, reader, starting_offsets: str):
         return (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", self.kafka_servers)
             .option("subscribe", self.name)
-            .option("startingOffsets", self.starting_offsets)
+            .option("startingOffsets", starting_offsets)
         )
 
     @staticmethod
@@ -57,14 +64,42 @@ class Topic:
         Opening a missing log fails here, before any table is touched.
         """
         if self.kafka_servers:
-            reader = self._kafka(spark.read).option("endingOffsets", "latest")
+            reader = self._kafka(spark.read, "earliest").option("endingOffsets", "latest")
             return self._from_kafka(reader.load())
         return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Messages as an unbounded stream; new log files are new messages."""
+    def start_offsets(self, spark: SparkSession, checkpoint: str) -> list[tuple[int | None, int]]:
+        """The last offset to skip in each partition of an offline log, stored with ``checkpoint``.
+
+        They are the log's last ones when a stream with this checkpoint first
+        starts. Later starts use the stored offsets, so messages that arrived
+        in between are read.
+        """
+        marker = f"{checkpoint.rstrip('/')}/{START_FILE}"
+        stored = read_small_text(spark, marker)
+        if stored is None:
+            last = self.read(spark).groupBy("partition_id").agg(
+                F.max("msg_offset"), F.count_if(F.col("msg_offset").isNull())).collect()
+            if any(unplaced for _, _, unplaced in last):
+                raise ValueError(f"{self.path} has messages without offsets, so it has no latest position")
+            stored = json.dumps([[partition, offset] for partition, offset, _ in last])
+            write_small_text(spark, marker, stored)
+        return [tuple(pair) for pair in json.loads(stored)]
+
+    def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """Messages as an unbounded stream; new log files are new messages.
+
+        ``checkpoint`` is the folder of the query that will read the stream.
+        """
         if self.kafka_servers:
-            return self._from_kafka(self._kafka(spark.readStream).load())
+            return self._from_kafka(self._kafka(spark.readStream, self.starting_offsets).load())
+        messages = self._read_log_stream(spark)
+        if self.starting_offsets == "latest":
+            for partition, offset in self.start_offsets(spark, checkpoint):
+                messages = messages.where(~F.col("partition_id").eqNullSafe(F.lit(partition)) | (F.col("msg_offset") > offset))
+        return messages
+
+    def _read_log_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)

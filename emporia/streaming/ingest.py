@@ -17,7 +17,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,12 +120,22 @@ def ingest(lake: Lakehouse, topic: Topic, kind: str, checkpoint: str,
     returns after every available message has been written.
     """
     writer = bronze_writer(lake, kind, load_id_for(lake, checkpoint))
-    query = start(topic.read_stream(lake.spark), writer, checkpoint, processing_time)
+    query = start(topic.read_stream(lake.spark, checkpoint), writer, checkpoint, processing_time)
     if processing_time is None:
         query.awaitTermination()
     return query, writer
 
 
+def ingest_live(lake: Lakehouse, topic: Topic, kind: str, checkpoint: str,
+                processing_time: str | None = None) -> tuple[StreamingQuery, BatchWriter]:
+    """``ingest`` from the topic's latest position, as live consumers start by default.
+
+    The first start skips the messages that are already there. Every restart
+    goes on with the first unread message.
+    """
+    return ingest(lake, replace(topic, starting_offsets="latest"), kind, checkpoint, processing_time)
+
+
 def read_bronze(lake: Lakehouse, kind: str) -> DataFrame:
     """Bronze rows without the bookkeeping columns."""
     payload = schemas.BRONZE_CLICKS if kind == "clicks" else schemas.BRONZE_ORDERS

@@ -82,7 +82,7 @@ def dedup_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time
         if on_batch:
             on_batch()
 
-    query = start(distinct_click_stream(topic.read_stream(lake.spark)), sink, checkpoint, processing_time)
+    query = start(distinct_click_stream(topic.read_stream(lake.spark, checkpoint)), sink, checkpoint, processing_time)
     return _drain(query, processing_time)
 
 
@@ -123,7 +123,7 @@ def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
         if on_batch:
             on_batch()
 
-    query = start(topic.read_stream(lake.spark), sink, checkpoint, processing_time)
+    query = start(topic.read_stream(lake.spark, checkpoint), sink, checkpoint, processing_time)
     return _drain(query, processing_time, wait)
 
 
@@ -131,7 +131,7 @@ def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_
                    checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Running count of parsed messages per ``column`` value into ``table``."""
     parse = parse_clicks if kind == "clicks" else parse_orders
-    counts = parse(topic.read_stream(lake.spark)).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    counts = parse(topic.read_stream(lake.spark, checkpoint)).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lake.replace(table, batch)
@@ -170,7 +170,7 @@ def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time:
         if on_batch:
             on_batch()
 
-    counts = click_counts_stream(topic.read_stream(spark))
+    counts = click_counts_stream(topic.read_stream(spark, checkpoint))
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return _drain(writer.start(), processing_time, wait)

@@ -35,7 +35,7 @@ def tap(lake: Lakehouse, topic: Topic, checkpoint: str, print_rows: int = 20,
         decoded(batch).show(print_rows, truncate=False)
         writer(batch, batch_id)
 
-    query = start(topic.read_stream(lake.spark), sink, checkpoint, processing_time)
+    query = start(topic.read_stream(lake.spark, checkpoint), sink, checkpoint, processing_time)
     if processing_time is None:
         query.awaitTermination()
     return query
@@ -52,7 +52,7 @@ def console_tap(lake: Lakehouse, topic: Topic, checkpoint: str, print_rows: int
     Nothing is kept; each micro-batch is printed untruncated.
     """
     writer = (
-        decoded(topic.read_stream(lake.spark)).writeStream.format("console")
+        decoded(topic.read_stream(lake.spark, checkpoint)).writeStream.format("console")
         .option("truncate", "false")
         .option("numRows", str(print_rows))
         .option("checkpointLocation", checkpoint)

@@ -174,3 +174,43 @@ def test_kafka_columns_map_to_the_log_layout(spark):
     mapped = Topic._from_kafka(kafka_rows)
     assert mapped.columns == ["msg_offset", "partition_id", "topic", "key", "value", "publish_time"]
     assert (mapped.first().msg_offset, mapped.first().partition_id) == (7, 2)
+
+
+def test_live_ingest_skips_the_backlog_and_misses_nothing_after(spark, lake, scratch_dir):
+    log = messages(spark, ORDER_LINES + ORDER_LINES)  # partitions 0 to 2, offsets 0 to 21
+    folder, checkpoint = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "k")
+    log.where("msg_offset < 7").write.parquet(folder)
+    topic = Topic(path=folder)
+    ingest.ingest_live(lake, topic, "orders", checkpoint)
+    assert ingest.read_bronze(lake, "orders").count() == 0
+
+    # Later messages count even in a partition that is new or has no number.
+    odd = log.where("msg_offset = 8").selectExpr("msg_offset", "int(null) partition_id", "topic", "key", "value", "publish_time")
+    log.where("msg_offset BETWEEN 7 AND 15 AND msg_offset != 8").union(odd).write.mode("append").parquet(folder)
+    ingest.ingest_live(lake, topic, "orders", checkpoint)
+    assert rows(ingest.read_bronze(lake, "orders")) == rows(parse_orders(log.where("msg_offset BETWEEN 7 AND 15")))
+
+    # What arrives while the ingest is stopped is read on the next start, once.
+    log.where("msg_offset > 15").write.mode("append").parquet(folder)
+    for _ in range(2):
+        ingest.ingest_live(lake, topic, "orders", checkpoint)
+        assert rows(ingest.read_bronze(lake, "orders")) == rows(parse_orders(log.where("msg_offset >= 7")))
+
+
+def test_first_start_that_fails_keeps_its_position(spark, lake, scratch_dir):
+    log = messages(spark, ORDER_LINES)
+    folder, checkpoint = os.path.join(scratch_dir, "o"), os.path.join(scratch_dir, "k")
+    log.where("msg_offset < 4").write.parquet(folder)
+    topic = Topic(path=folder, starting_offsets="latest")
+    topic.read_stream(spark, checkpoint)  # the position is stored, but no query ever ran
+    log.where("msg_offset >= 4").write.mode("append").parquet(folder)
+    ingest.ingest_live(lake, topic, "orders", checkpoint)
+    assert rows(ingest.read_bronze(lake, "orders")) == rows(parse_orders(log.where("msg_offset >= 4")))
+
+
+def test_a_log_without_offsets_has_no_latest_position(spark, scratch_dir):
+    log = messages(spark, ORDER_LINES[:2]).selectExpr(
+        "bigint(null) msg_offset", "partition_id", "topic", "key", "value", "publish_time")
+    log.write.parquet(os.path.join(scratch_dir, "o"))
+    with pytest.raises(ValueError, match="no latest position"):
+        Topic(path=os.path.join(scratch_dir, "o"), starting_offsets="latest").read_stream(spark, os.path.join(scratch_dir, "k"))
