@@ -362,6 +362,18 @@ UNION ALL
 SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {on})"""
 
 
+def _backfilled_orders() -> str:
+    """Bronze and one row for each distinct event of the log that it lacks."""
+    fields = "order_id, user_id, status, amount, items, \"timestamp\""
+    return f"""
+WITH stored AS ({_BRONZE_ORDERS_AS_ARRAYS}), parsed AS ({_parse_orders()})
+SELECT * FROM stored
+UNION ALL
+SELECT missing.*, parsed.event_time FROM (
+    SELECT {fields} FROM parsed WHERE order_id IS NOT NULL EXCEPT SELECT {fields} FROM stored
+) missing, LATERAL (SELECT min(event_time) AS event_time FROM parsed p WHERE p."timestamp" = missing."timestamp") parsed"""
+
+
 def _stream_event_type_counts() -> str:
     return f"SELECT event_type, CAST(count(*) AS BIGINT) AS event_count FROM ({_parse_clicks()}) GROUP BY event_type"
 
@@ -423,6 +435,8 @@ LAST_CLICK_BEFORE_ORDERS = _over_silver("last_click_before_orders")
 USER_VISITS = _over_silver("user_visits")
 DAILY_SHOP_REPORT = _over_silver("daily_shop_report")
 BOUGHT_TOGETHER = _over_silver("bought_together")
+ORDER_EVENTS_WITHOUT_USER = _part("order_events_without_user")
+BACKFILLED_ORDERS = _backfilled_orders()
 PARSED_CLICKS = _parse_clicks()
 PARSED_ORDERS = _parse_orders()
 REPLAYED_CLICKS = _replay_clicks()
@@ -472,6 +486,7 @@ STATEMENTS = {
     "user_visits": USER_VISITS,
     "daily_shop_report": DAILY_SHOP_REPORT,
     "bought_together": BOUGHT_TOGETHER,
+    "erase_user_data": ORDER_EVENTS_WITHOUT_USER,
 }
 
 # Jobs over the topic logs (some with bronze), by job name.
@@ -492,6 +507,7 @@ MESSAGE_STATEMENTS = {
     "full_history_user_summary": FULL_HISTORY_SUMMARY,
     "upsert_order_state": UPSERTED_ORDER_STATE,
     "upsert_silver_clicks": UPSERTED_SILVER_CLICKS,
+    "backfill_bronze_orders": BACKFILLED_ORDERS,
     "stream_event_type_counts": PARSED_EVENT_TYPE_COUNTS,
     "stream_status_counts": PARSED_STATUS_COUNTS,
 }

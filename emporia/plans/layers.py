@@ -107,6 +107,11 @@ def parsed_topic(topic: Topic, spark, kind: str) -> DataFrame:
     return parse_clicks(messages) if kind == "clicks" else parse_orders(messages)
 
 
+def as_load(rows: DataFrame, load_id: str) -> DataFrame:
+    """Bronze rows with the bookkeeping columns of one load written as a single batch."""
+    return rows.withColumns({schemas.LOAD_ID: F.lit(load_id), schemas.BATCH_ID: F.lit(0).cast("bigint")})
+
+
 def replay(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
     """Rebuild a bronze table from the whole retained log.
 
@@ -118,10 +123,7 @@ def replay(lake: Lakehouse, topic: Topic, kind: str) -> JobReport:
     rows = parsed_topic(topic, spark, kind)
     required = "user_id" if kind == "clicks" else "order_id"
     table = BRONZE_CLICKS if kind == "clicks" else BRONZE_ORDERS
-    load_id = f"replay-{uuid.uuid4().hex[:12]}"
-    kept = rows.filter(F.col(required).isNotNull()).withColumns(
-        {schemas.LOAD_ID: F.lit(load_id), schemas.BATCH_ID: F.lit(0).cast("bigint")}
-    )
+    kept = as_load(rows.filter(F.col(required).isNotNull()), f"replay-{uuid.uuid4().hex[:12]}")
     n = lake.replace(table, kept, partition_by=(schemas.LOAD_ID, schemas.BATCH_ID))
     log.info("replayed %s: %d rows", table, n)
     return JobReport(table, None, n)

@@ -18,7 +18,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import journeys, profile, quality, reports, summary
 from emporia.operators.sequence import number_within_groups
 from emporia.functions.ordering import event_order
-from emporia.plans import layers, models
+from emporia.plans import layers, maintenance, models
 from emporia.sources.tables import Lakehouse, read_source_table
 from emporia.sources.topics import Topic, publish, source_topic
 from emporia.streaming import ingest, state, tap
@@ -192,6 +192,28 @@ def replay_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.read_bronze(lake, layers.BRONZE_ORDERS)
 
 
+def _stored_bronze_orders(spark: SparkSession, lake: Lakehouse, source_dir: str) -> None:
+    events = layers.as_load(with_items_array(_bronze_orders(spark, source_dir)), "initial")
+    lake.replace(layers.BRONZE_ORDERS, events, partition_by=maintenance.BATCH)
+
+
+def backfill_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append to bronze the retained order messages it lacks; return bronze."""
+    lake = Lakehouse.for_run(spark, "backfill_bronze_orders")
+    _stored_bronze_orders(spark, lake, source_dir)
+    maintenance.backfill_orders(lake, parse_orders(_order_messages(spark, source_dir)))
+    return layers.read_bronze(lake, layers.BRONZE_ORDERS)
+
+
+def erase_user_data(spark: SparkSession, source_dir: str, user_id: str = "1000") -> DataFrame:
+    """Erase one user from every layer; return the order events that remain."""
+    lake = Lakehouse.for_run(spark, "erase_user_data")
+    _stored_bronze_orders(spark, lake, source_dir)
+    lake.replace(layers.BRONZE_CLICKS, layers.as_load(_bronze_clicks(spark, source_dir), "initial"), partition_by=maintenance.BATCH)
+    maintenance.erase_users(lake, [user_id])
+    return with_items_text(layers.read_bronze(lake, layers.BRONZE_ORDERS))
+
+
 def malformed_click_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw click messages a replay drops, written to a quarantine table."""
     lake = Lakehouse.for_run(spark, "malformed_click_messages")

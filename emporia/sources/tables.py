@@ -170,13 +170,23 @@ class Lakehouse:
         self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
-    def append(self, name: str, df: DataFrame) -> int:
+    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         self.schemas.setdefault(name, df.schema)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(name))
-        self._register(name, (), df.schema)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
+    def empty_partition(self, name: str, values: dict[str, object]) -> None:
+        """Overwrite one partition of a table with no rows."""
+        folder = _join(self.path(name), *(f"{column}={value}" for column, value in values.items()))
+        fields = [f for f in self.schema(name) if f.name not in values]
+        self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(folder)
+        self._register(name, tuple(values))
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> int:
         """Replace only the partitions that ``df`` has rows for."""
         self.schemas.setdefault(name, df.schema)
