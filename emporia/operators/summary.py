@@ -54,10 +54,8 @@ def conversion_rate(orders: Column, clicks: Column) -> Column:
     return F.when(clicks > 0, orders / clicks).otherwise(F.lit(0.0))
 
 
-def user_summary(silver_clicks: DataFrame, silver_orders: DataFrame) -> DataFrame:
-    """One row per user and side-of-origin for NULL users."""
-    clicks = clicks_per_user(silver_clicks)
-    orders = orders_per_user(silver_orders)
+def summarise(clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Gold rows from click totals and order totals per user."""
     joined = clicks.join(orders, on="user_id", how="full_outer")
     total_clicks = F.coalesce(F.col("total_clicks"), F.lit(0).cast("bigint"))
     total_orders = F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint"))
@@ -70,6 +68,11 @@ def user_summary(silver_clicks: DataFrame, silver_orders: DataFrame) -> DataFram
     )
 
 
+def user_summary(silver_clicks: DataFrame, silver_orders: DataFrame) -> DataFrame:
+    """One row per user and side-of-origin for NULL users."""
+    return summarise(clicks_per_user(silver_clicks), orders_per_user(silver_orders))
+
+
 def top_users(summary: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with the highest revenue, ranked 1..k.
 

@@ -444,10 +444,10 @@ def stream_dedup_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep silver orders current from the order log stream; return them."""
+    """Keep live orders current from the order log stream; return them."""
     lake = _stream_lake(spark, "stream_order_state")
     state.order_state(lake, source_topic(source_dir, ORDER_LOG), lake.scratch("order-state"))
-    return layers.read_silver_orders(lake)
+    return state.read_live_orders(lake)
 
 
 def stream_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,10 +101,10 @@ def bronze_writer(lake: Lakehouse, kind: str, load_id: str) -> BatchWriter:
 
 
 def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``stream`` into ``sink``; without ``processing_time`` it drains
     what is available now and stops (a bounded, restartable run)."""
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

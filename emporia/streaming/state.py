@@ -1,26 +1,29 @@
 """Stateful streams that keep silver and gold current from the topics.
 
+Every stream appends what a micro-batch contributes, under the batch's own
+partition, and readers merge the batches. No write replaces rows that are
+needed later, so one that is interrupted loses nothing: the restarted stream
+writes the same batch again.
+
 * ``dedup_clicks``: a streaming ``dropDuplicates`` on the five click keys
   keeps every click seen in the state store, so a re-send arriving days
   later emits nothing. No watermark: late copies must still be dropped and
-  late clicks still kept. Each micro-batch's new clicks are written under
-  their batch partition, so a retried batch replaces itself.
-* ``order_state``: every micro-batch is folded into the silver order table
-  with the same idempotent bucket merge as the batch upsert; the table is
-  the state, so a restart resumes from it and a retry changes nothing.
-* ``running_counts``: a streaming count per value, written in complete mode
-  (the result has one row per distinct value, a small table).
-* ``user_summary``: clicks per user are kept by a streaming dedup followed
-  by a streaming count per user (both in the state store, update mode), so
-  each trigger rewrites only the small per-user table; orders are folded
-  into the silver order table as above, and per-user order totals are
-  rebuilt only for the buckets a micro-batch touched; gold joins the two
-  narrow per-user tables after each micro-batch.
+  late clicks still kept.
+* ``order_state``: each micro-batch's events are folded to one partial state
+  per order. Partial states merge in any order and number, so the current
+  orders are the merged states of all batches.
+* ``user_clicks``: clicks per user are kept by a streaming dedup followed by a
+  streaming count (both in the state store). Each batch carries the new totals
+  of the users it touched; totals only grow, so the greatest one counts.
+* ``running_counts``: a streaming count per value; every micro-batch carries
+  the whole, small result and replaces the table.
+* ``user_summary``: gold from the live click totals and live orders.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +32,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders
+from emporia.operators import orders as order_ops
+from emporia.operators.summary import orders_per_user, summarise
 from emporia.plans import layers
-from emporia.operators.summary import MONEY_ACCUMULATOR, conversion_rate
-from emporia.sources.tables import Lakehouse, checkpoint_root, with_bookkeeping
+from emporia.sources.tables import Lakehouse, with_bookkeeping
 from emporia.sources.topics import Topic
 from emporia.streaming.ingest import BOOKKEEPING, BatchWriter, load_id_for, start
 
 STREAM_CLICKS = "silver.clickstream_events_live"
-USER_CLICKS = "gold.user_clicks"
-USER_ORDER_PARTS = "gold.user_orders_by_bucket"
+STREAM_ORDERS = "silver.order_events_live"
+USER_CLICKS = "gold.user_clicks_live"
 
 USER_CLICKS_SCHEMA = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("total_clicks", T.LongType())]
 )
-USER_ORDER_PARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 10)),
-        T.StructField("revenue_rest", T.DoubleType()),
-        T.StructField(layers.BUCKET, T.IntegerType()),
-    ]
-)
 
 _gold_lock = threading.Lock()
 
@@ -61,6 +56,17 @@ def _drain(query: StreamingQuery, processing_time: str | None, wait: bool = True
     return query
 
 
+def _then(writer: BatchWriter, on_batch: Callable[[], None] | None) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch, then call ``on_batch``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        writer(batch, batch_id)
+        if on_batch:
+            on_batch()
+
+    return sink
+
+
 def distinct_click_stream(messages: DataFrame) -> DataFrame:
     """Parsed clicks of a message stream, each distinct click once."""
     return parse_clicks(messages).dropDuplicates(schemas.CLICK_KEY)
@@ -75,13 +81,7 @@ def dedup_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time
         with_bookkeeping(schemas.SILVER_CLICKS),
         partition_by=BOOKKEEPING,
     )
-    writer = BatchWriter(lake, STREAM_CLICKS, load_id, lambda df: df)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        if on_batch:
-            on_batch()
-
+    sink = _then(BatchWriter(lake, STREAM_CLICKS, load_id, lambda df: df), on_batch)
     query = start(distinct_click_stream(topic.read_stream(lake.spark, checkpoint)), sink, checkpoint, processing_time)
     return _drain(query, processing_time)
 
@@ -90,41 +90,24 @@ def read_live_clicks(lake: Lakehouse) -> DataFrame:
     return lake.read(STREAM_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
 
 
-def order_parts(silver_orders: DataFrame) -> DataFrame:
-    """Orders and exact revenue per silver order bucket and user."""
-    return silver_orders.groupBy(layers.BUCKET, "user_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(F.col("amount").try_cast(MONEY_ACCUMULATOR)).alias("revenue"),
-        F.sum(F.when(F.col("amount").try_cast(MONEY_ACCUMULATOR).isNull(), F.col("amount"))).alias("revenue_rest"),
-    )
+def order_states(messages: DataFrame) -> DataFrame:
+    """Parsed order messages folded to one partial state per order."""
+    return order_ops.merge_states(order_ops.event_states(parse_orders(messages)))
 
 
 def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
-                on_batch=None, per_user_parts: bool = False, wait: bool = True) -> StreamingQuery:
-    """Keep the silver order table current from the order topic.
-
-    With ``per_user_parts`` the per-bucket order totals per user are also
-    rebuilt for the buckets each micro-batch touched; they are a function of
-    those buckets of silver, so a retried batch rebuilds the same rows.
-    """
-    # The table outlives its first micro-batch, so its buckets follow the
-    # session's shuffle partitions rather than the first batch's size.
-    buckets = layers.default_buckets(lake.spark)
+                on_batch=None, wait: bool = True) -> StreamingQuery:
+    """Keep the live order states current from the order topic."""
+    schema = order_states(lake.spark.createDataFrame([], schemas.TOPIC_MESSAGE)).schema
+    lake.create_if_absent(STREAM_ORDERS, with_bookkeeping(schema), partition_by=BOOKKEEPING)
+    writer = BatchWriter(lake, STREAM_ORDERS, load_id_for(lake, checkpoint), order_states)
+    query = start(topic.read_stream(lake.spark, checkpoint), _then(writer, on_batch), checkpoint, processing_time)
+    return _drain(query, processing_time, wait)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        events = parse_orders(batch)
-        layers.upsert_orders(lake, events, buckets=buckets)
-        if per_user_parts:
-            stored = layers.table_buckets(lake, buckets)
-            touched = events.select(layers.order_bucket(stored).alias(layers.BUCKET)).distinct()
-            silver = lake.spark.read.parquet(lake.path(layers.SILVER_ORDERS)).join(
-                F.broadcast(touched), layers.BUCKET, "left_semi")
-            lake.overwrite_partitions(USER_ORDER_PARTS, order_parts(silver), (layers.BUCKET,))
-        if on_batch:
-            on_batch()
 
-    query = start(topic.read_stream(lake.spark, checkpoint), sink, checkpoint, processing_time)
-    return _drain(query, processing_time, wait)
+def read_live_orders(lake: Lakehouse) -> DataFrame:
+    """Silver orders as of the last micro-batch."""
+    return order_ops.finalize(order_ops.merge_states(lake.read(STREAM_ORDERS)))
 
 
 def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_name: str, table: str,
@@ -136,13 +119,7 @@ def running_counts(lake: Lakehouse, topic: Topic, kind: str, column: str, count_
     def sink(batch: DataFrame, batch_id: int) -> None:
         lake.replace(table, batch)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return _drain(writer.start(), processing_time)
+    return _drain(start(counts, sink, checkpoint, processing_time, output_mode="complete"), processing_time)
 
 
 def click_counts_stream(messages: DataFrame) -> DataFrame:
@@ -152,64 +129,29 @@ def click_counts_stream(messages: DataFrame) -> DataFrame:
 
 def user_clicks(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,
                 on_batch=None, wait: bool = True) -> StreamingQuery:
-    """Keep ``gold.user_clicks`` (distinct clicks per user) current.
-
-    Each micro-batch carries the new totals of the users it touched; they
-    replace those users' rows (NULL user included), so a retried batch
-    writes the same table again.
-    """
-    spark = lake.spark
-    lake.create_if_absent(USER_CLICKS, USER_CLICKS_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = lake.read(USER_CLICKS)
-        kept = current.join(batch, current["user_id"].eqNullSafe(batch["user_id"]), "left_anti")
-        checkpoint_root(spark)
-        merged = kept.unionByName(batch.select("user_id", F.col("total_clicks").cast("bigint"))).checkpoint(eager=True)
-        lake.replace(USER_CLICKS, merged)
-        if on_batch:
-            on_batch()
-
-    counts = click_counts_stream(topic.read_stream(spark, checkpoint))
-    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return _drain(writer.start(), processing_time, wait)
+    """Keep the live totals of distinct clicks per user current."""
+    lake.create_if_absent(USER_CLICKS, with_bookkeeping(USER_CLICKS_SCHEMA), partition_by=BOOKKEEPING)
+    writer = BatchWriter(lake, USER_CLICKS, load_id_for(lake, checkpoint), lambda totals: totals)
+    counts = click_counts_stream(topic.read_stream(lake.spark, checkpoint))
+    query = start(counts, _then(writer, on_batch), checkpoint, processing_time, output_mode="update")
+    return _drain(query, processing_time, wait)
 
 
-def summary_from_parts(user_clicks_df: DataFrame, parts: DataFrame) -> DataFrame:
-    """Gold rows from per-user click totals and per-bucket order totals."""
-    exact, rest = F.sum("revenue").cast("double"), F.sum("revenue_rest")
-    orders = parts.groupBy("user_id").agg(
-        F.sum("total_orders").cast("bigint").alias("total_orders"),
-        (F.coalesce(exact, F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))).alias("total_revenue"),
-    )
-    joined = user_clicks_df.join(orders, on="user_id", how="full_outer")
-    clicks_n = F.coalesce(F.col("total_clicks"), F.lit(0).cast("bigint"))
-    orders_n = F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint"))
-    return joined.select(
-        "user_id",
-        clicks_n.alias("total_clicks"),
-        orders_n.alias("total_orders"),
-        F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
-        conversion_rate(orders_n, clicks_n).alias("conversion_rate"),
-    )
+def read_user_clicks(lake: Lakehouse) -> DataFrame:
+    """Distinct clicks per user as of the last micro-batch."""
+    return lake.read(USER_CLICKS).groupBy("user_id").agg(F.max("total_clicks").alias("total_clicks"))
 
 
 def refresh_gold(lake: Lakehouse) -> None:
-    """Recompute gold from the live per-user click and order totals."""
+    """Recompute gold from the live click totals and live orders."""
     with _gold_lock:
-        if not lake.exists(USER_CLICKS):
-            return
-        if lake.exists(USER_ORDER_PARTS):
-            parts = lake.spark.read.schema(USER_ORDER_PARTS_SCHEMA).parquet(lake.path(USER_ORDER_PARTS))
-        else:
-            parts = lake.spark.createDataFrame([], USER_ORDER_PARTS_SCHEMA)
-        lake.replace(layers.GOLD_SUMMARY, summary_from_parts(lake.read(USER_CLICKS), parts))
+        if lake.exists(USER_CLICKS) and lake.exists(STREAM_ORDERS):
+            lake.replace(layers.GOLD_SUMMARY, summarise(read_user_clicks(lake), orders_per_user(read_live_orders(lake))))
 
 
 def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_checkpoint: str,
                  order_checkpoint: str, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Maintain per-user clicks, silver orders and gold from both topics.
+    """Maintain per-user clicks, live orders and gold from both topics.
 
     With the default trigger both streams drain what is available, then
     gold is computed once; with ``processing_time`` gold follows every
@@ -219,8 +161,7 @@ def user_summary(lake: Lakehouse, click_topic: Topic, order_topic: Topic, click_
     # Both streams run at once; a bounded run waits for both, then builds gold.
     queries = [
         user_clicks(lake, click_topic, click_checkpoint, processing_time, on_batch=hook, wait=False),
-        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook, per_user_parts=True,
-                    wait=False),
+        order_state(lake, order_topic, order_checkpoint, processing_time, on_batch=hook, wait=False),
     ]
     if processing_time is None:
         for query in queries:

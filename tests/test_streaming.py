@@ -79,7 +79,7 @@ def test_stream_dedup_and_order_state_equal_batch(spark, lake, scratch_dir):
     state.dedup_clicks(lake, click_topic, os.path.join(scratch_dir, "k0"))
     assert rows(state.read_live_clicks(lake)) == rows(click_ops.distinct_clicks(parse_clicks(clicks)))
     state.user_summary(lake, click_topic, order_topic, os.path.join(scratch_dir, "k1"), os.path.join(scratch_dir, "k2"))
-    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(parse_orders(orders)))
+    assert rows(state.read_live_orders(lake)) == rows(order_ops.fold_orders(parse_orders(orders)))
     silver_clicks = click_ops.distinct_clicks(parse_clicks(clicks))
     expected = summary.user_summary(silver_clicks, order_ops.fold_orders(parse_orders(orders)))
     assert rows(lake.read(layers.GOLD_SUMMARY)) == rows(expected)
@@ -214,3 +214,48 @@ def test_a_log_without_offsets_has_no_latest_position(spark, scratch_dir):
     log.write.parquet(os.path.join(scratch_dir, "o"))
     with pytest.raises(ValueError, match="no latest position"):
         Topic(path=os.path.join(scratch_dir, "o"), starting_offsets="latest").read_stream(spark, os.path.join(scratch_dir, "k"))
+
+
+class FailingLake(Lakehouse):
+    """Stops in the middle of its n-th write: part of the rows are stored, then an error ends the query."""
+
+    def fail_at(self, write: int) -> None:
+        self.left = write
+
+    def _next(self, name, df, write):
+        self.left -= 1
+        if self.left == 0:
+            write(name, df.limit(1))
+            raise OSError("interrupted")
+        return write(name, df)
+
+    def overwrite_partitions(self, name, df, partition_by):
+        return self._next(name, df, lambda n, d: Lakehouse.overwrite_partitions(self, n, d, partition_by))
+
+    def replace(self, name, df, partition_by=()):
+        return self._next(name, df, lambda n, d: Lakehouse.replace(self, n, d, partition_by))
+
+
+@pytest.mark.parametrize("write", [1, 3])
+@pytest.mark.parametrize("stream", ["clicks", "orders", "totals", "counts"])
+def test_an_interrupted_write_loses_nothing(spark, scratch_dir, stream, write):
+    from pyspark.errors import StreamingQueryException
+
+    lines = ORDER_LINES if stream == "orders" else CLICK_LINES + CLICK_LINES[:3]
+    log = messages(spark, lines)
+    topic = Topic(path=write_log(log, os.path.join(scratch_dir, "log"), 3), max_files_per_trigger=1)
+    lake, checkpoint = FailingLake(spark, os.path.join(scratch_dir, "lake")), os.path.join(scratch_dir, "k")
+    clicks = click_ops.distinct_clicks(parse_clicks(log))
+    run, read, expected = {
+        "clicks": (state.dedup_clicks, state.read_live_clicks, clicks),
+        "orders": (state.order_state, state.read_live_orders, order_ops.fold_orders(parse_orders(log))),
+        "totals": (state.user_clicks, state.read_user_clicks, summary.clicks_per_user(clicks)),
+        "counts": (lambda lake, topic, k: state.running_counts(lake, topic, "clicks", "page", "n", "gold.pages", k),
+                   lambda lake: lake.read("gold.pages"), parse_clicks(log).groupBy("page").count()),
+    }[stream]
+    lake.fail_at(write)
+    with pytest.raises(StreamingQueryException, match="interrupted"):
+        run(lake, topic, checkpoint)
+    lake.fail_at(0)
+    run(lake, topic, checkpoint)
+    assert rows(read(lake)) == rows(expected)
