@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.sources.tables import checkpoint_root
@@ -23,6 +23,12 @@ def saved(df: DataFrame, parts: int | None = None) -> DataFrame:
     return (df.coalesce(parts) if parts else df).checkpoint()
 
 
+def saved_with(df: DataFrame, *totals: Column, parts: int | None = None) -> tuple[DataFrame, dict]:
+    """``saved``, with totals over its rows from the same job. The table must not be empty."""
+    seen = Observation()
+    return saved(df.observe(seen, *totals), parts), seen.get
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new folder's path beside the checkpoints, seen by all executors."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid4().hex}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.common import saved
+from emporia.llm.common import saved, saved_with
 
 
 def _hang(edges: DataFrame) -> DataFrame:
@@ -34,10 +34,11 @@ def components(links: DataFrame, parts: int | None = None) -> DataFrame:
     a, b = links.columns
     edges = saved(
         links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), parts)
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.toDF("root", "node")
-        state = now
-        edges = saved(_shorten(_hang(edges)), parts)
+    if edges.isEmpty():
+        return edges.toDF("root", "node")
+    digest = F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")
+    before, now = None, {}
+    while now != before:
+        before = now
+        edges, now = saved_with(_shorten(_hang(edges)), *digest, parts=parts)
+    return edges.toDF("root", "node")

@@ -11,9 +11,8 @@ With 32 bands of 4 values, two documents of similarity 0.75 share no bucket
 with a probability of 5 in a million.
 
 Buckets can be as large as the largest family of copies. Copies with equal sets
-are one node. Within a bucket, each node is first compared with two leaders of
-other components; rounds with newly drawn leaders follow until two in a row
-find no new link. This joins large families without pairing their members.
+are one node. Within a bucket, each node is first compared with a few leaders.
+This joins large families without pairing their members.
 
 Nodes in buckets that still hold several components are then compared exactly.
 With all shingles in one order, rare ones first, two similar sets share one
@@ -38,7 +37,7 @@ from emporia.llm.shingles import WORDS, mix, shingle_set, similar
 
 ROWS, BANDS = 4, 32
 PERMUTATIONS = ROWS * BANDS // 2
-QUIET_ROUNDS = 2
+ORDERS = 2
 LEAST_PARTS, ROWS_PER_PART = 12, 200_000
 TALLY_SLOTS = 1 << 20
 
@@ -109,19 +108,22 @@ def _confirm(percent: int):
     return run
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of a bucket's members with two of its leaders, across components."""
-    rank = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
-    member = F.struct(rank.alias("rank"), "node", "label", "n")
-    rows = (buckets.join(labels, "node", "left")
-            .select("bucket", "node", "n", F.coalesce("label", "node").alias("label")))
-    leaders = (rows.groupBy("bucket")
-               .agg(F.min(member).alias("first"), F.max(member).alias("last"),
-                    F.min("label").alias("low"), F.max("label").alias("high"))
-               .where("low < high").select("bucket", F.array("first", "last").alias("leaders")))
-    return (rows.join(leaders, "bucket")
-            .select("node", "n", "label", F.explode("leaders").alias("leader"))
-            .where("label != leader.label")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar."""
+    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
+
+
+def _led(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket's members with its leaders, the first and the last by several random orders.
+
+    An order is the same in all buckets, so a family has few leaders in all.
+    """
+    places = [F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n") for turn in range(ORDERS)]
+    ends = F.array(*(end(place) for place in places for end in (F.min, F.max)))
+    leaders = buckets.groupBy("bucket").agg(F.array_distinct(ends).alias("leaders"))
+    return (buckets.join(leaders, "bucket").select("node", "n", F.explode("leaders").alias("leader"))
+            .where("node != leader.node")
             .where(100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n"))
             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
             .distinct())
@@ -173,7 +175,7 @@ def _remaining(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     """All pairs across components that can be similar, in buckets that leaders have not settled."""
     rows = (buckets.join(labels, "node", "left")
             .select("bucket", "node", "n", F.coalesce("label", "node").alias("label")))
-    # Among three members, two leaders meet everyone.
+    # Of three members, two are leaders, which meet everyone.
     mixed = (rows.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
              .where("low < high AND members > 3").select("bucket"))
     open_sets = saved(rows.join(mixed, "bucket").select("node", "n", "label").distinct().join(sets, "node"), parts)
@@ -229,26 +231,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .mapInArrow(_sets(words), "node long, key binary, shingles binary")
         .join(wanted, ["node", "key"], "left_semi").dropDuplicates(["node"]).select("node", "shingles"), parts)
 
-    spark = docs.sparkSession
-    labels = spark.createDataFrame([], "label long, node long")
-    tested = links = spark.createDataFrame([], "a long, b long")
-    turn = quiet = 0
-    while True:
-        last = quiet == QUIET_ROUNDS
-        pairs = _remaining(buckets, labels, sets, percent, parts) if last else _candidates(buckets, labels, percent, turn)
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), parts)
-        found = saved(
-            pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"), parts)
-        turn += 1
-        quiet += 1
-        if not found.isEmpty():
-            quiet = 0
-            links = components(links.union(found), parts)
-            labels = links.toDF("label", "node")
-        if last:
-            break
-        tested = saved(tested.union(pairs), parts)
+    links = saved(_confirmed(_led(buckets, percent), sets, percent), parts)
+    labels = components(links, parts).toDF("label", "node")
+    missed = saved(_confirmed(_remaining(buckets, labels, sets, percent, parts), sets, percent), parts)
+    if not missed.isEmpty():
+        labels = components(labels.toDF("a", "b").union(missed), parts).toDF("label", "node")
 
     classes = (known.groupBy("key").agg(F.min("id").alias("node")).join(labels, "node", "left")
                .select("key", F.coalesce("label", "node").alias("component")))
