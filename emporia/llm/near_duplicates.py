@@ -16,9 +16,9 @@ This joins large families without pairing their members.
 
 Nodes in buckets that still hold several components are then compared exactly.
 With all shingles in one order, rare ones first, two similar sets share one
-among their first few, so only pairs that do, from different components, are
-left to test. A passage that thousands of documents share comes last in that
-order and makes no pairs.
+among their first few, so only components whose members do are left to
+compare. A passage that thousands of documents share comes last in that order
+and makes no pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ PERMUTATIONS = ROWS * BANDS // 2
 ORDERS = 2
 LEAST_PARTS, ROWS_PER_PART = 12, 200_000
 TALLY_SLOTS = 1 << 20
+BLOCK = 256
 
 _RNG = np.random.default_rng(11)
 _FLIP = _RNG.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64)
@@ -165,37 +166,84 @@ def _heads(counts: np.ndarray, percent: int):
                 heads.append(head[~single].view(np.int64))
                 firsts.append(int((~single[:first]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("label"), batch.column("n"), pa.array(heads, pa.list_(pa.int64())),
-                 pa.array(firsts, pa.int64())], ["node", "label", "n", "head", "first"])
+                [batch.column("label"), pa.array(heads, pa.list_(pa.int64())), pa.array(firsts, pa.int64())],
+                ["label", "head", "first"])
 
     return run
 
 
-def _remaining(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """All pairs across components that can be similar, in buckets that leaders have not settled."""
+def _meeting(open_sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components that can have similar members: ``(label, other)``, the smaller label first."""
+    tally = open_sets.select("shingles").mapInArrow(_tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(TALLY_SLOTS, np.int64)
+    counts[tally.slot.to_numpy(np.int64)] = tally.n.to_numpy(np.int64)
+    heads = (open_sets.select("label", "shingles").mapInArrow(_heads(counts, percent), "label long, head array<long>, first long")
+             .select("label", "first", F.posexplode("head").alias("place", "shingle")))
+    groups = heads.groupBy("shingle", "label").agg(F.bool_or(F.col("place") < F.col("first")).alias("first"))
+    other = groups.select("shingle", F.col("label").alias("other"))
+    return (groups.where("first").join(other, "shingle").where("label != other")
+            .select(F.least("label", "other").alias("label"), F.greatest("label", "other").alias("other")).distinct())
+
+
+def similar_members(visitors: list[np.ndarray], members: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """For each visitor that is similar to any member, its place and that of the first such member."""
+    sizes = np.array([len(m) for m in members])
+    shingles, owners = np.concatenate(members), np.repeat(np.arange(len(members)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners, links = shingles[order], owners[order], []
+    for place, own in enumerate(visitors):
+        starts, ends = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+        found = np.repeat(starts - np.cumsum(ends - starts) + ends - starts, ends - starts) + np.arange((ends - starts).sum())
+        common = np.bincount(owners[found], minlength=len(members))
+        near = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common))
+        if len(near):
+            links.append((place, int(near[0])))
+    return links
+
+
+def _compare_blocks(percent: int):
+    def run(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        sets = [[np.frombuffer(s.as_buffer(), np.uint64) for s in side.column("shingles")] for side in (visitors, members)]
+        links = similar_members(*sets, percent) if all(sets) else []
+        return pa.table({"a": visitors.column("node").take([x for x, _ in links]) if links else pa.array([], pa.int64()),
+                         "b": members.column("node").take([y for _, y in links]) if links else pa.array([], pa.int64())})
+
+    return run
+
+
+def _missed(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Links across components in buckets that leaders have not settled.
+
+    Components that can have similar members are compared whole, the members
+    of the smaller one as visitors of the other. Members and visitors are dealt
+    into blocks, and every pair of blocks is one small task's work, so a large
+    family is neither gathered nor written out in pairs. One link for each
+    visitor and block is enough to join the components.
+    """
     rows = (buckets.join(labels, "node", "left")
             .select("bucket", "node", "n", F.coalesce("label", "node").alias("label")))
     # Of three members, two are leaders, which meet everyone.
     mixed = (rows.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
              .where("low < high AND members > 3").select("bucket"))
-    open_sets = saved(rows.join(mixed, "bucket").select("node", "n", "label").distinct().join(sets, "node"), parts)
-    tally = open_sets.select("shingles").mapInArrow(_tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(TALLY_SLOTS, np.int64)
-    counts[tally.slot.to_numpy(np.int64)] = tally.n.to_numpy(np.int64)
-
-    heads = (open_sets.select("node", "label", "n", "shingles")
-             .mapInArrow(_heads(counts, percent), "node long, label long, n long, head array<long>, first long")
-             .select("node", "label", "n", "first", F.posexplode("head").alias("place", "shingle")))
-    shared = heads.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-    heads = saved(heads.join(shared, "shingle").select("shingle", "label", "node", "n", (F.col("place") < F.col("first")).alias("first")), parts)
-    # Components are paired before their members, so members of one are never paired.
-    groups = heads.groupBy("shingle", "label").agg(F.max("first").alias("first"))
-    across = (groups.where("first").select("shingle", "label")
-              .join(groups.select("shingle", F.col("label").alias("other")), "shingle").where("label != other"))
-    larger = heads.select("shingle", F.col("label").alias("other"), F.col("node").alias("larger"), F.col("n").alias("most"))
-    return (heads.where("first").join(across, ["shingle", "label"]).join(larger, ["shingle", "other"])
-            .where(F.col("n") <= F.col("most")).where(100 * F.col("n") >= percent * F.col("most"))
-            .select(F.least("node", "larger").alias("a"), F.greatest("node", "larger").alias("b")).distinct())
+    open_sets = saved(rows.join(mixed, "bucket").select("node", "label").distinct().join(sets, "node"), parts)
+    sizes = open_sets.groupBy("label").agg(F.count("*").alias("size"))
+    pairs = _meeting(open_sets, percent).join(sizes, "label").join(sizes.toDF("other", "other_size"), "other")
+    sides = F.struct("size", "label"), F.struct(F.col("other_size").alias("size"), F.col("other").alias("label"))
+    pairs = saved(pairs.select(F.least(*sides).alias("visitor"), F.greatest(*sides).alias("host"))
+                  .select(F.col("visitor.label").alias("label"), F.col("visitor.size").alias("size"), "host"), parts)
+    blocks = pairs.groupBy("host").agg(F.sum("size").alias("visitors")).select(
+        F.col("host.label").alias("host"), F.ceil(F.col("host.size") / BLOCK).alias("member_blocks"),
+        F.ceil(F.col("visitors") / BLOCK).alias("visitor_blocks"))
+
+    def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
+        """Each row in a block of its side, once for every block of the other side."""
+        return rows.select("host", F.pmod(F.xxhash64("node"), own).alias(own), "node", "shingles",
+                           F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)).groupBy("host", "member_blocks", "visitor_blocks")
+
+    visitors = pairs.select("label", F.col("host.label").alias("host")).join(blocks, "host").join(open_sets, "label")
+    members = blocks.toDF(*blocks.columns).join(open_sets.toDF("node", "host", "shingles"), "host")
+    return (dealt(visitors, "visitor_blocks", "member_blocks").cogroup(dealt(members, "member_blocks", "visitor_blocks"))
+            .applyInArrow(_compare_blocks(percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -233,7 +281,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     links = saved(_confirmed(_led(buckets, percent), sets, percent), parts)
     labels = components(links, parts).toDF("label", "node")
-    missed = saved(_confirmed(_remaining(buckets, labels, sets, percent, parts), sets, percent), parts)
+    missed = saved(_missed(buckets, labels, sets, percent, parts), parts)
     if not missed.isEmpty():
         labels = components(labels.toDF("a", "b").union(missed), parts).toDF("label", "node")
 
