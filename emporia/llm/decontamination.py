@@ -9,6 +9,10 @@ placeholders are filled consistently: wherever the item repeats a value, the
 document repeats one too. A document may hold an item several times with
 different values, so each occurrence is judged for itself.
 
+A window is evidence only if it has at least two words besides placeholders.
+An item without enough such windows, such as a single name or a sum, would
+match any text of its shape. It is looked for with its own words and values.
+
 Everything is computed by Spark's own expressions.
 """
 
@@ -21,6 +25,7 @@ from emporia.llm.common import broadcast_if_small, let, saved
 
 WORDS = 5
 SHARE = 0.75
+LITERALS = 2
 
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 OPENING = NAME + NAME
@@ -96,6 +101,28 @@ def _with_slots(rows: DataFrame, key: str, width: int) -> DataFrame:
             .select(key, "place", "own", "read.window", "read.slots"))
 
 
+def _plain(text: Column) -> Column:
+    """The text's words and numbers as they stand, in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\d]+"), lambda word: word != "")
+
+
+def _with_own_values(docs: DataFrame, items: DataFrame, share: float) -> DataFrame:
+    """Documents with ``share`` of an item's windows of plain words: ``(doc, item, found_share)``."""
+    found = docs.sparkSession.createDataFrame([], "doc long, item long, found_share double")
+    items = saved(items.withColumn("width", F.least(F.lit(WORDS), F.size(_plain(F.col("text"))))).where("width > 0"))
+    for width in [row.width for row in items.select("width").distinct().collect()]:
+        def windows(text: Column, width: int = width) -> Column:
+            return F.explode(F.array_distinct(let(_plain(text), lambda words: _windows(words, width)))).alias("window")
+
+        wanted = items.where(F.col("width") == width).select("item", windows(F.col("text"))).distinct()
+        sizes = wanted.groupBy("item").agg(F.count("*").alias("n"))
+        hits = (docs.select("doc", windows(F.col("text"))).join(broadcast_if_small(wanted), "window").distinct()
+                .groupBy("doc", "item").agg(F.count("*").alias("hits")))
+        found = found.union(hits.join(sizes, "item").where(F.col("hits") >= share * F.col("n"))
+                            .select("doc", "item", (F.col("hits") / F.col("n")).alias("found_share")))
+    return found
+
+
 def _occurrences(shift: Column, size: Column) -> Column:
     """Names of the occurrences that a window may belong to.
 
@@ -127,9 +154,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     widths = [row.width for row in items.select("width").distinct().collect()]  # at most WORDS values
     spark = docs.sparkSession
     found = spark.createDataFrame([], "doc long, item long, width int, n long, found_share double")
+    asked_of, valued = {}, items.limit(0).select("item", "text")
     for width in widths:
         own = items.where(F.col("width") == width)
-        wanted = saved(_with_slots(own, "item", width).select("item", "own", "window").distinct())
+        asked = _with_slots(own, "item", width).withColumn("evidence", F.size("slots") <= width - LITERALS)
+        told = asked.groupBy("item", "own").agg(F.bool_or("evidence").alias("evidence")).groupBy("item").agg(
+            (F.count_if("evidence") >= share * F.count("*")).alias("told"))
+        asked = saved(asked.join(told, "item"))
+        valued = valued.union(own.join(asked.where("NOT told").select("item").distinct(), "item", "left_semi").select("item", "text"))
+        asked_of[width] = asked.where("told AND evidence").drop("told", "evidence")
+        wanted = asked_of[width].select("item", "own", "window").distinct()
         sizes = wanted.groupBy("item").agg(F.count_distinct("own").alias("n"))
         held = docs.select("doc", F.explode(_all_windows(F.col("text"), width)).alias("window"))
         hits = held.join(broadcast_if_small(wanted), "window").groupBy("doc", "item").agg(F.count_distinct("own").alias("hits"))
@@ -142,8 +176,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     for width in widths:
         pairs = found.where(F.col("width") == width).select("doc", "item", "n")
         texts = docs.join(broadcast_if_small(pairs.select("doc").distinct()), "doc", "left_semi")
-        asked = (_with_slots(items.where(F.col("width") == width), "item", width)
-                 .withColumnsRenamed({"slots": "asked", "place": "own_place"}))
+        asked = asked_of[width].withColumnsRenamed({"slots": "asked", "place": "own_place"})
         hits = saved(_with_slots(texts, "doc", width).drop("own").join(pairs, "doc").join(asked, ["item", "window"])
                      .select("doc", "item", "n", "own", "asked", "slots",
                              F.explode(_occurrences(F.col("place") - F.col("own_place"), F.col("n"))).alias("part")))
@@ -156,6 +189,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
             whole.join(usual.groupBy("doc", "item", "part").agg((F.sum("usual") / F.sum("all")).alias("slot_share")),
                        ["doc", "item", "part"], "left")
             .groupBy("doc", "item").agg(F.max(F.coalesce("slot_share", F.lit(1.0))).alias("slot_share")))
+    exact = _with_own_values(docs, valued, share).withColumn("slot_share", F.lit(1.0))
     return (found.join(agreed, ["doc", "item"])
             .where(F.col("slot_share") >= share)
+            .select("doc", "item", "found_share", "slot_share").union(exact.distinct())
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found_share", "slot_share"))

@@ -224,6 +224,27 @@ def test_benchmark_items_with_other_names_at_sentence_starts(spark):
     assert found == {1: 1, 2: 1, 3: 1}
 
 
+def test_benchmark_items_of_few_words_keep_their_own_values(spark):
+    sheet = " ".join(str(n * 37 % 1000) for n in range(400))
+    texts = {7: "Paris", 8: "12 + 35 = 47", 9: sheet, 10: "Solve 3 + 4", 11: "two words"}
+    docs = {1: "We met Anna in London, near the river.", 2: "Sums: 1 + 2 = 3 and 50 + 7 = 57", 3: "In paris it rained", 4: "He wrote 12 + 35 = 47 again",
+            5: " ".join(str(n % 10) for n in range(8000)), 6: f"Table: {sheet}", 12: "Solve 5 + 6", 13: "solve 3 + 4!", 14: "Two words"}
+
+    def words(text):
+        return re.findall(r"\w+", text.lower())
+
+    def holds(text, item):
+        own, wanted = words(text), words(item)
+        width = min(5, len(wanted))
+        windows = {tuple(wanted[k : k + width]) for k in range(len(wanted) - width + 1)}
+        return len(windows & {tuple(own[k : k + width]) for k in range(len(own) - width + 1)}) >= 0.75 * len(windows)
+
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = find_benchmark_items(table(spark, list(docs.items())), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(
+        (doc, item) for doc, text in docs.items() for item, asked in texts.items() if holds(text, asked))
+
+
 def test_copies_do_not_hide_an_edited_text(spark):
     hot, other = prose(1, 300), prose(2, 300)
     docs = table(spark, [(k, hot) for k in range(20)] + [(k, prose(k, 300)) for k in range(20, 60)])
