@@ -15,11 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.operators.sequence import CHUNK_ROWS, repeat_rows
 from emporia.schemas import CLICK_KEY
 
-# Rows generated per output task when expanding a copy count back into rows.
-EXPAND_CHUNK_ROWS = 1 << 20
-
 
 def distinct_clicks(bronze: DataFrame) -> DataFrame:
     """One row per distinct click with its event time.
@@ -42,27 +40,10 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     return click_copies(bronze).filter(F.col("copies") > 1).select(*CLICK_KEY, "copies")
 
 
-def copy_rank(bronze: DataFrame, chunk_rows: int = EXPAND_CHUNK_ROWS) -> DataFrame:
+def copy_rank(bronze: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Number each bronze click among its identical copies: 1, 2, ... n.
 
-    Copies are identical rows, so numbering them needs no sort: count each
-    group map-side, then expand the count back into rows. A group with many
-    copies is expanded in chunks of ``chunk_rows`` ranks spread over tasks,
-    so one hot click never lands whole in one task.
+    Copies are identical rows, so numbering them needs no sort: they are
+    counted before the shuffle, then written out again.
     """
-    counted = click_copies(bronze)
-    small = counted.filter(F.col("copies") <= chunk_rows).select(
-        *CLICK_KEY, "event_time", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_rank")
-    )
-    chunks = counted.filter(F.col("copies") > chunk_rows).select(
-        *CLICK_KEY,
-        "event_time",
-        "copies",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk_rows))).alias("chunk"),
-    )
-    start = F.col("chunk") * chunk_rows + 1
-    stop = F.least(F.col("copies"), (F.col("chunk") + 1) * chunk_rows)
-    large = chunks.repartition("chunk", *CLICK_KEY).select(
-        *CLICK_KEY, "event_time", F.explode(F.sequence(start, stop)).alias("copy_rank")
-    )
-    return small.unionByName(large).withColumn("copy_rank", F.col("copy_rank").cast("int"))
+    return repeat_rows(click_copies(bronze), "copies", "copy_rank", chunk_rows=chunk_rows)

@@ -1,89 +1,56 @@
-"""Row numbers within groups that stay distributed when a group is huge.
+"""Row numbers within groups of any size.
 
-``row_number() OVER (PARTITION BY k ORDER BY o)`` sends every row of a
-group to one task. That is fine for ordinary groups, but a group holding a
-large share of the table (a flood of events with a NULL key, a load-test
-account) would be sorted by a single task.
+``row_number() OVER (PARTITION BY k ORDER BY o)`` sends every row of a group to
+one task, which a flood of events with a NULL key or a load-test account would
+make a very long one. ``number_within_groups`` divides the work three ways:
 
-``number_within_groups`` therefore first counts rows per group (a scan of
-the key columns only, reduced map-side) and keeps the groups above
-``hot_rows``; that set is bounded by ``rows / hot_rows``, which is what
-makes broadcasting it safe.
-
-* With no hot group (the usual case) the result is the plain window.
-* Otherwise ordinary groups still use the window, and the hot groups are
-  range-partitioned on (key, order, all other columns), so one hot group
-  spans many tasks. Each row's position inside its task comes from
-  ``monotonically_increasing_id`` (task index in the upper bits, position
-  in the lower bits). These rows are checkpointed to the shared checkpoint
-  folder once, so positions cannot change between the two reads that
-  follow; a small table of per-task counts per hot group (at most tasks +
-  hot groups rows) gives each task its offset and is broadcast back.
-
-Sorting on every column makes the order total up to identical rows.
+* identical rows are counted before the shuffle and repeated at the end, so
+  copies are never sorted;
+* a group is ordered block by block, such as day by day;
+* of each block only its number of rows is summed up per group, and enters the
+  next ones as a row of its own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.sources.tables import checkpoint_root
+# Copies of one row that a single task writes.
+CHUNK_ROWS = 1 << 20
 
-HOT_GROUP_ROWS = 1 << 22
-_POSITION_BITS = 33
 
+def repeat_rows(counted: DataFrame, copies: str, name: str, first: Column | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every row as often as its column ``copies`` says, numbered in ``name`` from ``first`` (1) on.
 
-def number_within_groups(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    name: str = "seq",
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """``df`` plus ``name``: 1..n within each group of ``keys`` by ``order``.
-
-    NULL keys form one group. Rows tied on ``order`` get consecutive numbers
-    in an order fixed by their remaining columns. Finding the hot groups
-    runs one job when this is called.
+    Copies are dealt to the tasks in chunks of ``chunk_rows``.
     """
-    others = [c for c in df.columns if c not in keys]
-    total = list(order) + [F.col(c).asc_nulls_first() for c in others]
-    window = Window.partitionBy(*keys).orderBy(*total)
+    columns = [c for c in counted.columns if c != copies]
+    first = F.lit(1) if first is None else first
+    chunks = counted.select(
+        *columns, (first + F.col(copies) - 1).alias("_last"),
+        F.explode(F.sequence(first, first + F.col(copies) - 1, F.lit(chunk_rows))).alias("_from")).repartition(*columns, "_from")
+    ranks = F.sequence("_from", F.least(F.col("_last"), F.col("_from") + chunk_rows - 1))
+    return chunks.select(*columns, F.explode(ranks.cast("array<int>")).alias(name))
 
-    def plain(part: DataFrame) -> DataFrame:
-        return part.select(*df.columns, F.row_number().over(window).cast("int").alias(name))
 
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    checkpoint_root(df.sparkSession)
-    hot = sizes.filter(F.col("_n") > hot_rows).select(*[F.col(k).alias(f"_h_{k}") for k in keys])
-    hot = hot.checkpoint(eager=True)
-    if hot.isEmpty():
-        return plain(df)
-
-    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys])
-    cold = df.join(F.broadcast(hot), match, "left_anti")
-    big = df.join(F.broadcast(hot), match, "left_semi")
-
-    ordered_keys = [F.col(k).asc_nulls_first() for k in keys]
-    ranged = big.repartitionByRange(*ordered_keys, *total).sortWithinPartitions(*ordered_keys, *total)
-    ranged = ranged.withColumn("_id", F.monotonically_increasing_id())
-    ranged = ranged.withColumns({
-        "_task": F.shiftright(F.col("_id"), _POSITION_BITS),
-        "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-    }).checkpoint(eager=True)
+def number_within_groups(df: DataFrame, keys: list[str], order: list[Column], block: Column, name: str = "seq") -> DataFrame:
+    """``df`` plus ``name``: 1..n within each group of ``keys`` by ``order``.
 
-    per_task = ranged.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_task").alias("_o_task"), "_offset", "_first"
-    )
-    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]) & (
-        F.col("_task") == F.col("_o_task")
-    )
-    numbered = ranged.join(F.broadcast(offsets), on, "inner").select(
-        *df.columns, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(name)
-    )
-    return plain(cold).unionByName(numbered)
+    ``block`` never falls along ``order``, NULL first, and says which rows are
+    sorted together. NULL keys form one group. Rows tied on ``order`` get
+    consecutive numbers in an order fixed by their remaining columns.
+    """
+    others = [c for c in df.columns if c not in keys]
+    counted = df.withColumn("_block", block).groupBy(*df.columns, "_block").agg(F.count(F.lit(1)).alias("_copies"))
+
+    sizes = counted.groupBy(*keys, "_block").agg(F.sum("_copies").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_block").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*keys, "_block", F.sum("_size").over(earlier).alias("_copies")).where("_copies IS NOT NULL")
+
+    rows = counted.withColumn("_row", F.lit(True)).unionByName(before.withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    so_far = (Window.partitionBy(*keys, "_block").orderBy("_row", *order, *(F.col(c).asc_nulls_first() for c in others))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.withColumn("_end", F.sum("_copies").over(so_far)).where("_row")
+    first = F.col("_end") - F.col("_copies") + 1
+    return repeat_rows(placed.select(*df.columns, first.alias("_first"), "_copies"), "_copies", name, F.col("_first")).drop("_first")

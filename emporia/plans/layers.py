@@ -9,12 +9,12 @@ refresh; the upserts fold new data into existing silver tables instead.
 from __future__ import annotations
 
 import logging
-import math
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia import schemas
 from emporia.functions.messages import parse_clicks, parse_orders, with_payload
@@ -23,7 +23,7 @@ from emporia.operators import orders as order_ops
 from emporia.operators import quality
 from emporia.operators.summary import user_summary
 from emporia.plans import models
-from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows, read_small_text, write_small_text
+from emporia.sources.tables import Lakehouse, checkpoint_root, observed_rows
 from emporia.sources.topics import Topic
 
 log = logging.getLogger("emporia")
@@ -36,12 +36,8 @@ GOLD_SUMMARY = "gold.user_summary"
 STG_CLICKS = "staging.stg_clickstream"
 STG_ORDERS = "staging.stg_orders"
 
-# The silver order table is partitioned by a hash bucket of the order id;
-# an upsert rewrites only the buckets its events touch. The bucket follows
-# the partition Spark's hash exchange on order_id assigns (see
-# ``default_buckets``), so each task writes a single bucket.
-BUCKET = "_bucket"
-BUCKET_COUNT_FILE = "_bucket_count"
+# Partial order states of upserts, merged with silver orders on reading.
+ORDER_UPDATES = "silver.order_updates"
 
 
 @dataclass
@@ -57,49 +53,6 @@ def _count_observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def order_bucket(buckets: int, order_id: str = "order_id"):
-    return F.pmod(F.hash(F.col(order_id)), F.lit(buckets)).cast("int")
-
-
-# Bronze bytes per silver order bucket when the input is small, and the
-# most buckets (partition directories) a silver order table gets.
-BUCKET_INPUT_BYTES = 256 << 20
-MAX_BUCKETS = 4096
-
-
-def default_buckets(spark, bronze: DataFrame | None = None) -> int:
-    """A bucket count that divides the shuffle partition count.
-
-    With B dividing the exchange's P partitions, partition p holds only
-    orders of bucket p mod B, so every task writes one file. B is the
-    largest power of two dividing P, at most ``MAX_BUCKETS`` (P itself when
-    that leaves fewer than 8), and no larger than the input needs (the
-    optimizer's size estimate; no job runs).
-    """
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = math.gcd(partitions, MAX_BUCKETS)
-    if buckets < min(8, partitions):
-        buckets = min(partitions, MAX_BUCKETS)
-    if bronze is None:
-        return buckets
-    try:
-        size = int(str(bronze._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return buckets
-    needed = max(1, -(-size // BUCKET_INPUT_BYTES))
-    return min(buckets, 1 << (needed.bit_length() - 1))
-
-
-def table_buckets(lake: Lakehouse, buckets: int | None = None) -> int:
-    """The silver order table's bucket count: stored with the table."""
-    marker = lake.path(SILVER_ORDERS) + "/" + BUCKET_COUNT_FILE
-    found = read_small_text(lake.spark, marker)
-    if found:
-        return int(found)
-    return buckets or default_buckets(lake.spark)
-
-
 # --- bronze ----------------------------------------------------------------
 
 def parsed_topic(topic: Topic, spark, kind: str) -> DataFrame:
@@ -159,27 +112,31 @@ def silver_clicks(lake: Lakehouse, bronze: DataFrame) -> JobReport:
     return JobReport(SILVER_CLICKS, rows_in, n)
 
 
-def silver_orders_frame(bronze: DataFrame, buckets: int) -> DataFrame:
-    folded = order_ops.fold_orders(bronze, keep_state=True)
-    return folded.withColumn(BUCKET, order_bucket(buckets))
-
-
-def silver_orders(lake: Lakehouse, bronze: DataFrame, buckets: int | None = None) -> JobReport:
+def silver_orders(lake: Lakehouse, bronze: DataFrame) -> JobReport:
     """Replace silver orders with the fold of ``bronze``.
 
-    The table keeps the fold state (``_fold``) and is partitioned by a hash
-    bucket of the order id, so later upserts rewrite only touched buckets.
+    The table keeps the fold state (``_fold``), so later events can be merged.
+    Earlier updates are dropped afterwards; should that fail, merging them
+    again changes nothing.
     """
-    buckets = buckets or default_buckets(lake.spark, bronze)
     observed, obs = _count_observed(bronze)
-    frame = silver_orders_frame(observed, buckets)
-    n = lake.replace(SILVER_ORDERS, frame, partition_by=(BUCKET,))
-    write_small_text(lake.spark, lake.path(SILVER_ORDERS) + "/" + BUCKET_COUNT_FILE, str(buckets), replace=True)
+    n = lake.replace(SILVER_ORDERS, order_ops.fold_orders(observed, keep_state=True))
+    if lake.exists(ORDER_UPDATES):
+        lake.replace(ORDER_UPDATES, lake.spark.createDataFrame([], _update_schema(lake)))
     rows_in = observed_rows(obs)
     log.info("silver orders: %d bronze rows -> %d orders", rows_in, n)
     return JobReport(SILVER_ORDERS, rows_in, n)
 
 
+def _update_schema(lake: Lakehouse) -> T.StructType:
+    return order_states(lake.spark.createDataFrame([], schemas.BRONZE_ORDERS)).schema
+
+
+def order_states(events: DataFrame) -> DataFrame:
+    """Order events folded to one partial state per order."""
+    return order_ops.merge_states(order_ops.array_items_state(order_ops.event_states(events)))
+
+
 def read_bronze(lake: Lakehouse, table: str) -> DataFrame:
     """Bronze rows without the load and batch bookkeeping columns."""
     payload = schemas.BRONZE_CLICKS if table == BRONZE_CLICKS else schemas.BRONZE_ORDERS
@@ -191,7 +148,15 @@ def read_silver_clicks(lake: Lakehouse) -> DataFrame:
 
 
 def read_silver_orders(lake: Lakehouse) -> DataFrame:
-    return lake.read(SILVER_ORDERS).select(*schemas.columns(schemas.SILVER_ORDERS))
+    """Silver orders, merged with the updates since they were last rebuilt."""
+    spark, columns = lake.spark, schemas.columns(schemas.SILVER_ORDERS)
+    if lake.exists(ORDER_UPDATES):
+        updates = spark.read.schema(_update_schema(lake)).parquet(lake.path(ORDER_UPDATES))
+        if not updates.isEmpty():
+            stored = order_ops.fold_orders(spark.createDataFrame([], schemas.BRONZE_ORDERS), keep_state=True).schema
+            old = order_ops.stored_states(spark.read.schema(stored).parquet(lake.path(SILVER_ORDERS)))
+            return order_ops.finalize(order_ops.merge_states(old.unionByName(updates))).select(*columns)
+    return lake.read(SILVER_ORDERS).select(*columns)
 
 
 # --- gold ------------------------------------------------------------------
@@ -255,62 +220,35 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
-# Largest batch of new distinct clicks that an upsert broadcasts.
-BROADCAST_CLICK_ROWS = 2_000_000
-
-
-def upsert_clicks(lake: Lakehouse, new_rows: DataFrame, broadcast_rows: int = BROADCAST_CLICK_ROWS) -> JobReport:
+def upsert_clicks(lake: Lakehouse, new_rows: DataFrame) -> JobReport:
     """Insert into silver clicks only the clicks it does not hold yet.
 
-    The new rows are deduplicated and checkpointed, then counted. A batch of
-    at most ``broadcast_rows`` clicks is broadcast: silver is scanned once
-    against it (no shuffle of silver) to find the clicks already stored,
-    and the rest are appended. A larger batch is anti-joined with silver by
-    a shuffle join. NULL equals NULL in both. Rerunning with the same rows
-    adds nothing.
+    Silver is first reduced to the clicks that are also among the new rows,
+    which are then left out of these. The new rows and that overlap are the
+    tables to be broadcast, if Spark measures them to be small. NULL equals NULL.
+    Rerunning with the same rows adds nothing.
     """
-    spark = lake.spark
     lake.create_if_absent(SILVER_CLICKS)
-    current = lake.read(SILVER_CLICKS).select(*schemas.columns(schemas.SILVER_CLICKS))
-    checkpoint_root(spark)
-    fresh = click_ops.distinct_clicks(new_rows).checkpoint(eager=True)
-    if fresh.count() <= broadcast_rows:
-        small = F.broadcast(fresh)
-        present = current.join(small, _null_safe_keys(current, fresh, schemas.CLICK_KEY), "left_semi")
-        present = present.select(*schemas.CLICK_KEY)
-        missing = fresh.join(F.broadcast(present), _null_safe_keys(fresh, present, schemas.CLICK_KEY), "left_anti")
-    else:
-        missing = fresh.join(current, _null_safe_keys(fresh, current, schemas.CLICK_KEY), "left_anti")
+    current = lake.read(SILVER_CLICKS).select(*schemas.CLICK_KEY)
+    checkpoint_root(lake.spark)
+    fresh = click_ops.distinct_clicks(new_rows).checkpoint()
+    present = current.join(fresh, _null_safe_keys(current, fresh, schemas.CLICK_KEY), "left_semi")
+    missing = fresh.join(present, _null_safe_keys(fresh, present, schemas.CLICK_KEY), "left_anti")
     n = lake.append(SILVER_CLICKS, missing.select(*schemas.columns(schemas.SILVER_CLICKS)))
     log.info("silver clicks upsert: %d new clicks", n)
     return JobReport(SILVER_CLICKS, None, n)
 
 
-def upsert_orders(lake: Lakehouse, new_events: DataFrame, buckets: int | None = None) -> JobReport:
-    """Fold new order events into the silver order table in place.
+def upsert_orders(lake: Lakehouse, new_events: DataFrame) -> JobReport:
+    """Fold new order events into silver orders.
 
-    Only the hash buckets holding touched orders are read and rewritten
-    (dynamic partition overwrite); other buckets keep their files. The fold
-    state is a semilattice, so applying the same events again changes
-    nothing. The merged rows are checkpointed to the shared checkpoint
-    folder before the overwrite, because the write replaces files the
-    merge reads.
+    Order ids are random, so even a few events would touch files all over the
+    table. Only the events' partial states are appended; readers merge them, and
+    the next rebuild absorbs them. States merge to the same result however
+    often they are applied, so a repeated or interrupted upsert does no harm.
     """
-    spark = lake.spark
     if not lake.exists(SILVER_ORDERS):
-        return silver_orders(lake, new_events, buckets)
-    buckets = table_buckets(lake, buckets)
-    stored_schema = silver_orders_frame(new_events, buckets).schema
-    current = lake.spark.read.schema(stored_schema).parquet(lake.path(SILVER_ORDERS))
-    events = new_events.withColumn(BUCKET, order_bucket(buckets))
-    touched = events.select(BUCKET).distinct()
-    affected = current.join(touched, BUCKET, "left_semi")
-    old = order_ops.array_items_state(order_ops.stored_states(affected.drop(BUCKET)))
-    new = order_ops.array_items_state(order_ops.event_states(events))
-    merged = order_ops.finalize(order_ops.merge_states(old.unionByName(new)), keep_state=True)
-    merged = merged.withColumn(BUCKET, order_bucket(buckets))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    n = lake.overwrite_partitions(SILVER_ORDERS, merged, (BUCKET,))
-    log.info("silver orders upsert: %d orders rewritten", n)
+        return silver_orders(lake, new_events)
+    n = lake.append(ORDER_UPDATES, order_states(new_events))
+    log.info("silver orders upsert: %d orders updated", n)
     return JobReport(SILVER_ORDERS, None, n)

@@ -345,7 +345,7 @@ def click_copy_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_event_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bronze order event numbered in its order's event order."""
     events = with_items_text(_bronze_orders(spark, source_dir))
-    return number_within_groups(events, ["order_id"], event_order(), "seq")
+    return number_within_groups(events, ["order_id"], event_order(), journeys.utc_day("event_time"))
 
 
 def order_timespan(spark: SparkSession, source_dir: str) -> DataFrame:

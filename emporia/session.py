@@ -20,13 +20,10 @@ def scale_settings(input_bytes: int, total_cores: int, state_store_rocksdb: bool
 
     Shuffle partitions are sized so one partition holds about 256 MiB (at
     least two per core, so skewed tasks overlap with others); adaptive
-    execution then merges the small ones. Large counts are rounded up to a
-    multiple of 4096 so the silver order table's buckets divide them. Streaming state goes to RocksDB, which
-    keeps large dedup state on local disk instead of the JVM heap.
+    execution then merges the small ones. Streaming state goes to RocksDB,
+    which keeps large dedup state on local disk instead of the JVM heap.
     """
     partitions = max(2 * total_cores, -(-input_bytes // PARTITION_BYTES))
-    if partitions >= 4096:
-        partitions = -(-partitions // 4096) * 4096
     conf = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),

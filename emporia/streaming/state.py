@@ -91,8 +91,8 @@ def read_live_clicks(lake: Lakehouse) -> DataFrame:
 
 
 def order_states(messages: DataFrame) -> DataFrame:
-    """Parsed order messages folded to one partial state per order."""
-    return order_ops.merge_states(order_ops.event_states(parse_orders(messages)))
+    """Order messages folded to one partial state per order."""
+    return layers.order_states(parse_orders(messages))
 
 
 def order_state(lake: Lakehouse, topic: Topic, checkpoint: str, processing_time: str | None = None,

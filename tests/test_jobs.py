@@ -62,18 +62,18 @@ def test_replay_from_missing_source_leaves_bronze(spark, lake, scratch_dir):
 
 def test_late_placed_event_fills_order(spark, lake):
     without_o4_placed = parse_orders(messages(spark, ORDER_LINES))
-    layers.silver_orders(lake, without_o4_placed, buckets=4)
+    layers.silver_orders(lake, without_o4_placed)
     # The late placed event of o4 arrives after its shipped update.
     late = parse_orders(messages(spark, [
         '{"order_id":"o4","user_id":"u7","status":"placed","amount":12.5,"items":["z"],'
         '"timestamp":"2026-07-01T09:00:00+00:00"}'
     ]))
-    layers.upsert_orders(lake, late, buckets=4)
+    layers.upsert_orders(lake, late)
     o4 = layers.read_silver_orders(lake).filter("order_id = 'o4'").collect()[0]
     assert (o4.user_id, o4.amount, o4.items, o4.current_status) == ("u7", 12.5, ["z"], "shipped")
     everything = without_o4_placed.unionByName(late)
     assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
-    layers.upsert_orders(lake, late, buckets=4)
+    layers.upsert_orders(lake, late)
     assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(everything))
 
 
@@ -90,8 +90,8 @@ def test_upsert_clicks_is_idempotent(spark, lake):
 
 def test_upsert_after_empty_first_batch(spark, lake):
     events = parse_orders(messages(spark, ORDER_LINES))
-    layers.upsert_orders(lake, events.limit(0), buckets=4)
-    layers.upsert_orders(lake, events, buckets=4)
+    layers.upsert_orders(lake, events.limit(0))
+    layers.upsert_orders(lake, events)
     assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(events))
 
 
@@ -106,16 +106,14 @@ def test_catalog_registration_serves_sql(spark, scratch_dir):
     assert "gold" in [d.name for d in spark.catalog.listDatabases()]
 
 
-def test_upsert_clicks_large_batch_path_agrees(spark, scratch_dir):
-    old = parse_clicks(messages(spark, CLICK_LINES[:3]))
-    new = parse_clicks(messages(spark, CLICK_LINES))
-    results = []
-    for limit in (10, 0):
-        lake = Lakehouse(spark, os.path.join(scratch_dir, f"lake-{limit}"))
-        layers.silver_clicks(lake, old)
-        layers.upsert_clicks(lake, new, broadcast_rows=limit)
-        results.append(rows(layers.read_silver_clicks(lake)))
-    assert results[0] == results[1] and len(results[0]) == 5
+def test_rebuilt_orders_absorb_their_updates(spark, lake):
+    events = parse_orders(messages(spark, ORDER_LINES))
+    old, new = events.where("status != 'paid'"), events.where("status = 'paid' OR status IS NULL")
+    layers.silver_orders(lake, old)
+    layers.upsert_orders(lake, new)
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(events))
+    layers.silver_orders(lake, old)
+    assert rows(layers.read_silver_orders(lake)) == rows(order_ops.fold_orders(old))
 
 
 def test_command_line_replay_and_refresh(spark, scratch_dir):

@@ -39,7 +39,7 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(1 << 30, total_cores=8)
     large = scale_settings(100 << 40, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(large["spark.sql.shuffle.partitions"]) == 409600 and 409600 % 4096 == 0
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert "RocksDB" in large["spark.sql.streaming.stateStore.providerClass"]
 
 
@@ -49,18 +49,3 @@ def test_sql_dedup_limits_copies_before_the_shuffle(spark):
     df = models.stg_clickstream(spark, queries._bronze_clicks(spark, table_dir("sf0.001")))
     text = plan_text(df)
     assert "WindowGroupLimit" in text and "Partial" in text
-
-
-def test_silver_order_buckets_follow_the_exchange(spark):
-    from emporia.plans import layers
-
-    # With B dividing P, every bucket comes out of a single task, even when
-    # adaptive execution merges neighbouring partitions.
-    events = queries._bronze_orders(spark, table_dir("sf0.01"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frame = layers.silver_orders_frame(events, parts)
-    from pyspark.sql import functions as F
-
-    tagged = frame.select(layers.BUCKET, F.spark_partition_id().alias("p"))
-    spread = tagged.groupBy(layers.BUCKET).agg(F.countDistinct("p").alias("tasks"))
-    assert max(r.tasks for r in spread.collect()) == 1

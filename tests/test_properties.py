@@ -139,14 +139,14 @@ group_row = st.tuples(maybe(st.sampled_from(["a", "b"])), maybe(st.integers(0, 3
 
 @SETTINGS
 @given(st.lists(group_row, min_size=0, max_size=30), st.integers(1, 8))
-def test_numbering_equals_plain_window(spark, data, hot_rows):
+def test_numbering_equals_plain_window(spark, data, width):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from emporia.operators.sequence import number_within_groups
 
     df = spark.createDataFrame(data, "k string, t int, v string")
-    got = number_within_groups(df, ["k"], [F.col("t").asc_nulls_first()], "seq", hot_rows=hot_rows)
+    got = number_within_groups(df, ["k"], [F.col("t").asc_nulls_first()], F.floor(F.col("t") / width))
     plain = df.withColumn("seq", F.row_number().over(
         Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first())).cast("int"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

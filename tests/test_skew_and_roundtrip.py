@@ -23,17 +23,17 @@ def test_hot_group_numbering_equals_plain_window(spark):
     data = [("hot", i // 3, f"v{i % 5}") for i in range(300)] + [(None, i % 4, "n") for i in range(40)] + [
         ("cold", 1, "a"), ("cold", 1, "b"), ("cold", 0, None)]
     df = spark.createDataFrame(data, "k string, t int, v string")
-    got = number_within_groups(df, ["k"], [F.col("t").asc_nulls_first()], "seq", hot_rows=10)
+    got = number_within_groups(df, ["k"], [F.col("t").asc_nulls_first()], F.floor(F.col("t") / 7))
     plain = df.withColumn("seq", F.row_number().over(
         Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first())).cast("int"))
     assert rows(got) == rows(plain)
 
 
-def test_order_event_sequence_hot_path_matches_window(spark):
+def test_order_event_sequence_equals_plain_window(spark):
     events = queries._bronze_orders(spark, table_dir("odd"))
-    hot = number_within_groups(events, ["order_id"], event_order(), "seq", hot_rows=3)
-    cold = number_within_groups(events, ["order_id"], event_order(), "seq")
-    assert rows(hot) == rows(cold)
+    others = [F.col(c).asc_nulls_first() for c in events.columns if c != "order_id"]
+    plain = events.withColumn("seq", F.row_number().over(Window.partitionBy("order_id").orderBy(*event_order(), *others)))
+    assert rows(queries.order_event_sequence(spark, table_dir("odd"))) == rows(plain)
 
 
 def test_copy_rank_chunks_large_groups(spark):
