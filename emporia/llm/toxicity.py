@@ -88,7 +88,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id").drop("id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [(hashed_features(text.as_py()), label.as_py())
+        seen = [(hashed_features(text.as_py()).astype(np.int32), label.as_py())  # half the memory
                 for batch in batches for text, label in zip(batch.column("text"), batch.column("label"), strict=True)]
         model = learn(seen)
         yield pa.RecordBatch.from_arrays(
