@@ -174,9 +174,9 @@ def _heads(counts: np.ndarray, percent: int):
 
 def _meeting(open_sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of components that can have similar members: ``(label, other)``, the smaller label first."""
-    tally = open_sets.select("shingles").mapInArrow(_tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    tally = open_sets.select("shingles").mapInArrow(_tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(TALLY_SLOTS, np.int64)
-    counts[tally.slot.to_numpy(np.int64)] = tally.n.to_numpy(np.int64)
+    counts[tally["slot"].to_numpy()] = tally["n"].to_numpy()
     heads = (open_sets.select("label", "shingles").mapInArrow(_heads(counts, percent), "label long, head array<long>, first long")
              .select("label", "first", F.posexplode("head").alias("place", "shingle")))
     groups = heads.groupBy("shingle", "label").agg(F.bool_or(F.col("place") < F.col("first")).alias("first"))
