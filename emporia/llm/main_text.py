@@ -1,14 +1,18 @@
 """Main text of web pages by the maximum-scoring run of words and tags.
 
-A page is read as a sequence of words and tags. Words of content score
-positive and tags negative, and one scan finds the contiguous region with the
-highest total: the article, between the menus and the footer. Tag weights come
-from labelled pages, those that mark their article as such: a tag costs more
-the more often it stands outside articles.
-
-Words inside elements that announce something else (menus, adverts, notices,
-forms, comments, by element, role, class or id) score nothing and are left out
-of the text, also where they interrupt the article.
+A page is read as a sequence of words and tags. Words score positive and tags
+negative, and one scan finds the contiguous region with the highest total: the
+article, between the menus and the footer. Tag weights come from labelled pages,
+those that mark their article with an element: a tag costs more the more often it
+stands outside articles. The marks only serve learning; every page is
+extracted by the scan.
+
+Elements that announce something else (menus, adverts, notices, forms, comments,
+by element, role, class or id) are passed over and left out of the text, also
+where they interrupt the article. A class name counts by its head noun:
+``cookie-notice`` is a notice, ``share-price`` and ``has-sidebar`` are neither.
+An element that holds the page's heading and over half of its words surrounds the
+article, whatever it is called.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from math import log
 
@@ -24,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
+UNKNOWN_TAG = -0.25
 
 # Elements whose content is not text for readers.
 UNREAD = "script style template noscript svg iframe object head title textarea select canvas video audio math".split()
 # Elements that surround the article or interrupt it.
-AROUND = "nav footer aside form button dialog menu fieldset label input figcaption".split()
+AROUND = "nav footer aside form button dialog menu fieldset label input".split()
 ROLES = "navigation banner contentinfo complementary search dialog alert form menu menubar".split()
 # Words of class names and ids that say the same.
 CUES = set(
@@ -36,6 +42,11 @@ CUES = set(
     "consent cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter "
     "notice notices notification pagination pager popup promo promotion recommended related replies reply "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split())
+# Words that only say where or in what shape; the word before them is the noun.
+SHAPES = set(
+    "area bar block bottom box button buttons container content desktop group inner item items left link links list main "
+    "mobile outer panel primary right secondary section slot top unit wrap wrapper".split())
+NEGATIONS = ("has", "no", "with", "without")
 MARKS = ("article", "main")
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
@@ -52,7 +63,17 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 Weights = dict[str, float]
 
 
-def _surrounds(name: str, attributes: str, in_article: bool) -> bool:
+def _names_other(name: str) -> bool:
+    """Whether a class name or id announces something other than the article."""
+    words = [part.lower() for part in _PARTS.findall(name)]
+    if not words or words[0] in NEGATIONS:
+        return False
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return words[-1] in CUES
+
+
+def _is_other(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element announces something other than the article."""
     if name in AROUND or name == "header" and not in_article:
         return True
@@ -61,32 +82,48 @@ def _surrounds(name: str, attributes: str, in_article: bool) -> bool:
     if _HIDDEN.search(attributes):
         return True
     for kind, *values in _NAMES.findall(attributes):
-        words = [part.lower() for part in _PARTS.findall("".join(values))]
-        if any(word in (ROLES if kind.lower() == "role" else CUES) for word in words):
+        names = "".join(values).split()
+        if any(name.lower() in ROLES if kind.lower() == "role" else _names_other(name) for name in names):
             return True
     return False
 
 
-def events(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Texts and tags in page order: ``(tag, text, around, marked)``.
+@dataclass(slots=True)
+class Element:
+    """An open or closed element of a page."""
+
+    name: str
+    parent: int
+    other: bool  # announces something other than the article
+    marked: bool  # is or lies in a marked article
+    words: int = 0
+    heading: bool = False  # holds the page's heading or a marked article
+
+
+Event = tuple[str, str, int]  # a tag or a text, and its element's number
+
+
+def parse(html: str) -> tuple[list[Event], list[Element]]:
+    """Texts and tags in page order, and the elements they belong to."""
+    elements, events = [Element("", 0, False, False)], []
+    open_tags, at = [0], 0
+
+    def add_text(stop: int) -> None:
+        if stop > at:
+            elements[open_tags[-1]].words += len(html[at:stop].split())
+            events.append(("", html[at:stop], open_tags[-1]))
 
-    ``tag`` is empty for a text. ``around`` says that an element around it
-    announces something else, ``marked`` that it is inside a marked article.
-    """
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
-    at = 0
     while match := _TAG.search(html, at):
-        _, around, marked = open_tags[-1]
-        if match.start() > at:
-            yield "", html[at : match.start()], around, marked
+        add_text(match.start())
         at = match.end()
         closing, name, attributes = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
         if not name:
             continue
-        name = name.lower()
+        name, inside = name.lower(), open_tags[-1]
         if closing:
             for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == name:
+                if elements[open_tags[depth]].name == name:
+                    inside = open_tags[depth]
                     del open_tags[depth:]
                     break
         elif name in UNREAD and not attributes.endswith("/"):
@@ -94,21 +131,42 @@ def events(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             if end or name in ("script", "style"):
                 at = end.end() if end else len(html)
         elif name not in VOID:
-            if name == "p" and open_tags[-1][0] == "p":
+            if name == "p" and elements[inside].name == "p":
                 open_tags.pop()
-            around = around or _surrounds(name, attributes, marked)
-            open_tags.append((name, around, marked or name in MARKS and not around))
-        yield name, "", around, marked
-    if at < len(html):
-        yield "", html[at:], open_tags[-1][1], open_tags[-1][2]
+            above = elements[open_tags[-1]]
+            other = _is_other(name, attributes, above.marked)
+            inside = len(elements)
+            elements.append(Element(name, open_tags[-1], other, above.marked or name in MARKS and not other,
+                                    heading=name in ("h1", *MARKS)))
+            open_tags.append(inside)
+        events.append((name, "", inside))
+    add_text(len(html))
+    return events, elements
+
+
+def passed_over(elements: list[Element]) -> list[bool]:
+    """Which elements are, or lie in, something other than the article."""
+    for element in reversed(elements[1:]):  # a parent precedes its children
+        above = elements[element.parent]
+        above.words += element.words
+        above.heading |= element.heading and not (element.other and element.name in MARKS)
+    out = [False]
+    for element in elements[1:]:
+        surrounds = element.heading and 2 * element.words > elements[0].words
+        out.append(out[element.parent] or element.other and not surrounds)
+    return out
 
 
 def tag_counts(html: str) -> Counter:
-    """Tags inside and outside the marked article of a labelled page."""
-    seen = list(events(html))
-    if not any(marked and not tag for tag, _, _, marked in seen):
+    """Tags inside and outside the marked article of a labelled page.
+
+    A tag that announces its own content is no evidence about others of its name.
+    """
+    events, elements = parse(html)
+    if not any(element.marked and element.words for element in elements):
         return Counter()
-    return Counter((tag, marked and not around) for tag, _, around, marked in seen if tag)
+    out = passed_over(elements)
+    return Counter((tag, elements[at].marked and not out[at]) for tag, _, at in events if tag and not elements[at].other)
 
 
 def tag_weights(counts: Counter) -> Weights:
@@ -119,28 +177,22 @@ def tag_weights(counts: Counter) -> Weights:
 
 def main_text(html: str | None, weights: Weights) -> str:
     """The article's text: white space collapsed, blocks joined by a space."""
-    seen = list(events(html or ""))
-    labelled = any(marked and not around and text.strip() for _, text, around, marked in seen)
+    events, elements = parse(html or "")
+    out = passed_over(elements)
     total = best = 0.0
     first, region = 0, (0, 0)
-    for place, (tag, text, around, marked) in enumerate(seen):
-        if tag:
-            total += weights.get(tag, -0.25)
-        elif not around:
-            words = len(text.split())
-            total += words if marked or not labelled else -words
+    for place, (tag, text, at) in enumerate(events):
+        if not out[at]:
+            total += weights.get(tag, UNKNOWN_TAG) if tag else len(text.split())
         if total <= 0:
             total, first = 0.0, place + 1
         elif total > best:
             best, region = total, (first, place + 1)
-    if labelled:  # a marked article is content from end to end
-        inside = [place for place, (_, _, _, marked) in enumerate(seen) if marked]
-        region = (min(region[0], inside[0]), max(region[1], inside[-1] + 1))
     parts = []
-    for tag, text, around, marked in seen[slice(*region)]:
+    for tag, text, at in events[slice(*region)]:
         if tag:
             parts.append("" if tag in INLINE else " ")
-        elif not around and (marked or not labelled):
+        elif not out[at]:
             parts.append(unescape(text))
     return " ".join("".join(parts).split())
 

@@ -174,6 +174,31 @@ def test_secrets_and_personal_data(spark):
     assert "hunter22" not in masked[9] and masked[1] is None and masked[4] == "word"
 
 
+def test_loosely_written_personal_data_is_told_from_other_numbers(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(400):  # made-up numbers in their strict formats, for the trees to learn from
+        digits = "".join(rng.choice("123456789") for _ in range(15))
+        card = next(digits + check for check in "0123456789" if personal_data.luhn(digits + check) == (k % 2 == 0))
+        phone = f"+1 ({digits[:3]}) 555-{digits[3:7]}"
+        rows.append((100 + k, f"{prose(k, 20)} {card} {prose(k + 1, 20)} {phone} {prose(k + 2, 20)} {prose(k, 1)}.{k}@mail.example {prose(k, 20)}"))
+    personal = ["555-123-4567", "030 1234567", "123-45-6789", "(414) 555-1791", "anna at mail dot example dot com"]
+    others = ["2024-03-17", "3.1415926535", "10 20 30 40 50", "1 000 000 000", "1999-2004", "4111111111111112"]
+    cases = [(1000 + k, f"{prose(k, 9)}, {value} {prose(k + 50, 9)}") for k, value in enumerate(personal + others)]
+    mixed = (2000, "so 10.0.0.1 414 555 1791, a.b@c.example")
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(table(spark, [*rows, *cases, mixed, *ODD])).collect()}
+    for (key, text), value in zip(cases, personal + others, strict=True):
+        spans = [text[span.start : span.stop] for span in found[key]]
+        assert (value in " ".join(spans)) if value in personal else not spans, (value, spans)
+    assert [span.kind for span in found[2000]] == ["ip", "likely", "email"]
+    assert all([tuple(s) for s in found[key] if s.kind != "likely"] == sorted(personal_data.strict_spans(text)[0], key=lambda s: s[1])
+               for key, text in rows)
+
+
+def test_personal_data_of_an_empty_table(spark):
+    assert personal_data.find_personal_data(table(spark, [])).count() == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(k, prose(k, 60) + (" you utter nincompoop" if k % 4 == 0 else "")) for k in range(400)]
     docs = table(spark, rows + [(1000, None), (1001, "")])
@@ -195,6 +220,26 @@ def test_main_text_leaves_everything_else_out(spark):
     assert [row.text for row in found] == [text, text, "", "<p", ""]
 
 
+def test_main_text_keeps_an_article_in_any_wrapper():
+    article = ("<h1>Title</h1><p>First part of a story</p><figure><img><figcaption>A caption</figcaption></figure>"
+               "<p class='share-price'>Shares rose by two</p><div class='ad'>Buy now</div><p>Second part of the story</p>")
+    text = "Title First part of a story A caption Shares rose by two Second part of the story"
+    menu = "<div><ul><li><a>Home</a></li><li><a>About us</a></li></ul></div>"  # nothing announces it
+    after = "<section id=comments><article class=comment><p>Nice post, and long enough</p></article></section>"
+    labelled = f"<nav>{'<ul><li><a>Home</a></li></ul>' * 50}</nav><article>{article}</article>"
+    learned = main_text.tag_weights(main_text.tag_counts(labelled))
+    for wrapper in ("article", "div", "div class='layout has-sidebar'", "div class=no-comments", "div id=search-engines", "form", "div class=sidebar"):
+        page = f"<body>{menu}<{wrapper}>{article}</{wrapper.split()[0]}>{after}</body>"
+        assert main_text.main_text(page, learned) == text, wrapper
+
+
+def test_main_text_of_repeated_pages_and_of_an_empty_table(spark):
+    schema = "page_id long, url string, html string, id string"
+    rows = spark.createDataFrame([(1, "u", "<p>One &lt; two", "x")] * 2, schema)
+    assert [tuple(row) for row in main_text.extract_main_text(rows).collect()] == [(1, "u", "One < two")] * 2
+    assert main_text.extract_main_text(rows.limit(0)).count() == 0
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A train leaves the station at 12 and drives 40 km until it meets Carol who waited since 12 with her dog"
     docs = [(1, f"{prose(1, 50)} {item} {prose(2, 50)}"), (2, item.replace("12", "9").replace("40 km", "75 miles").replace("Carol", "Dave")),
