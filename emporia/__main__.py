@@ -1,6 +1,8 @@
 """Command line for the lakehouse jobs, for ``spark-submit`` or ``python -m``.
 
     python -m emporia --lake s3a://bucket/lake refresh [--fail-on-check]
+    python -m emporia --lake ... models
+    python -m emporia --lake ... inspect --table bronze.order_events [--rows 20] [--count-by status]
     python -m emporia --lake ... replay --log s3a://bucket/topics/clicks --kind clicks
     python -m emporia --lake ... ingest --log ... --kind orders --checkpoint ... [--start earliest] [--every "1 minute"]
     python -m emporia --lake ... summary-stream --clicks ... --orders ... --checkpoint ...
@@ -14,6 +16,7 @@ from __future__ import annotations
 import argparse
 import logging
 
+from emporia.operators import profile
 from emporia.plans import layers
 from emporia.session import build_session
 from emporia.sources.tables import Lakehouse
@@ -30,11 +33,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lakehouse tables")
     parser.add_argument("--catalog", action="store_true", help="also register tables in the session catalog")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are then Kafka topic names")
+    parser.add_argument("--format", default="parquet", help="file format of the tables, such as parquet or orc")
     sub = parser.add_subparsers(dest="command", required=True)
 
     refresh = sub.add_parser("refresh", help="rebuild silver and gold from bronze, then run the checks")
     refresh.add_argument("--fail-on-check", action="store_true")
 
+    sub.add_parser("models", help="build the staging and gold tables from bronze with the SQL models")
+
+    inspect = sub.add_parser("inspect", help="print a table's columns, row count and some of its rows")
+    inspect.add_argument("--table", required=True, help="qualified name, such as bronze.order_events")
+    inspect.add_argument("--rows", type=int, default=20)
+    inspect.add_argument("--count-by", help="also print how often each value of this column occurs")
+
     replay = sub.add_parser("replay", help="rebuild a bronze table from a whole topic log")
     replay.add_argument("--log", required=True)
     replay.add_argument("--kind", choices=["clicks", "orders"], required=True)
@@ -56,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session()
-    lake = Lakehouse(spark, args.lake, catalog=args.catalog)
+    lake = Lakehouse(spark, args.lake, catalog=args.catalog, format=args.format)
 
     if args.command == "refresh":
         report = layers.refresh(
@@ -66,6 +77,17 @@ def main(argv: list[str] | None = None) -> None:
             raise_on_failure=args.fail_on_check,
         )
         report.show(truncate=False)
+    elif args.command == "models":
+        bronze = (layers.read_bronze(lake, table) for table in (layers.BRONZE_CLICKS, layers.BRONZE_ORDERS))
+        for built in layers.sql_models(lake, *bronze).values():
+            print(built)
+    elif args.command == "inspect":
+        rows = lake.read(args.table)
+        rows.printSchema()
+        print(f"{args.table}: {rows.count()} rows")
+        profile.preview(rows, args.rows).show(args.rows, truncate=False)
+        if args.count_by:
+            profile.frequencies(rows, args.count_by, "n_rows").show(args.rows, truncate=False)
     elif args.command == "replay":
         print(layers.replay(lake, _topic(args.log, args.kafka), args.kind))
     elif args.command == "ingest":

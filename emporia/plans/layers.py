@@ -151,10 +151,10 @@ def read_silver_orders(lake: Lakehouse) -> DataFrame:
     """Silver orders, merged with the updates since they were last rebuilt."""
     spark, columns = lake.spark, schemas.columns(schemas.SILVER_ORDERS)
     if lake.exists(ORDER_UPDATES):
-        updates = spark.read.schema(_update_schema(lake)).parquet(lake.path(ORDER_UPDATES))
+        updates = lake.read(ORDER_UPDATES, _update_schema(lake))
         if not updates.isEmpty():
             stored = order_ops.fold_orders(spark.createDataFrame([], schemas.BRONZE_ORDERS), keep_state=True).schema
-            old = order_ops.stored_states(spark.read.schema(stored).parquet(lake.path(SILVER_ORDERS)))
+            old = order_ops.stored_states(lake.read(SILVER_ORDERS, stored))
             return order_ops.finalize(order_ops.merge_states(old.unionByName(updates))).select(*columns)
     return lake.read(SILVER_ORDERS).select(*columns)
 

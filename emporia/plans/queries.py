@@ -60,6 +60,15 @@ def _stored_silvers(spark: SparkSession, source_dir: str, job: str) -> tuple[Dat
     return layers.read_silver_clicks(lake), layers.read_silver_orders(lake)
 
 
+def _stored_layers(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]:
+    """Silver and gold written once, by table name, for jobs that compare or check them."""
+    lake = Lakehouse.for_run(spark, job)
+    layers.silver_clicks(lake, _bronze_clicks(spark, source_dir))
+    layers.silver_orders(lake, _bronze_orders(spark, source_dir))
+    layers.gold(lake, layers.read_silver_clicks(lake), layers.read_silver_orders(lake))
+    return layers.published_tables(lake)
+
+
 # --- gold ------------------------------------------------------------------
 
 def gold_user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,14 +258,7 @@ def publish_order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight declared checks on silver and gold built from bronze."""
-    silver_clicks, silver_orders = _silvers(spark, source_dir)
-    gold = summary.user_summary(silver_clicks, silver_orders)
-    tables = {
-        layers.SILVER_CLICKS: silver_clicks,
-        layers.SILVER_ORDERS: silver_orders,
-        layers.GOLD_SUMMARY: gold,
-    }
-    return quality.quality_report(spark, tables)
+    return quality.quality_report(spark, _stored_layers(spark, source_dir, "quality_report"))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,20 +304,8 @@ def reconcile_profile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows at each layer, to see what dedup and folding removed."""
-    clicks = _bronze_clicks(spark, source_dir)
-    orders = _bronze_orders(spark, source_dir)
-    silver_clicks = click_ops.distinct_clicks(clicks)
-    silver_orders = order_ops.fold_orders(orders)
-    return profile.row_counts(
-        spark,
-        {
-            layers.BRONZE_CLICKS: clicks,
-            layers.BRONZE_ORDERS: orders,
-            layers.SILVER_CLICKS: silver_clicks,
-            layers.SILVER_ORDERS: silver_orders,
-            layers.GOLD_SUMMARY: summary.user_summary(silver_clicks, silver_orders),
-        },
-    )
+    bronze = {layers.BRONZE_CLICKS: _bronze_clicks(spark, source_dir), layers.BRONZE_ORDERS: _bronze_orders(spark, source_dir)}
+    return profile.row_counts(spark, bronze | _stored_layers(spark, source_dir, "layer_row_counts"))
 
 
 def bronze_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,9 +315,7 @@ def bronze_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold totals of clicks, orders and revenue against silver."""
-    silver_clicks, silver_orders = _silvers(spark, source_dir)
-    gold = summary.user_summary(silver_clicks, silver_orders)
-    return profile.gold_reconcile(silver_clicks, silver_orders, gold)
+    return profile.gold_reconcile(*_stored_layers(spark, source_dir, "gold_totals_reconcile").values())
 
 
 # --- click and order inspection --------------------------------------------

@@ -1,4 +1,4 @@
-"""Layered tables (bronze, silver, gold, staging) stored as Parquet paths.
+"""Layered tables (bronze, silver, gold, staging) stored as folders of files.
 
 A ``Lakehouse`` maps a qualified name such as ``silver.order_events`` to a
 directory under its root and offers the writes the pipeline needs:
@@ -10,7 +10,8 @@ directory under its root and offers the writes the pipeline needs:
   is how a retried ingest batch replaces itself.
 
 Reads always use the declared schema, so an empty table keeps its columns.
-Parquet has no atomic replace: a failed overwrite can leave a table empty
+Tables are Parquet unless ``format`` names another format that Spark reads and
+writes by path, such as ``orc``. Plain files have no atomic replace: a failed overwrite can leave a table empty
 and a reader can see it mid-write; rerunning the job repairs it.
 
 With ``catalog=True`` every table is also registered in the session catalog
@@ -91,6 +92,7 @@ class Lakehouse:
     spark: SparkSession
     root: str
     catalog: bool = False
+    format: str = "parquet"
     schemas: dict[str, T.StructType] = field(default_factory=lambda: dict(TABLE_SCHEMAS))
 
     @classmethod
@@ -133,7 +135,7 @@ class Lakehouse:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{parts} LOCATION '{self.path(name)}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {self.format}{parts} LOCATION '{self.path(name)}'"
         )
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
@@ -149,11 +151,13 @@ class Lakehouse:
             writer = empty.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
+            writer.format(self.format).save(self.path(name))
         self._register(name, partition_by, self.schema(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table with the columns of ``schema``, else its declared ones, else those of its files."""
+        reader, columns = self.spark.read.format(self.format), schema or self.schemas.get(name)
+        return (reader.schema(columns) if columns else reader).load(self.path(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Overwrite the table with ``df``, even when empty; return its rows.
@@ -166,7 +170,7 @@ class Lakehouse:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.format(self.format).save(self.path(name))
         self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
@@ -176,7 +180,7 @@ class Lakehouse:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.format(self.format).save(self.path(name))
         self._register(name, partition_by, df.schema)
         return observed_rows(obs)
 
@@ -184,7 +188,7 @@ class Lakehouse:
         """Overwrite one partition of a table with no rows."""
         folder = _join(self.path(name), *(f"{column}={value}" for column, value in values.items()))
         fields = [f for f in self.schema(name) if f.name not in values]
-        self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(folder)
+        self.spark.createDataFrame([], T.StructType(fields)).write.format(self.format).mode("overwrite").save(folder)
         self._register(name, tuple(values))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> int:
@@ -196,7 +200,8 @@ class Lakehouse:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .format(self.format)
+            .save(self.path(name))
         )
         self._register(name, partition_by, df.schema)
         return observed_rows(obs)

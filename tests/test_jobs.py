@@ -129,3 +129,34 @@ def test_command_line_replay_and_refresh(spark, scratch_dir):
     main(["--lake", lake_root, "refresh"])
     lake = Lakehouse(spark, lake_root)
     assert lake.read(layers.GOLD_SUMMARY).count() == 5
+
+
+def test_command_line_models_and_inspection(spark, scratch_dir, capsys):
+    from emporia.__main__ import main
+
+    log, clicks = os.path.join(scratch_dir, "orders-log"), os.path.join(scratch_dir, "clicks-log")
+    messages(spark, ORDER_LINES).write.parquet(log)
+    messages(spark, CLICK_LINES).write.parquet(clicks)
+    lake_args = ["--lake", os.path.join(scratch_dir, "orc-lake"), "--format", "orc"]
+    main([*lake_args, "replay", "--log", log, "--kind", "orders"])
+    main([*lake_args, "replay", "--log", clicks, "--kind", "clicks"])
+    main([*lake_args, "models"])
+    lake = Lakehouse(spark, lake_args[1], format="orc")
+    assert lake.read(layers.GOLD_SUMMARY).count() == 5
+    capsys.readouterr()
+    main([*lake_args, "inspect", "--table", layers.BRONZE_ORDERS, "--rows", "3", "--count-by", "status"])
+    printed = capsys.readouterr().out
+    assert f"{layers.BRONZE_ORDERS}: {lake.read(layers.BRONZE_ORDERS).count()} rows" in printed
+    assert "order_id" in printed and "n_rows" in printed
+
+
+def test_every_layer_is_the_same_in_another_file_format(spark, scratch_dir):
+    clicks, orders = parse_clicks(messages(spark, CLICK_LINES)), parse_orders(messages(spark, ORDER_LINES))
+    found = []
+    for file_format in ("parquet", "orc"):
+        lake = Lakehouse(spark, os.path.join(scratch_dir, file_format), format=file_format)
+        layers.refresh(lake, clicks, orders.where("status = 'placed'"))
+        layers.upsert_orders(lake, orders)
+        layers.upsert_clicks(lake, clicks)
+        found.append([rows(layers.read_silver_clicks(lake)), rows(layers.read_silver_orders(lake)), rows(lake.read(layers.GOLD_SUMMARY))])
+    assert found[0] == found[1] and all(found[0])
