@@ -14,7 +14,6 @@ from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 500_000
@@ -22,7 +21,11 @@ _LATIN_END = "\u0250"  # composed letters below it have one lower case and one n
 
 # Combining marks can change under lower-casing, and special tokens contain "<|".
 _MARKS = re.compile("[\u0300-\u036f]")
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+_STOP = re.compile(rb"[.,](?<=[a-z].)(?=[ \n]|$)")  # begins with its rarest part, which makes the search fast
+
+# The vocabulary spells bytes as characters: printable ones as themselves, the others from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLING = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -37,13 +40,12 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters only: one run, already in its normal form
             ids = array("I", [token.id for token in self.model.tokenize(word.decode())])
         elif (letters := word.decode().lower()).isalpha() and max(letters) < _LATIN_END:
-            (run, _), = self.bytes.pre_tokenize_str(letters)
+            run = letters.encode().decode("latin-1").translate(_SPELLING)
             ids = array("I", [token.id for token in self.model.tokenize(run)])
         else:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
@@ -58,7 +60,7 @@ class WordEncoder(dict):
             return b""
         if "<|" in text or not text.isascii() and _MARKS.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        words = _STOP.sub(rb" \1", text.encode().lower()).replace(b"\n", b" ").split(b" ")
+        words = _STOP.sub(rb" \g<0>", text.encode().lower()).replace(b"\n", b" ").split(b" ")
         return b"".join(map(self.__getitem__, words))
 
 
