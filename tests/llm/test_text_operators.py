@@ -118,6 +118,14 @@ def test_packed_pieces_restore_every_document(spark, rows):
         assert ends[-1] <= packing.CAPACITY
 
 
+def test_packing_leaves_no_words_in_the_workers(spark):
+    """Workers serve later stages too, which need the memory."""
+    path = vocabulary_path()
+    packing.pack(table(spark, [(k, prose(k, 50)) for k in range(40)])).collect()
+    kept = F.udf(lambda _: len(encoder(path)), "long")
+    assert spark.range(0, 64, 1, 16).select(kept("id").alias("n")).agg(F.max("n")).first()[0] == 0
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_stored_ids_make_a_round_trip(spark, scratch_dir, rows):
     grammar.write_shards(table(spark, rows), f"{scratch_dir}/shards", shard_tokens=2000)
