@@ -10,12 +10,14 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from emporia.llm import grammar, main_text, packing, personal_data, secret_scan, token_counts, toxicity
 from emporia.llm import fingerprints as fp
+from emporia.llm.common import BATCH_BYTES
 from emporia.llm.components import components
 from emporia.llm.decontamination import find_benchmark_items
 from emporia.llm.near_duplicates import near_duplicates
@@ -58,6 +60,19 @@ def brute_force_groups(rows):
     return {key: (len(sets[key]), label[key]) for key in sets}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    long_texts = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    packing.pack(long_texts)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    seen = long_texts.mapInArrow(sizes, "n long, size long").collect()
+    assert sum(row.n for row in seen) == 300
+    assert max(row.size for row in seen) < 2 * BATCH_BYTES
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = list(ODD[:9])
     rng = random.Random(1)
