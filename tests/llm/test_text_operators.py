@@ -22,7 +22,7 @@ from emporia.llm.components import components
 from emporia.llm.decontamination import find_benchmark_items
 from emporia.llm.near_duplicates import near_duplicates
 from emporia.llm.neighbours import with_following
-from emporia.llm.tokens import encoder, vocabulary_path
+from emporia.llm.tokens import WordEncoder, encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, node string, id string"  # two columns with clashing names
 
@@ -150,6 +150,24 @@ def test_stored_ids_make_a_round_trip(spark, scratch_dir, rows):
     assert [row.start for row in read] == [sum(len(r.ids) // 4 for r in read[:k]) for k in range(len(read))]
 
 
+def test_many_texts_get_the_ids_of_each_and_a_word_is_looked_up_once(monkeypatch):
+    texts = [text for _, text in ODD] + ["Don't stop.'s 2024-05,x9 (a)b", "élan*** ÉLAN, a×b Ωσς.", "e\u0301 a\u00a0b\tc", " a\n"]
+    words, seen = WordEncoder(vocabulary_path()), []
+    assert [ids + b"\1\0\0\0" for ids in words.encode_all(texts)] == [whole_ids(text) for text in texts]
+    assert words.encode_all([]) == [] and words.encode_all([None, ""]) == [b"", b""]
+    monkeypatch.setattr(WordEncoder, "__getitem__", lambda self, word: seen.append(word) or self.get(word))
+    words.encode_all(["a word, a word", "word"] * 50)
+    assert sorted(seen) == [b",", b"a", b"word"]
+
+
+def test_a_grammar_leaves_no_frequent_pair():
+    ids = np.random.default_rng(5).zipf(1.3, 60_000) % 5000
+    rules, symbols = grammar.build_grammar(ids, np.arange(len(ids)) == len(ids) - 1)
+    _, counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
+    assert counts.max() < grammar.MIN_COUNT
+    assert (grammar.decode(symbols.astype(np.uint32), rules.astype(np.uint32), grammar.expansion_lengths(rules)) == ids).all()
+
+
 def test_any_range_of_a_shard_can_be_decoded():
     ids = np.array([1, 2, 3, 1, 2, 3, 4] * 300, np.uint32)
     rules, symbols = grammar.build_grammar(ids, np.arange(len(ids)) == len(ids) - 1)
